@@ -245,40 +245,66 @@ def mosaic_shares(df: DataFrame, row: str, column: str, name: str = "respondents
     )
 
 
+def _gram_sums(cols: Sequence[str], shift: Sequence[float]):
+    """Per partition: masked Gram sums of the shifted columns, one row per (a, b)."""
+    import numpy as np
+    import pandas as pd
+
+    p = len(cols)
+    shift_arr = np.asarray(shift, dtype=float)
+
+    def partial(batches):
+        acc = np.zeros((6, p, p))
+        for pdf in batches:
+            x = pdf[list(cols)].to_numpy(dtype=float, na_value=np.nan)
+            m = ~np.isnan(x)
+            x = np.where(m, x - shift_arr, 0.0)
+            mf = m.astype(float)
+            acc[0] += mf.T @ mf               # rows where both are present
+            acc[1] += x.T @ mf                # sum of a where b present
+            acc[3] += (x * x).T @ mf          # sum of a^2 where b present
+            acc[5] += x.T @ x                 # sum of a * b
+        a_idx, b_idx = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
+        yield pd.DataFrame({
+            "a": a_idx.ravel().astype("int32"), "b": b_idx.ravel().astype("int32"),
+            "n": acc[0].ravel(), "sa": acc[1].ravel(), "sb": acc[1].T.ravel(),
+            "saa": acc[3].ravel(), "sbb": acc[3].T.ravel(), "sab": acc[5].ravel(),
+        })
+    return partial
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None,
                        exclude: Sequence[str] = ()) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns, pairwise complete.
 
-    One aggregate computes, per unordered pair, the count and sample
-    covariance and standard deviations over rows where both are non-null;
-    r is null for fewer than two rows or a constant column.
+    Each partition multiplies its block of (mean-shifted) values and
+    presence masks into six p x p sums: rows where both columns are present,
+    and the masked sums of a, b, a^2, b^2 and a*b. Spark adds the blocks by
+    (a, b), so the work is one scan plus a p^2-row aggregate however many
+    rows the table has. Shifting by the column mean first keeps the sums
+    well conditioned. r is null for fewer than two rows or a constant column.
     """
     if cols is None:
         cols = [f.name for f in df.schema.fields
                 if isinstance(f.dataType, NumericType) and f.name not in exclude]
-    vals = {c: present(df, c).cast("double") for c in cols}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            both = vals[a].isNotNull() & vals[b].isNotNull()
-            xa, xb = F.when(both, vals[a]), F.when(both, vals[b])
-            k = len(pairs)
-            aggs += [F.count(xa).alias(f"_n{k}"), F.covar_samp(xa, xb).alias(f"_cv{k}"),
-                     F.stddev_samp(xa).alias(f"_sa{k}"), F.stddev_samp(xb).alias(f"_sb{k}")]
-            pairs.append((a, b))
-    agg = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.col(f"_sa{k}") * F.col(f"_sb{k}")
-        r = F.when((F.col(f"_n{k}") >= 2) & (denom > 0),
-                   F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"_cv{k}") / denom)))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r"),
-                                F.col(f"_n{k}").alias("n")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), r.alias("r"),
-                                    F.col(f"_n{k}").alias("n")))
-    return agg.select(_rows(structs))
+    cols = list(cols)
+    data = df.select(*[present(df, c).cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
+    keys = [f"_c{i}" for i in range(len(cols))]
+    means = data.agg(*[F.avg(k) for k in keys]).first()
+    shift = [float(v) if v is not None else 0.0 for v in means]
+    sums = data.mapInPandas(_gram_sums(keys, shift),
+                            "a int, b int, n double, sa double, sb double, saa double, "
+                            "sbb double, sab double")
+    total = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in
+                                         ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    va = n * F.col("saa") - F.col("sa") * F.col("sa")
+    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
+    ok = (n >= 2) & (va > F.lit(1e-9) * n * F.col("saa")) & (vb > F.lit(1e-9) * n * F.col("sbb"))
+    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
+    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    names = F.array(*[F.lit(c) for c in cols])
+    return total.select(F.element_at(names, F.col("a") + 1).alias("a"),
+                        F.element_at(names, F.col("b") + 1).alias("b"),
+                        r.alias("r"), n.cast("bigint").alias("n"))

@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # Local mode runs every task inside the driver JVM.
+            builder = builder.config("spark.driver.memory", "12g")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
