@@ -118,3 +118,103 @@ def churn_feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson r for every ordered pair of numeric feature columns, pairwise complete."""
     features = churn_feature_table(spark, base_dir)
     return profile.correlation_matrix(features, exclude=["id"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the queries return.
+
+def _iso_ok(c: str) -> str:
+    return (f"(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+            f"strftime(try_strptime({c}, '%Y-%m-%d'), '%Y-%m-%d') = {c})")
+
+
+def _iso_date(c: str) -> str:
+    return f"CAST(try_strptime({c}, '%Y-%m-%d') AS DATE)"
+
+
+_DATES = ["date_activ", "date_end", "date_modif_prod", "date_renewal"]
+
+LOAD_ACCOUNTS_SQL = "SELECT " + ", ".join(
+    f"{_iso_date(c)} AS {c}" if c in _DATES else f'"{c}"'
+    for c in ["id", "channel_sales", "cons_12m", "cons_gas_12m", "cons_last_month", *_DATES,
+              "forecast_cons_12m", "forecast_cons_year", "forecast_discount_energy",
+              "forecast_meter_rent_12m", "forecast_price_energy_off_peak",
+              "forecast_price_energy_peak", "forecast_price_pow_off_peak", "has_gas", "imp_cons",
+              "margin_gross_pow_ele", "margin_net_pow_ele", "nb_prod_act", "net_margin",
+              "num_years_antig", "origin_up", "pow_max", "churn"]
+) + " FROM accounts WHERE " + " AND ".join(f"({c} IS NULL OR {_iso_ok(c)})" for c in _DATES)
+
+LOAD_PRICE_HISTORY_SQL = f"""
+SELECT id, {_iso_date('price_date')} AS price_date, price_off_peak_var, price_peak_var,
+       price_mid_peak_var, price_off_peak_fix, price_peak_fix, price_mid_peak_fix
+FROM price_history WHERE coalesce({_iso_ok('price_date')}, false)
+"""
+
+ACCOUNT_TENURE_MONTHS_SQL = f"""
+WITH a AS ({LOAD_ACCOUNTS_SQL})
+SELECT id,
+  CAST(trunc(datediff('day', date_activ, date_end) / 365.2425) AS INT) AS tenure,
+  CAST(trunc(datediff('day', date_activ, DATE '2016-01-01') / 30.436875) AS INT) AS months_activ,
+  -CAST(trunc(datediff('day', date_end, DATE '2016-01-01') / 30.436875) AS INT) AS months_to_end,
+  CAST(trunc(datediff('day', date_modif_prod, DATE '2016-01-01') / 30.436875) AS INT)
+    AS months_modif_prod,
+  CAST(trunc(datediff('day', date_renewal, DATE '2016-01-01') / 30.436875) AS INT)
+    AS months_renewal
+FROM a
+"""
+
+_MONTHS_SQL = f"""
+WITH p AS ({LOAD_PRICE_HISTORY_SQL}),
+m AS (SELECT id, price_date,
+        avg(price_off_peak_var) AS off_peak_var, avg(price_peak_var) AS peak_var,
+        avg(price_mid_peak_var) AS mid_peak_var, avg(price_off_peak_fix) AS off_peak_fix,
+        avg(price_peak_fix) AS peak_fix, avg(price_mid_peak_fix) AS mid_peak_fix
+      FROM p GROUP BY id, price_date)
+"""
+
+OFFPEAK_DEC_JAN_DELTA_SQL = _MONTHS_SQL + """
+SELECT id,
+  arg_max(off_peak_var, price_date) FILTER (WHERE off_peak_var IS NOT NULL)
+  - arg_min(off_peak_var, price_date) FILTER (WHERE off_peak_var IS NOT NULL)
+    AS offpeak_diff_dec_january_energy,
+  arg_max(off_peak_fix, price_date) FILTER (WHERE off_peak_fix IS NOT NULL)
+  - arg_min(off_peak_fix, price_date) FILTER (WHERE off_peak_fix IS NOT NULL)
+    AS offpeak_diff_dec_january_power
+FROM m GROUP BY id
+"""
+
+PRICE_MEAN_SPREADS_SQL = f"""
+WITH p AS ({LOAD_PRICE_HISTORY_SQL}),
+y AS (SELECT id, avg(price_off_peak_var) AS opv, avg(price_peak_var) AS pv,
+             avg(price_mid_peak_var) AS mv, avg(price_off_peak_fix) AS opf,
+             avg(price_peak_fix) AS pf, avg(price_mid_peak_fix) AS mf FROM p GROUP BY id)
+SELECT id, opv - pv AS off_peak_peak_var_mean_diff, pv - mv AS peak_mid_peak_var_mean_diff,
+       opv - mv AS off_peak_mid_peak_var_mean_diff, opf - pf AS off_peak_peak_fix_mean_diff,
+       pf - mf AS peak_mid_peak_fix_mean_diff, opf - mf AS off_peak_mid_peak_fix_mean_diff
+FROM y
+"""
+
+PRICE_MAX_MONTHLY_SPREADS_SQL = _MONTHS_SQL + """
+SELECT id,
+  max(off_peak_var - peak_var) AS off_peak_peak_var_max_monthly_diff,
+  max(peak_var - mid_peak_var) AS peak_mid_peak_var_max_monthly_diff,
+  max(off_peak_var - mid_peak_var) AS off_peak_mid_peak_var_max_monthly_diff,
+  max(off_peak_fix - peak_fix) AS off_peak_peak_fix_max_monthly_diff,
+  max(peak_fix - mid_peak_fix) AS peak_mid_peak_fix_max_monthly_diff,
+  max(off_peak_fix - mid_peak_fix) AS off_peak_mid_peak_fix_max_monthly_diff
+FROM m GROUP BY id
+"""
+
+PRICE_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{p}' AS \"column\", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, "
+    f"min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, "
+    f"quantile_cont(v, 0.75) AS q75, max(v) AS max, count(*) FILTER (WHERE v = 0) AS zeros "
+    f"FROM (SELECT CASE WHEN isnan({p}) THEN NULL ELSE {p} END AS v FROM price_history)"
+    for p in PRICE_COLUMNS)
+
+MONTHLY_PRICE_TREND_SQL = f"""
+WITH p AS ({LOAD_PRICE_HISTORY_SQL})
+SELECT price_date, count(*) AS rows, count(DISTINCT id) AS customers,
+       {", ".join(f"avg({c}) AS {c}" for c in PRICE_COLUMNS)}
+FROM p GROUP BY price_date
+"""

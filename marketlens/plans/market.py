@@ -136,3 +136,109 @@ def county_growth_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     actual = counts.select("county", "model_year", F.lit("actual").alias("kind"),
                            F.col("vehicles").cast("double").alias("value"))
     return actual.unionByName(growth.forecast_growth(fits, *FORECAST_YEARS, by=["county"]))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the queries return.
+
+_REG_COLUMNS = ["dol_vehicle_id", "vin_prefix", "county", "city", "state", "postal_code",
+                "model_year", "make", "model", "electric_vehicle_type", "cafv_eligibility",
+                "electric_range", "base_msrp", "legislative_district", "vehicle_location",
+                "electric_utility", "registered_at"]
+
+LOAD_REGISTRATIONS_SQL = "SELECT DISTINCT * FROM registrations WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("electric_range", "base_msrp") else "")
+    for c in _REG_COLUMNS)
+
+REGISTRATION_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in ("electric_range", "base_msrp") else "")
+    + ") AS nulls, count(*) AS rows FROM registrations" for c in _REG_COLUMNS)
+
+_V = f"WITH v AS ({LOAD_REGISTRATIONS_SQL})\n"
+
+REGISTRATIONS_BY_MODEL_YEAR_SQL = _V + """
+SELECT model_year, count(*) AS vehicles FROM v GROUP BY model_year
+"""
+
+EV_TYPE_COUNTS_SQL = _V + """
+SELECT electric_vehicle_type AS ev_type, count(*) AS vehicles,
+       100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM v GROUP BY electric_vehicle_type
+"""
+
+TOP_MAKES_SQL = _V + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, make) AS INT) AS rank, make,
+       count(*) AS vehicles
+FROM v GROUP BY make ORDER BY rank LIMIT 10
+"""
+
+
+def _drilldown_sql(parent: str, child: str) -> str:
+    return _V + f"""
+, top AS (SELECT {parent} FROM v GROUP BY {parent} ORDER BY count(*) DESC, {parent} LIMIT 3)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, {parent}, {child}) AS INT) AS rank,
+       {parent}, {child}, count(*) AS vehicles
+FROM v WHERE {parent} IN (SELECT {parent} FROM top) GROUP BY {parent}, {child}
+ORDER BY rank LIMIT 10
+"""
+
+
+TOP_COUNTY_CITY_DRILLDOWN_SQL = _drilldown_sql("county", "city")
+TOP_MAKE_MODEL_DRILLDOWN_SQL = _drilldown_sql("make", "model")
+
+TOP_MAKE_MODEL_RANGE_SQL = _V + """
+, top AS (SELECT make FROM v GROUP BY make ORDER BY count(*) DESC, make LIMIT 3)
+SELECT CAST(row_number() OVER (ORDER BY avg(electric_range) DESC, make, model) AS INT) AS rank,
+       make, model, avg(electric_range) AS mean_range, count(*) AS vehicles
+FROM v WHERE make IN (SELECT make FROM top) GROUP BY make, model ORDER BY rank LIMIT 10
+"""
+
+TOP_COUNTY_VEHICLES_SQL = _V + """
+, top AS (SELECT county FROM v GROUP BY county ORDER BY count(*) DESC, county LIMIT 3)
+SELECT * FROM v WHERE county IN (SELECT county FROM top)
+"""
+
+RANGE_BY_MODEL_YEAR_SQL = _V + """
+SELECT model_year, count(*) AS vehicles, avg(electric_range) AS mean_range
+FROM v GROUP BY model_year
+"""
+
+RANGE_HISTOGRAM_SQL = _V + """
+, s AS (SELECT CASE WHEN min(electric_range) = max(electric_range) THEN min(electric_range) - 0.5
+                    ELSE min(electric_range) END AS lo,
+               CASE WHEN min(electric_range) = max(electric_range) THEN max(electric_range) + 0.5
+                    ELSE max(electric_range) END AS hi,
+               avg(electric_range) AS mean_range FROM v),
+e AS (SELECT b AS bin, lo + (b - 1) * ((hi - lo) / 30) AS bin_lo, lo + b * ((hi - lo) / 30)
+             AS bin_hi, mean_range FROM s, range(1, 31) r(b)),
+raw AS (SELECT electric_range AS x, lo, (hi - lo) / 30 AS w,
+               CAST(floor((electric_range - lo) / ((hi - lo) / 30)) AS BIGINT) + 1 AS rb
+        FROM v, s),
+f AS (SELECT least(greatest(CASE WHEN x < lo + (rb - 1) * w THEN rb - 1
+             WHEN x >= lo + rb * w THEN rb + 1 ELSE rb END, 1), 30) AS bin FROM raw)
+SELECT CAST(e.bin AS INT) AS bin, e.bin_lo, e.bin_hi, count(f.bin) AS count, e.mean_range
+FROM e LEFT JOIN f USING (bin) GROUP BY ALL
+"""
+
+RANGE_KERNEL_DENSITY_SQL = _V + """
+, s AS (SELECT count(*) AS n, stddev_samp(electric_range) AS sd, min(electric_range) AS mn,
+               max(electric_range) AS mx FROM v
+        HAVING count(*) >= 2 AND stddev_samp(electric_range) > 0),
+g AS (SELECT n, sd * pow(n, -0.2) AS h, k AS point, mn + (k - 1) * ((mx - mn) / 199) AS x
+      FROM s, range(1, 201) r(k))
+SELECT CAST(g.point AS INT) AS point, g.x,
+       sum(exp(-0.5 * pow((g.x - v.electric_range) / g.h, 2))) / sqrt(2 * pi()) / (g.n * g.h)
+         AS density
+FROM g, v GROUP BY g.point, g.x, g.n, g.h
+"""
+
+REGISTRATION_GROWTH_FORECAST_ACTUALS_SQL = _V + """
+SELECT model_year, 'actual' AS kind, CAST(count(*) AS DOUBLE) AS value
+FROM v WHERE model_year <= 2023 GROUP BY model_year
+"""
+
+DAILY_REGISTRATIONS_SQL = _V + """
+SELECT CAST(registered_at AS DATE) AS day, electric_vehicle_type AS ev_type, count(*) AS vehicles
+FROM v GROUP BY ALL
+"""

@@ -80,3 +80,84 @@ def state_indicator_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     table = joined.select("state", "subsidy", "road_tax", "petrol", "diesel",
                           "aqi_us", "pm2_5", "status")
     return encoding.minmax_scale(table, ["subsidy", "petrol", "aqi_us"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the queries return.
+
+STATE_INDICATOR_RANKS_SQL = """
+WITH long AS (UNPIVOT (SELECT state, subsidy, road_tax, petrol, diesel FROM state_incentives)
+              ON subsidy, road_tax, petrol, diesel INTO NAME indicator VALUE value)
+SELECT indicator, state, value,
+       CAST(row_number() OVER (PARTITION BY indicator ORDER BY value DESC NULLS LAST, state)
+            AS INT) AS rank
+FROM long
+"""
+
+STATE_SUBSIDY_HEAD_TAIL_SQL = """
+SELECT 'head' AS "end",
+       CAST(row_number() OVER (ORDER BY subsidy DESC NULLS LAST, state) AS INT) AS position,
+       state, capital, subsidy
+FROM state_incentives QUALIFY position <= 5
+UNION ALL
+SELECT 'tail', CAST(row_number() OVER (ORDER BY subsidy ASC NULLS FIRST, state DESC) AS INT),
+       state, capital, subsidy
+FROM state_incentives QUALIFY row_number() OVER (ORDER BY subsidy ASC NULLS FIRST, state DESC) <= 5
+"""
+
+STATE_PROFILE_LONG_SQL = """
+UNPIVOT (SELECT state, subsidy, road_tax, petrol, diesel FROM state_incentives)
+ON subsidy, road_tax, petrol, diesel INTO NAME metric VALUE value
+"""
+
+FUEL_PRICE_BOX_STATS_SQL = """
+WITH vals AS (SELECT 'petrol' AS fuel, petrol AS value FROM state_incentives
+              UNION ALL SELECT 'diesel', diesel FROM state_incentives),
+q AS (SELECT fuel, count(value) AS n, quantile_cont(value, [0.25, 0.5, 0.75]) AS qs
+      FROM vals WHERE value IS NOT NULL GROUP BY fuel),
+f AS (SELECT fuel, n, qs[1] AS q1, qs[2] AS median, qs[3] AS q3,
+             qs[1] - 1.5 * (qs[3] - qs[1]) AS lo, qs[3] + 1.5 * (qs[3] - qs[1]) AS hi FROM q)
+SELECT f.fuel, f.n, f.q1, f.median, f.q3,
+       min(value) FILTER (WHERE value >= lo) AS lower_whisker,
+       max(value) FILTER (WHERE value <= hi) AS upper_whisker,
+       count(*) FILTER (WHERE value < lo OR value > hi) AS outliers
+FROM vals JOIN f USING (fuel) WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+AIR_QUALITY_BY_STATUS_SQL = """
+SELECT status, count(*) AS states, avg(aqi_us) AS aqi_us, avg(pm2_5) AS pm2_5,
+       avg(pm10) AS pm10, avg(temp) AS temp, avg(humid) AS humid
+FROM air_quality GROUP BY status
+"""
+
+AIR_QUALITY_STATUS_COUNTS_SQL = """
+SELECT status, count(*) AS states, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM air_quality GROUP BY status
+"""
+
+AIR_QUALITY_SCALED_SQL = """
+WITH long AS (UNPIVOT (SELECT state, aqi_us, pm2_5, pm10, temp, humid FROM air_quality)
+              ON aqi_us, pm2_5, pm10, temp, humid INTO NAME indicator VALUE value)
+SELECT state, indicator, value,
+       CASE WHEN max(value) OVER w = min(value) OVER w THEN NULL
+            ELSE 100.0 * (value - min(value) OVER w) / (max(value) OVER w - min(value) OVER w)
+       END AS scaled
+FROM long WINDOW w AS (PARTITION BY indicator)
+"""
+
+STATE_INDICATOR_SCORECARD_SQL = """
+WITH j AS (
+  SELECT s.state, s.subsidy, s.road_tax, s.petrol, s.diesel, a.aqi_us, a.pm2_5, a.status
+  FROM state_incentives s LEFT JOIN air_quality a ON lower(trim(s.state)) = lower(trim(a.state)))
+SELECT *,
+  CASE WHEN max(subsidy) OVER () = min(subsidy) OVER () THEN NULL ELSE
+    100.0 * (subsidy - min(subsidy) OVER ()) / (max(subsidy) OVER () - min(subsidy) OVER ()) END
+    AS subsidy_scaled,
+  CASE WHEN max(petrol) OVER () = min(petrol) OVER () THEN NULL ELSE
+    100.0 * (petrol - min(petrol) OVER ()) / (max(petrol) OVER () - min(petrol) OVER ()) END
+    AS petrol_scaled,
+  CASE WHEN max(aqi_us) OVER () = min(aqi_us) OVER () THEN NULL ELSE
+    100.0 * (aqi_us - min(aqi_us) OVER ()) / (max(aqi_us) OVER () - min(aqi_us) OVER ()) END
+    AS aqi_us_scaled
+FROM j
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -21,16 +22,18 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(v)
+        return None if math.isnan(v) else float(v)
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
     return v
 
 
