@@ -379,3 +379,66 @@ def segment_gender_mosaic(spark: SparkSession, base_dir: str) -> DataFrame:
     shares = profile.mosaic_shares(seg.withColumnRenamed("Gender", "gender"), "segment", "gender")
     return shares.select("segment", "gender", "respondents", "segment_share", "gender_share",
                          "joint_share")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the queries return.
+
+def _like_sql(c: str = '"Like"') -> str:
+    text = f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^\\+', '')"
+    value = f"CASE WHEN regexp_full_match({text}, '-?[0-9]{{1,3}}') THEN CAST({text} AS INT) END"
+    return f"CASE WHEN {value} BETWEEN -5 AND 5 THEN {value} END"
+
+
+LOAD_SURVEY_SQL = f"""
+SELECT respondent_id,
+       {", ".join(f"CAST({a} = 'Yes' AS INT) AS {a}" for a in ATTRS)},
+       {_like_sql()} AS like_n, Age, VisitFrequency, Gender, submitted_at
+FROM (SELECT DISTINCT * FROM survey_answers)
+WHERE {" AND ".join(f"coalesce({a} IN ('Yes', 'No'), false)" for a in ATTRS)}
+"""
+
+SURVEY_LABEL_ENCODING_SQL = "WITH d AS (SELECT DISTINCT * FROM survey_answers)\nSELECT " + \
+    ", ".join(["respondent_id"] + [
+        f'CAST((SELECT count(DISTINCT x."{c}") FROM d x WHERE x."{c}" < d."{c}") AS INT) '
+        f'+ CASE WHEN d."{c}" IS NULL THEN NULL ELSE 0 END AS "{c}"'
+        for c in TEXT_COLUMNS]) + " FROM d"
+
+LIKE_VALUE_COUNTS_SQL = f"""
+SELECT like_n AS "like", count(*) AS respondents FROM ({LOAD_SURVEY_SQL}) GROUP BY like_n
+"""
+
+SURVEY_ATTRIBUTE_MEANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS attribute, count({a}) AS n, avg({a}) AS share, "
+    f"round_even(avg({a}), 2) AS share_2dp FROM ({LOAD_SURVEY_SQL})" for a in ATTRS)
+
+
+def _poisson_sql(u: str, max_k: int = 20) -> str:
+    import math
+    cdf, cases = 0.0, []
+    for k in range(max_k + 1):
+        cdf += math.exp(-1.0) / math.factorial(k)
+        cases.append(f"WHEN {u} < {cdf!r} THEN {k}")
+    return f"CASE {' '.join(cases)} ELSE {max_k + 1} END"
+
+
+SURVEY_BOOTSTRAP_SAMPLES_SQL = f"""
+WITH r AS (SELECT respondent_id FROM ({LOAD_SURVEY_SQL})),
+d AS (SELECT CAST(rep AS INT) AS replicate, respondent_id,
+             CAST(('0x' || substr(md5('{SEED}:' || rep || ':' || respondent_id), 1, 8)) AS UBIGINT)
+             / 4294967296.0 AS u
+      FROM r, range(1, {REPLICATES + 1}) t(rep))
+SELECT replicate, respondent_id, CAST({_poisson_sql('u')} AS INT) AS weight FROM d
+WHERE {_poisson_sql('u')} > 0
+"""
+
+SURVEY_DESIGN_MATRIX_SQL = f"""
+SELECT respondent_id, 1.0 AS intercept,
+       {", ".join(f"CAST({a} AS DOUBLE) AS {a}_yes" for a in ATTRS)}
+FROM ({LOAD_SURVEY_SQL})
+"""
+
+SURVEY_DAILY_SUBMISSIONS_SQL = f"""
+SELECT CAST(submitted_at AS DATE) AS day, count(*) AS respondents, avg(like_n) AS like_mean
+FROM ({LOAD_SURVEY_SQL}) GROUP BY 1
+"""
