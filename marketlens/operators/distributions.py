@@ -190,9 +190,7 @@ def kernel_density(long: DataFrame, group: str, value: str, points: int = 200,
     """Gaussian KDE per group with Scott's bandwidth h = s * n^(-1/5).
 
     The grid has ``points`` equally spaced points from min - cut*h to
-    max + cut*h. Groups with n < 2 or s = 0 give no rows. All grid points
-    are summed in one aggregate pass (no row explosion); the sums combine
-    map-side, so only one small row per group is shuffled.
+    max + cut*h. Groups with n < 2 or s = 0 give no rows.
     """
     shape = _collect_bounded(long.groupBy(group).agg(
         F.count(value).alias("n"), F.stddev_samp(value).alias("s"),
@@ -211,19 +209,20 @@ def kernel_density(long: DataFrame, group: str, value: str, points: int = 200,
     start = _lookup(F.col(group), {g: p[2] for g, p in params.items()})
     step = _lookup(F.col(group), {g: p[3] for g, p in params.items()})
     h = _lookup(F.col(group), {g: p[1] for g, p in params.items()})
+    n_col = _lookup(F.col(group), {g: p[0] for g, p in params.items()})
+    # Each value adds its kernel to every grid point: the grid index is a
+    # generated column, and the sums combine map-side (points x groups keys),
+    # so only one small partial row per key and task is shuffled.
     data = long.where(F.col(group).isin(list(params))).select(
-        group, F.col(value).alias("_x"), start.alias("_a"), step.alias("_d"), h.alias("_h"))
-    sums = data.groupBy(group).agg(*[
-        F.sum(F.exp(-0.5 * F.pow((F.col("_a") + F.lit(j) * F.col("_d") - F.col("_x"))
-                                 / F.col("_h"), 2))).alias(f"_k{j}")
-        for j in range(points)])
+        group, F.col(value).alias("_x"), start.alias("_a"), step.alias("_d"), h.alias("_h"),
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_j"))
+    grid_x = F.col("_a") + F.col("_j") * F.col("_d")
+    sums = data.groupBy(group, "_j").agg(
+        F.sum(F.exp(-0.5 * F.pow((grid_x - F.col("_x")) / F.col("_h"), 2))).alias("_k"))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    n_col = _lookup(F.col(group), {g: p[0] for g, p in params.items()})
-    structs = [F.struct(F.lit(j + 1).alias("point"),
-                        (start + F.lit(j) * step).alias("x"),
-                        (F.col(f"_k{j}") * norm / (n_col * h)).alias("density"))
-               for j in range(points)]
-    return sums.select(group, F.inline(F.array(*structs)))
+    return sums.select(group, (F.col("_j") + 1).cast("int").alias("point"),
+                       (start + F.col("_j") * step).alias("x"),
+                       (F.col("_k") * norm / (n_col * h)).alias("density"))
 
 
 # ---------------------------------------------------------------- quantiles and boxes
