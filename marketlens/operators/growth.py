@@ -87,12 +87,13 @@ def _fit_group(keys: Sequence[str]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         m = len(pdf)
+        first = int(pdf["period"].iloc[0])
         out = {k: [pdf[k].iloc[0]] for k in keys}
         if m < 2:
-            return pd.DataFrame({**{k: [] for k in keys}, "first_year": [], "periods": [],
-                                 "a": [], "b": [], "sse": [], "cov_aa": [], "cov_ab": [],
-                                 "cov_bb": []})
-        first = int(pdf["period"].iloc[0])
+            # A series needs two periods; return no row, with typed columns.
+            out.update({"first_year": [first], "periods": [m], "a": [0.0], "b": [0.0],
+                        "sse": [0.0], "cov_aa": [0.0], "cov_ab": [0.0], "cov_bb": [0.0]})
+            return pd.DataFrame(out).iloc[:0]
         x = (pdf["period"].to_numpy() - first).astype(float)
         a, b, sse, cov = fit_exponential(x, pdf["count"].to_numpy(dtype=float))
         out.update({

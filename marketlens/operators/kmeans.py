@@ -261,3 +261,29 @@ def adjusted_rand_index(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -
     ari = F.when((F.col("n") < 2) | (denom == 0), F.lit(1.0)).otherwise((F.col("S") - e) / denom)
     keep = [k for k in by if k != "_g"]
     return joined.select(*keep, F.col("n").cast("bigint").alias("n"), ari.alias("ari"))
+
+
+def information_criteria(fits: DataFrame) -> DataFrame:
+    """Heuristic criteria per k from a centroid table (k, segment, size, wss, ...).
+
+    With n the total size and p_j the share of segment j: logLik = -wss,
+    aic = 2 wss + 2k, bic = 2 wss + k ln n, entropy = -sum p_j ln p_j and
+    icl = bic - entropy. These treat the within-cluster sum of squares as a
+    likelihood and k as the parameter count, so they rank solutions only.
+    """
+    from pyspark.sql import Window
+
+    # One row per (k, segment): a few dozen rows.
+    n = F.sum("size").over(Window.partitionBy("k"))
+    shares = fits.withColumn("_p", F.col("size") / n)
+    per_k = shares.groupBy("k").agg(
+        F.first("wss").alias("wss"), F.first("iterations").alias("iterations"),
+        F.first("converged").alias("converged"), F.sum("size").alias("n"),
+        (-F.sum(F.when(F.col("_p") > 0, F.col("_p") * F.log(F.col("_p"))).otherwise(0.0)))
+        .alias("entropy"))
+    wss, k = F.col("wss"), F.col("k")
+    bic = 2 * wss + k * F.log(F.col("n"))
+    return per_k.select(
+        k.cast("int").alias("k"), "iterations", "converged", (-wss).alias("logLik"),
+        (2 * wss + 2 * k).alias("aic"), bic.alias("bic"), (bic - F.col("entropy")).alias("icl"),
+        "entropy")

@@ -165,21 +165,7 @@ def segment_solution_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_information_criteria(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heuristic AIC, BIC and ICL of the k-means solutions with 2 to 8 segments."""
     resp = respondents(spark, base_dir)
-    fits = kmeans_solutions(resp, range(2, 9))
-    # One row per (k, segment): a few dozen rows.
-    n = F.sum("size").over(Window.partitionBy("k"))
-    shares = fits.withColumn("_p", F.col("size") / n)
-    per_k = shares.groupBy("k").agg(
-        F.first("wss").alias("wss"), F.first("iterations").alias("iterations"),
-        F.first("converged").alias("converged"), F.sum("size").alias("n"),
-        (-F.sum(F.when(F.col("_p") > 0, F.col("_p") * F.log(F.col("_p"))).otherwise(0.0)))
-        .alias("entropy"))
-    wss, k = F.col("wss"), F.col("k")
-    bic = 2 * wss + k * F.log(F.col("n"))
-    return per_k.select(
-        k.cast("int").alias("k"), "iterations", "converged", (-wss).alias("logLik"),
-        (2 * wss + 2 * k).alias("aic"), bic.alias("bic"), (bic - F.col("entropy")).alias("icl"),
-        "entropy")
+    return kmeans.information_criteria(kmeans_solutions(resp, range(2, 9)))
 
 
 def kmeans_seed_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
