@@ -48,11 +48,24 @@ def keep_top_groups(df: DataFrame, column: str, n: int = 3) -> DataFrame:
     return df.join(F.broadcast(top), column, "left_semi").select(*[col(c) for c in df.columns])
 
 
+def _top_parents(pairs: DataFrame, parent: str, n: int, count: str) -> DataFrame:
+    """The n parents with the largest summed ``count`` in a (parent, child) table."""
+    totals = pairs.groupBy(col(parent)).agg(F.sum(count).alias("_total"))
+    return totals.orderBy(F.col("_total").desc(), col(parent).asc()).limit(n).select(parent)
+
+
 def drilldown_count(df: DataFrame, parent: str, child: str, n: int = 3, k: int = 10,
                     name: str = "vehicles") -> DataFrame:
-    """Within the n largest parents, the k largest (parent, child) pairs overall."""
-    pairs = counts_by(keep_top_groups(df, parent, n), [parent, child], name)
-    return top_k(pairs, [(name, True), (parent, False), (child, False)], k).select(
+    """Within the n largest parents, the k largest (parent, child) pairs overall.
+
+    One aggregate over the rows gives the pair counts; the parent totals are
+    summed from those pairs, so the rows are scanned and shuffled once and
+    both branches reuse the same exchange.
+    """
+    pairs = counts_by(df, [parent, child], name)
+    # At most n parents: a proven bound, so the broadcast is safe at any scale.
+    kept = pairs.join(F.broadcast(_top_parents(pairs, parent, n, name)), parent, "left_semi")
+    return top_k(kept, [(name, True), (parent, False), (child, False)], k).select(
         "rank", parent, child, name)
 
 
@@ -60,9 +73,11 @@ def drilldown_mean(df: DataFrame, parent: str, child: str, measure: str, n: int
                    k: int = 10, name: str = "mean_range", count_name: str = "vehicles"
                    ) -> DataFrame:
     """Parents chosen by count; (parent, child) pairs ranked by the mean of a measure."""
-    pairs = keep_top_groups(df, parent, n).groupBy(col(parent), col(child)).agg(
+    pairs = df.groupBy(col(parent), col(child)).agg(
         F.avg(col(measure)).alias(name), F.count(F.lit(1)).alias(count_name))
-    return top_k(pairs, [(name, True), (parent, False), (child, False)], k).select(
+    kept = pairs.join(F.broadcast(_top_parents(pairs, parent, n, count_name)), parent,
+                      "left_semi")
+    return top_k(kept, [(name, True), (parent, False), (child, False)], k).select(
         "rank", parent, child, name, count_name)
 
 
