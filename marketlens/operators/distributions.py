@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import col, nan_to_null
+from marketlens.operators.quantiles import exact_quantiles
 
 MAX_GROUPS = 10000  # groups whose shape numbers may be collected to the driver
 
@@ -162,9 +163,12 @@ def density_histogram(long: DataFrame, group: str, value: str, max_bins: int = 5
     bins = ceil((max - min) / (2 IQR / n^(1/3))), or floor(sqrt(n)) when the
     IQR is 0, capped at ``max_bins`` and at least 1.
     """
-    shape = _collect_bounded(long.groupBy(group).agg(
-        F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).alias("q")), "density")
+    spans = _collect_bounded(long.groupBy(group).agg(
+        F.min(value).alias("lo"), F.max(value).alias("hi")), "density")
+    quartiles = exact_quantiles(long, group, value, (0.25, 0.75))
+    shape = [{group: r[group], "n": quartiles[r[group]]["n"], "lo": r["lo"], "hi": r["hi"],
+              "q": (quartiles[r[group]][0.25], quartiles[r[group]][0.75])}
+             for r in spans if r[group] in quartiles]
     edges, nbins, sizes = {}, {}, {}
     for r in shape:
         n, lo, hi, q = r["n"], r["lo"], r["hi"], r["q"]
@@ -253,18 +257,14 @@ def grouped_approx_quantiles(long: DataFrame, group: str | Sequence[str], value:
 
 def box_fences(long: DataFrame, group: str, value: str, whis: float = 1.5) -> dict:
     """Per group: n, q1, median, q3 and the fences q1 - whis*IQR, q3 + whis*IQR."""
-    rows = _collect_bounded(long.groupBy(group).agg(
-        F.count(value).alias("n"),
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")),
-        "box_fences")
+    quartiles = exact_quantiles(long, group, value, (0.25, 0.5, 0.75))
+    if len(quartiles) > MAX_GROUPS:
+        raise ValueError(f"box_fences: more than {MAX_GROUPS} groups")
     out = {}
-    for r in rows:
-        if not r["n"]:
-            continue
-        q1, med, q3 = r["q"]
+    for g, q in quartiles.items():
+        q1, med, q3 = q[0.25], q[0.5], q[0.75]
         iqr = q3 - q1
-        out[r[group]] = dict(n=r["n"], q1=q1, median=med, q3=q3,
-                             lo=q1 - whis * iqr, hi=q3 + whis * iqr)
+        out[g] = dict(n=q["n"], q1=q1, median=med, q3=q3, lo=q1 - whis * iqr, hi=q3 + whis * iqr)
     return out
 
 

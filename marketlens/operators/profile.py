@@ -74,27 +74,33 @@ def describe(df: DataFrame, cols: Sequence[str], quantiles: Sequence[float] = QU
              accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quantiles and max of each column.
 
-    Quantiles interpolate linearly at position (n - 1)p (``exact``), or come
-    from Spark's bounded-memory approximate percentile. ``extra`` adds named
-    per-column aggregates, given as functions of the value column.
-    Output: one row per column, quantile columns named ``q25``, ``q50``...
+    Quantiles interpolate linearly at position (n - 1)p. With ``exact`` they
+    come from a distributed selection (:mod:`marketlens.operators.quantiles`)
+    whose memory does not grow with the table; otherwise from Spark's
+    bounded-memory approximate percentile. ``extra`` adds named per-column
+    aggregates, given as functions of the value column. Output: one row per
+    column, quantile columns named ``q25``, ``q50``...
     """
+    from marketlens.operators.distributions import stack
+    from marketlens.operators.quantiles import exact_quantiles
+
     aggs = []
     for i, name in enumerate(cols):
         v = present(df, name)
-        pct = (F.percentile(v, F.array(*[F.lit(q) for q in quantiles])) if exact
-               else F.percentile_approx(v, list(quantiles), accuracy))
         aggs += [
             F.count(v).alias(f"_c{i}"),
             F.avg(v).alias(f"_m{i}"),
             F.stddev_samp(v).alias(f"_s{i}"),
             F.min(v).alias(f"_lo{i}"),
-            pct.alias(f"_q{i}"),
             F.max(v).alias(f"_hi{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(v, list(quantiles), accuracy).alias(f"_q{i}"))
         for key, fn in (extra or {}).items():
             aggs.append(fn(v).alias(f"_x{key}{i}"))
     agg = df.agg(*aggs)
+    exact_values = exact_quantiles(stack(df, cols), "column", "value", quantiles) \
+        if exact else {}
     structs = []
     for i, name in enumerate(cols):
         fields = [
@@ -104,8 +110,13 @@ def describe(df: DataFrame, cols: Sequence[str], quantiles: Sequence[float] = QU
             F.col(f"_s{i}").alias("std"),
             F.col(f"_lo{i}").cast("double").alias("min"),
         ]
-        fields += [F.col(f"_q{i}")[j].cast("double").alias(f"q{round(q * 100)}")
-                   for j, q in enumerate(quantiles)]
+        for j, q in enumerate(quantiles):
+            if exact:
+                qv = exact_values.get(name, {}).get(q)
+                qcol = F.lit(None if qv is None else float(qv)).cast("double")
+            else:
+                qcol = F.col(f"_q{i}")[j].cast("double")
+            fields.append(qcol.alias(f"q{round(q * 100)}"))
         fields.append(F.col(f"_hi{i}").cast("double").alias("max"))
         fields += [F.col(f"_x{key}{i}").alias(key) for key in (extra or {})]
         structs.append(F.struct(*fields))

@@ -269,3 +269,21 @@ def test_frequency_ranks_tie_break(spark):
     got = [(r["value"], r["rank"]) for r in
            profile.frequency_ranks(df, ["ch"]).orderBy("rank").collect()]
     assert got == [("c", 1), ("a", 2), ("b", 3)]
+
+
+def test_exact_quantiles_by_selection(spark, monkeypatch):
+    from marketlens.operators import quantiles
+
+    rng = np.random.default_rng(4)
+    a = np.concatenate([np.zeros(300), rng.lognormal(size=700)])
+    b = rng.integers(0, 5, 500).astype(float)
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("c", 2.5)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    # Tiny limits force several bucket passes before the window selection.
+    monkeypatch.setattr(quantiles, "SELECT_LIMIT", 7)
+    monkeypatch.setattr(quantiles, "APPROX_ACCURACY", 10)
+    got = quantiles.exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75, 0.9))
+    for g, vals in (("a", a), ("b", b), ("c", np.array([2.5]))):
+        assert got[g]["n"] == len(vals)
+        for p in (0.25, 0.5, 0.75, 0.9):
+            assert got[g][p] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
