@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -274,6 +275,14 @@ def box_stats_long(long: DataFrame, group: str, value: str, whis: float = 1.5) -
     Whiskers sit at the furthest values within ``whis`` IQR of the box;
     outliers count every value beyond them.
     """
+    long = long.select(group, value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _box_stats_long(long, group, value, whis)
+    finally:
+        long.unpersist()
+
+
+def _box_stats_long(long: DataFrame, group: str, value: str, whis: float) -> DataFrame:
     fences = box_fences(long, group, value, whis)
     spark = long.sparkSession
     if not fences:
@@ -289,11 +298,13 @@ def box_stats_long(long: DataFrame, group: str, value: str, whis: float = 1.5) -
         F.count_if((v < lo) | (v > hi)).alias("outliers"))
     q = {k: _lookup(F.col(group), {g: f[k] for g, f in fences.items()})
          for k in ("n", "q1", "median", "q3")}
-    return agg.select(group, q["n"].cast("bigint").alias("n"),
-                      *[q[k].cast("double").alias(k) for k in ("q1", "median", "q3")],
-                      F.col("lower_whisker").cast("double").alias("lower_whisker"),
-                      F.col("upper_whisker").cast("double").alias("upper_whisker"),
-                      "outliers")
+    out = agg.select(group, q["n"].cast("bigint").alias("n"),
+                     *[q[k].cast("double").alias(k) for k in ("q1", "median", "q3")],
+                     F.col("lower_whisker").cast("double").alias("lower_whisker"),
+                     F.col("upper_whisker").cast("double").alias("upper_whisker"),
+                     "outliers")
+    # The result is a handful of rows; materialise it before the input is released.
+    return spark.createDataFrame(out.collect(), out.schema)
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5,

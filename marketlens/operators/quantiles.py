@@ -13,9 +13,14 @@ target rank:
 3. once a bracket holds at most ``SELECT_LIMIT`` rows (or a single value),
    a window ordered within that bracket alone picks the row at the rank.
 
-Every pass is one scan whose shuffle carries at most groups x targets x
-buckets partial counts per task, so memory never depends on the group size.
-Only the per-target brackets (bounded by groups x targets) reach the driver.
+Groups that are small to begin with (at most ``SELECT_LIMIT`` values each)
+skip the selection and use Spark's exact ``percentile`` directly.
+
+The targets (group, rank, bracket) form a small table, broadcast to every
+task: its size is bounded by groups x quantiles x 2. Each row meets only
+the targets of its own group. Every pass is one scan whose shuffle carries
+at most targets x buckets partial counts per task, so memory never depends
+on the group size.
 """
 
 from __future__ import annotations
@@ -23,37 +28,82 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
 SELECT_LIMIT = 200_000
 MAX_PASSES = 64
-APPROX_ACCURACY = 100_000
+APPROX_ACCURACY = 10_000
 
 
-def _bracket_filter(targets: list[dict], group: str, value: str, key_type: str):
-    """A column expression: which target brackets a (group, value) row falls in."""
-    conds = []
-    for i, t in enumerate(targets):
-        lo, hi = t["lo"], t["hi"]
-        cond = (F.col(group) == F.lit(t["group"]).cast(key_type)) & (F.col(value) >= F.lit(lo)) \
-            & (F.col(value) <= F.lit(hi))
-        conds.append(F.when(cond, F.lit(i)))
-    return F.array_compact(F.array(*conds))
+def _targets_table(long: DataFrame, group: str, targets: list[dict], ids: list[int]):
+    key_type = long.schema[group].dataType.simpleString()
+    rows = [(i, targets[i]["group"], float(targets[i]["lo"]), float(targets[i]["hi"]),
+             int(targets[i]["rank"] - targets[i].get("below", 0) + 1)) for i in ids]
+    table = long.sparkSession.createDataFrame(
+        rows, f"_t int, _g {key_type}, _lo double, _hi double, _offset int")
+    return F.broadcast(table)
+
+
+def _in_group(long: DataFrame, group: str, value: str, table) -> DataFrame:
+    """Each row paired with the targets of its group (a broadcast hash join)."""
+    return long.join(table, F.col(group) == F.col("_g")).select(
+        F.col(value).alias("v"), "_t", "_lo", "_hi", "_offset")
+
+
+def _in_bracket(long: DataFrame, group: str, value: str, table) -> DataFrame:
+    paired = _in_group(long, group, value, table)
+    return paired.where((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi")))
 
 
 def _rank_counts(long: DataFrame, group: str, value: str, targets: list[dict],
-                 key_type: str) -> dict[int, tuple[int, int]]:
+                 ids: list[int]) -> dict[int, tuple[int, int]]:
     """Per target: rows strictly below its bracket, and rows inside it."""
-    aggs = []
-    for i, t in enumerate(targets):
-        in_group = F.col(group) == F.lit(t["group"]).cast(key_type)
-        aggs.append(F.count_if(in_group & (F.col(value) < F.lit(t["lo"]))).alias(f"b{i}"))
-        aggs.append(F.count_if(in_group & (F.col(value) >= F.lit(t["lo"]))
-                               & (F.col(value) <= F.lit(t["hi"]))).alias(f"i{i}"))
-    row = long.agg(*aggs).first()
-    return {i: (row[f"b{i}"], row[f"i{i}"]) for i in range(len(targets))}
+    paired = _in_group(long, group, value, _targets_table(long, group, targets, ids))
+    rows = paired.groupBy("_t").agg(
+        F.count_if(F.col("v") < F.col("_lo")).alias("below"),
+        F.count_if((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))).alias("inside"),
+    ).collect()
+    out = {i: (0, 0) for i in ids}
+    out.update({r["_t"]: (r["below"], r["inside"]) for r in rows})
+    return out
+
+
+def _select(long: DataFrame, group: str, value: str, targets: list[dict],
+            ids: list[int]) -> dict[int, float]:
+    """The value at each target's rank, from brackets of at most SELECT_LIMIT rows."""
+    inside = _in_bracket(long, group, value, _targets_table(long, group, targets, ids))
+    # Each window partition is one bracket of bounded size.
+    ranked = inside.withColumn("_r", F.row_number().over(
+        Window.partitionBy("_t").orderBy("v")))
+    picked = ranked.where(F.col("_r") == F.col("_offset")).select("_t", "v").collect()
+    return {r["_t"]: r["v"] for r in picked}
+
+
+def _refine(long: DataFrame, group: str, value: str, targets: list[dict],
+            ids: list[int]) -> None:
+    """Shrink each bracket to the equal-width bucket that holds its rank."""
+    inside = _in_bracket(long, group, value, _targets_table(long, group, targets, ids))
+    width = (F.col("_hi") - F.col("_lo")) / BUCKETS
+    bucket = F.least(F.floor((F.col("v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
+    counts = inside.groupBy("_t", bucket.alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect()
+    per_target: dict[int, list] = {}
+    for r in counts:
+        per_target.setdefault(r["_t"], []).append((r["b"], r["n"], r["mn"], r["mx"]))
+    for i in ids:
+        t = targets[i]
+        need = t["rank"] - t["below"]
+        seen = 0
+        for _, n, mn, mx in sorted(per_target.get(i, [])):
+            if seen + n > need:
+                # The rows of the earlier buckets are now below the bracket.
+                t["lo"], t["hi"] = mn, mx
+                t["below"], t["inside"] = t["below"] + seen, n
+                break
+            seen += n
 
 
 def exact_order_statistics(long: DataFrame, group: str, value: str,
@@ -63,73 +113,60 @@ def exact_order_statistics(long: DataFrame, group: str, value: str,
     The value at the target rank must lie in [lo, hi]; :func:`exact_quantiles`
     checks its starting brackets and widens any that miss.
     """
-    key_type = long.schema[group].dataType.simpleString()
     answers: dict[int, float] = {}
     todo = list(range(len(targets)))
     for _ in range(MAX_PASSES):
         if not todo:
             break
-        active = [targets[i] for i in todo]
-        counts = _rank_counts(long, group, value, active, key_type)
+        missing = [i for i in todo if "below" not in targets[i]]
+        if missing:
+            counts = _rank_counts(long, group, value, targets, missing)
+            for i in missing:
+                targets[i]["below"], targets[i]["inside"] = counts[i]
         small, big = [], []
-        for j, i in enumerate(todo):
-            below, inside = counts[j]
+        for i in todo:
             t = targets[i]
-            t["below"] = below
             if t["lo"] == t["hi"]:
                 answers[i] = t["lo"]
-            elif inside <= SELECT_LIMIT:
+            elif t["inside"] <= SELECT_LIMIT:
                 small.append(i)
             else:
                 big.append(i)
         if small:
-            chosen = [targets[i] for i in small]
-            flags = _bracket_filter(chosen, group, value, key_type)
-            offsets = F.array(*[F.lit(t["rank"] - t["below"] + 1) for t in chosen])
-            rows = long.select(F.col(value).alias("v"), F.explode(flags).alias("t"))
-            # Each window partition is one bracket of at most SELECT_LIMIT rows.
-            ranked = rows.withColumn(
-                "_r", F.row_number().over(Window.partitionBy("t").orderBy("v")))
-            picked = ranked.where(F.col("_r") == F.element_at(offsets, F.col("t") + 1)) \
-                .select("t", "v").collect()
-            for r in picked:
-                answers[small[r["t"]]] = r["v"]
+            answers.update(_select(long, group, value, targets, small))
         if big:
-            _refine(long, group, value, [targets[i] for i in big], key_type)
+            _refine(long, group, value, targets, big)
         todo = big
     return answers
 
 
-def _refine(long: DataFrame, group: str, value: str, targets: list[dict], key_type: str) -> None:
-    """Shrink each bracket to the equal-width bucket that holds its rank."""
-    flags = _bracket_filter(targets, group, value, key_type)
-    los = F.array(*[F.lit(float(t["lo"])) for t in targets])
-    widths = F.array(*[F.lit((t["hi"] - t["lo"]) / BUCKETS) for t in targets])
-    rows = long.select(F.col(value).alias("v"), F.explode(flags).alias("t"))
-    lo = F.element_at(los, F.col("t") + 1)
-    width = F.element_at(widths, F.col("t") + 1)
-    bucket = F.least(F.floor((F.col("v") - lo) / width), F.lit(BUCKETS - 1)).cast("int")
-    counts = rows.groupBy("t", bucket.alias("b")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect()
-    per_target: dict[int, list] = {}
-    for r in counts:
-        per_target.setdefault(r["t"], []).append((r["b"], r["n"], r["mn"], r["mx"]))
-    for j, t in enumerate(targets):
-        need = t["rank"] - t["below"]
-        seen = 0
-        for b, n, mn, mx in sorted(per_target.get(j, [])):
-            if seen + n > need:
-                t["lo"], t["hi"] = mn, mx
-                break
-            seen += n
-
-
 def exact_quantiles(long: DataFrame, group: str, value: str,
                     probs: Sequence[float]) -> dict:
     """Linear-interpolated quantiles at position (n - 1)p per group.
 
-    Returns {group: {"n": n, p: quantile, ...}} for groups with n > 0.
+    Returns {group: {"n": n, p: quantile, ...}} for groups with n > 0. The
+    selection reads its input several times, so the two-column projection is
+    persisted (memory, spilling to disk) for the duration of the call.
     """
+    data = long.select(group, value).where(F.col(value).isNotNull()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(data, group, value, probs)
+    finally:
+        data.unpersist()
+
+
+def _exact_quantiles(long: DataFrame, group: str, value: str,
+                     probs: Sequence[float]) -> dict:
+    sizes = long.groupBy(group).agg(F.count(value).alias("n")).collect()
+    if all(r["n"] <= SELECT_LIMIT for r in sizes):
+        # Every group holds at most SELECT_LIMIT values, so Spark's exact
+        # percentile (which keeps a group's values in memory) is bounded.
+        rows = long.groupBy(group).agg(
+            F.count(value).alias("n"),
+            F.percentile(value, F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
+        return {r[group]: {"n": r["n"], **dict(zip(probs, r["q"]))}
+                for r in rows if r["n"] and r[group] is not None}
     approx_lo = [max(0.0, p - 2.0 / APPROX_ACCURACY) for p in probs]
     approx_hi = [min(1.0, p + 2.0 / APPROX_ACCURACY) for p in probs]
     shape = long.groupBy(group).agg(
@@ -138,7 +175,7 @@ def exact_quantiles(long: DataFrame, group: str, value: str,
         F.percentile_approx(value, approx_hi, APPROX_ACCURACY).alias("ahi")).collect()
     targets, wanted = [], {}
     for r in shape:
-        if not r["n"]:
+        if not r["n"] or r[group] is None:
             continue
         wanted[r[group]] = {"n": r["n"]}
         for j, p in enumerate(probs):
@@ -147,14 +184,17 @@ def exact_quantiles(long: DataFrame, group: str, value: str,
                 targets.append({"group": r[group], "rank": rank, "p": p,
                                 "lo": r["alo"][j], "hi": r["ahi"][j],
                                 "mn": r["mn"], "mx": r["mx"]})
-    # Verify each approximate bracket really holds its rank; widen if not.
+    # Check that each approximate bracket holds its rank; widen the ones that miss.
     if targets:
-        key_type = long.schema[group].dataType.simpleString()
-        counts = _rank_counts(long, group, value, targets, key_type)
+        ids = list(range(len(targets)))
+        counts = _rank_counts(long, group, value, targets, ids)
         for i, t in enumerate(targets):
             below, inside = counts[i]
-            if not (below <= t["rank"] < below + inside):
+            if below <= t["rank"] < below + inside:
+                t["below"], t["inside"] = below, inside
+            else:
                 t["lo"], t["hi"] = t["mn"], t["mx"]
+                t["below"], t["inside"] = 0, wanted[t["group"]]["n"]
     values = exact_order_statistics(long, group, value, targets)
     stats: dict = {}
     for i, t in enumerate(targets):

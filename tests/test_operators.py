@@ -281,6 +281,7 @@ def test_exact_quantiles_by_selection(spark, monkeypatch):
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     # Tiny limits force several bucket passes before the window selection.
     monkeypatch.setattr(quantiles, "SELECT_LIMIT", 7)
+    assert len(a) > 7 and len(b) > 7
     monkeypatch.setattr(quantiles, "APPROX_ACCURACY", 10)
     got = quantiles.exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75, 0.9))
     for g, vals in (("a", a), ("b", b), ("c", np.array([2.5]))):
