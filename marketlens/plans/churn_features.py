@@ -120,6 +120,22 @@ def churn_feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.correlation_matrix(features, exclude=["id"])
 
 
+def churn_price_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of each price feature for churned and for retained customers.
+
+    The comparison behind the question whether churners face different
+    prices or price changes: one row per feature and churn value, with the
+    customers that have the feature and its mean.
+    """
+    features = customer_price_features(load_price_history(spark, base_dir))
+    labelled = features.join(load_accounts(spark, base_dir).select("id", "churn"), "id")
+    names = DELTA_COLUMNS + MEAN_DIFF_COLUMNS + MAX_DIFF_COLUMNS
+    long = labelled.select("churn", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in names])))
+    return long.groupBy("feature", "churn").agg(
+        F.count("value").alias("customers"), F.avg("value").alias("mean"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what the queries return.
 
@@ -218,3 +234,14 @@ SELECT price_date, count(*) AS rows, count(DISTINCT id) AS customers,
        {", ".join(f"avg({c}) AS {c}" for c in PRICE_COLUMNS)}
 FROM p GROUP BY price_date
 """
+
+CHURN_PRICE_SENSITIVITY_SQL = f"""
+WITH f AS ({OFFPEAK_DEC_JAN_DELTA_SQL}),
+m AS ({PRICE_MEAN_SPREADS_SQL}),
+x AS ({PRICE_MAX_MONTHLY_SPREADS_SQL}),
+a AS ({LOAD_ACCOUNTS_SQL}),
+j AS (SELECT * FROM f JOIN m USING (id) JOIN x USING (id) JOIN (SELECT id, churn FROM a) USING (id)),
+long AS (UNPIVOT j ON {", ".join(DELTA_COLUMNS + MEAN_DIFF_COLUMNS + MAX_DIFF_COLUMNS)}
+         INTO NAME feature VALUE value)
+SELECT feature, churn, count(value) AS customers, avg(value) AS mean FROM long GROUP BY ALL
+"""

@@ -138,6 +138,16 @@ def county_growth_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return actual.unionByName(growth.forecast_growth(fits, *FORECAST_YEARS, by=["county"]))
 
 
+def registration_type_growth_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exponential growth fit of yearly vehicles per vehicle type (battery, plug-in hybrid).
+
+    Same method as the overall fit, one series per type, fitted in parallel.
+    """
+    counts = _year_counts(load_registrations(spark, base_dir), ["electric_vehicle_type"])
+    fits = growth.fit_growth(counts, "model_year", "vehicles", by=["electric_vehicle_type"])
+    return fits.withColumnRenamed("electric_vehicle_type", "ev_type")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what the queries return.
 

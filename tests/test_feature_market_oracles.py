@@ -16,6 +16,7 @@ CASES = [
     (cf.price_max_monthly_spreads, cf.PRICE_MAX_MONTHLY_SPREADS_SQL, ["id"]),
     (cf.price_describe, cf.PRICE_DESCRIBE_SQL, ["column"]),
     (cf.monthly_price_trend, cf.MONTHLY_PRICE_TREND_SQL, ["price_date"]),
+    (cf.churn_price_sensitivity, cf.CHURN_PRICE_SENSITIVITY_SQL, ["feature", "churn"]),
     (mk.load_registrations, mk.LOAD_REGISTRATIONS_SQL, ["dol_vehicle_id"]),
     (mk.registration_null_counts, mk.REGISTRATION_NULL_COUNTS_SQL, ["column"]),
     (mk.registrations_by_model_year, mk.REGISTRATIONS_BY_MODEL_YEAR_SQL, ["model_year"]),

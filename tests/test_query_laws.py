@@ -154,3 +154,16 @@ def test_segment_scoring_stream_matches_assignment(spark, sf001):
     assert stream.index.is_unique and set(stream.index) == set(batch.index)
     joined = batch.join(stream, rsuffix="_s")
     assert (joined.segment == joined.segment_s).all()
+
+
+def test_growth_fit_per_type(spark, sf001):
+    fits = mk.registration_type_growth_fit(spark, sf001).toPandas()
+    vehicles = mk.load_registrations(spark, sf001).toPandas()
+    assert set(fits.ev_type) <= set(vehicles.electric_vehicle_type)
+    for row in fits.itertuples():
+        years = vehicles[(vehicles.electric_vehicle_type == row.ev_type)
+                         & (vehicles.model_year <= 2023)].model_year.value_counts().sort_index()
+        assert row.first_year == years.index.min() and row.periods == len(years)
+        x = (years.index - row.first_year).to_numpy(float)
+        sse = float(((years.to_numpy(float) - row.a * np.exp(row.b * x)) ** 2).sum())
+        assert sse == pytest.approx(row.sse, rel=1e-9)
