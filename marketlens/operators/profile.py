@@ -229,7 +229,8 @@ def crosstab(df: DataFrame, row: str, column: str, row_values: Sequence, col_val
     spark = df.sparkSession
     grid = spark.createDataFrame([(r, c) for r in row_values for c in col_values], ["_r", "_c"])
     joined = grid.join(F.broadcast(counts), ["_r", "_c"], "left")
-    return joined.select(F.col("_r").alias(row), F.col("_c").alias(column),
+    return joined.select(F.col("_r").cast(df.schema[row].dataType).alias(row),
+                         F.col("_c").cast(df.schema[column].dataType).alias(column),
                          F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
 
 
