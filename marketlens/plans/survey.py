@@ -11,9 +11,13 @@ for every respondent are then one map pass with the centroids as literals.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketlens.functions import md5_uniform, poisson1_quantile
@@ -21,7 +25,8 @@ from marketlens.operators import distributions as dist
 from marketlens.operators import encoding, kmeans, mixture, pca, profile
 from marketlens.sources import SURVEY_ATTRIBUTES as ATTRS
 from marketlens.sources import load_survey as _load_survey
-from marketlens.sources import read_table
+from marketlens.session import checkpoint_root, input_fingerprint
+from marketlens.sources import read_table, table_path
 from marketlens.sources.loaders import like_number, survey_checked
 
 SEED = 1234
@@ -89,14 +94,40 @@ def kmeans_solutions(resp: DataFrame, ks, seed: int = SEED) -> DataFrame:
     return kmeans.fit_kmeans(kmeans.pattern_table(resp, ATTRS), ATTRS, ks, seed, RESTARTS)
 
 
+def saved_solutions(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """The k = 1..8 solutions for the survey in ``base_dir``, fitted once and saved.
+
+    Every segment query uses these centroids, so the fit (a full scan and
+    aggregation of the answers) runs once per input and seed; the table is
+    written under the session's checkpoint folder, keyed by the input files.
+    """
+    source = table_path(base_dir, "survey_answers")
+    key = "|".join([os.path.abspath(source), input_fingerprint(spark, source), str(seed),
+                    str(RESTARTS), ",".join(map(str, SWEEP_KS))])
+    path = os.path.join(checkpoint_root(spark), "models",
+                        "kmeans_" + hashlib.sha1(key.encode()).hexdigest()[:16])
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        kmeans_solutions(respondents(spark, base_dir), SWEEP_KS, seed) \
+            .write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+
 def survey_kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-segment sum of squares of the best k-means solution for k = 1..8."""
-    fits = kmeans_solutions(respondents(spark, base_dir), SWEEP_KS)
+    fits = saved_solutions(spark, base_dir)
     return fits.where(F.col("segment") == 1).select("k", "wss", "iterations", "converged")
 
 
-def _centroids(resp: DataFrame, ks, seed: int = SEED) -> dict[int, np.ndarray]:
-    return kmeans.collect_centroids(kmeans_solutions(resp, ks, seed), ATTRS)
+def _centroids(spark: SparkSession, base_dir: str, ks, seed: int = SEED) -> dict[int, np.ndarray]:
+    fits = saved_solutions(spark, base_dir, seed).where(F.col("k").isin(list(ks)))
+    return kmeans.collect_centroids(fits, ATTRS)
+
+
+def segment_centroids(spark: SparkSession, base_dir: str) -> np.ndarray:
+    """Centroids of the four-segment solution, in segment order (4 x 11)."""
+    return _centroids(spark, base_dir, [SEGMENTS])[SEGMENTS]
 
 
 def _assign(resp: DataFrame, centers: np.ndarray) -> DataFrame:
@@ -107,7 +138,7 @@ def _assign(resp: DataFrame, centers: np.ndarray) -> DataFrame:
 def segmented(spark: SparkSession, base_dir: str) -> DataFrame:
     """Respondents with their segment of the four-segment solution and its distance."""
     resp = respondents(spark, base_dir)
-    return _assign(resp, _centroids(resp, [SEGMENTS])[SEGMENTS])
+    return _assign(resp, _centroids(spark, base_dir, [SEGMENTS])[SEGMENTS])
 
 
 def survey_segment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +157,7 @@ def _distances_long(resp: DataFrame, centers: dict[int, np.ndarray]) -> DataFram
 def segment_distance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of distance to the nearest centre for the 1- to 4-segment solutions."""
     resp = respondents(spark, base_dir)
-    centers = _centroids(resp, range(1, 5))
+    centers = _centroids(spark, base_dir, range(1, 5))
     long = _distances_long(resp, centers).where(F.col("distance") <= 1.0)
     ks = sorted(centers)
     return dist.grouped_histogram(long, "k", "distance", {k: 10 for k in ks},
@@ -137,7 +168,7 @@ def segment_distance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_distance_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot numbers of relative distance to the centre for 2 to 5 segments."""
     resp = respondents(spark, base_dir)
-    centers = _centroids(resp, range(2, 6))
+    centers = _centroids(spark, base_dir, range(2, 6))
     long = _distances_long(resp, centers)
     largest = {r["k"]: r["m"] for r in long.groupBy("k").agg(F.max("distance").alias("m"))
                .collect()}
@@ -150,7 +181,7 @@ def segment_distance_stability(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_solution_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of respondents with the same segment number in two solutions (2..8)."""
     resp = respondents(spark, base_dir)
-    centers = _centroids(resp, range(2, 9))
+    centers = _centroids(spark, base_dir, range(2, 9))
     labels = resp.select(*[kmeans.nearest(ATTRS, c)[0].alias(f"s{k}")
                            for k, c in sorted(centers.items())])
     ks = sorted(centers)
@@ -164,15 +195,15 @@ def segment_solution_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_information_criteria(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heuristic AIC, BIC and ICL of the k-means solutions with 2 to 8 segments."""
-    resp = respondents(spark, base_dir)
-    return kmeans.information_criteria(kmeans_solutions(resp, range(2, 9)))
+    fits = saved_solutions(spark, base_dir).where(F.col("k").between(2, 8))
+    return kmeans.information_criteria(fits)
 
 
 def kmeans_seed_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjusted Rand index between four-segment solutions from seeds 1234 and 0."""
     resp = respondents(spark, base_dir)
-    first = _centroids(resp, [SEGMENTS], SEED)[SEGMENTS]
-    second = _centroids(resp, [SEGMENTS], 0)[SEGMENTS]
+    first = _centroids(spark, base_dir, [SEGMENTS], SEED)[SEGMENTS]
+    second = kmeans.collect_centroids(kmeans_solutions(resp, [SEGMENTS], 0), ATTRS)[SEGMENTS]
     labels = resp.select(kmeans.nearest(ATTRS, first)[0].alias("a"),
                          kmeans.nearest(ATTRS, second)[0].alias("b"))
     return kmeans.adjusted_rand_index(labels, "a", "b")
@@ -225,7 +256,7 @@ def bootstrap_segment_stability(spark: SparkSession, base_dir: str) -> DataFrame
     fits see at most 2^11 rows each; the 700 fits run as parallel groups.
     """
     resp = respondents(spark, base_dir)
-    full_centers = _centroids(resp, range(2, 9))
+    full_centers = _centroids(spark, base_dir, range(2, 9))
     patterns = kmeans.pattern_table(resp, ATTRS).withColumnRenamed("weight", "count")
     reps = F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))).alias("replicate")
     rep_weights = (resp.select(*ATTRS, "respondent_id", reps)
@@ -280,7 +311,7 @@ def mixture_subsegment(spark: SparkSession, base_dir: str) -> DataFrame:
     largest = (both.groupBy("component").count()
                .orderBy(F.col("count").desc(), F.col("component").asc()).first()["component"])
     part = both.where(F.col("component") == largest)
-    sub_centers = _centroids(part, [SEGMENTS])[SEGMENTS]
+    sub_centers = kmeans.collect_centroids(kmeans_solutions(part, [SEGMENTS]), ATTRS)[SEGMENTS]
     labelled = part.withColumn("subsegment", kmeans.nearest(ATTRS, sub_centers)[0])
     levels = list(range(1, SEGMENTS + 1))
     table = profile.crosstab(labelled, "subsegment", "segment", levels, levels)
@@ -337,8 +368,7 @@ def segment_descriptors(spark: SparkSession, base_dir: str) -> DataFrame:
     deduped = raw.dropDuplicates(["respondent_id"])
     vocab = encoding.vocabularies(deduped, ["VisitFrequency", "Like", "Gender"])
     checked = survey_checked(raw)
-    resp = respondents(spark, base_dir)
-    centers = _centroids(resp, [SEGMENTS])[SEGMENTS]
+    centers = _centroids(spark, base_dir, [SEGMENTS])[SEGMENTS]
     complete = checked.where(F.col("_bad_column").isNull()).select(
         *[F.when(F.col(a) == "Yes", 1).otherwise(0).alias(a) for a in ATTRS],
         "VisitFrequency", "Like", "Gender", like_number(F.col("Like")).alias("like_n"))

@@ -70,3 +70,23 @@ def scratch_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
         pieces.append(uuid.uuid4().hex)
     return os.path.join(*pieces) if not pieces[0].startswith(("hdfs:", "s3", "gs:", "abfs")) \
         else "/".join(pieces)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of every file under ``path``, as one string.
+
+    Saved fits are keyed by it, so a changed input is never served a model
+    fitted on the old one. Uses the Hadoop file system API, so it works for
+    any storage Spark can read.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "missing"
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(sorted(parts))
