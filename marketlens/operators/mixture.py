@@ -40,28 +40,51 @@ def non_constant(patterns: DataFrame, cols: Sequence[str]) -> list[str]:
 
 
 def fit_mixture(patterns: DataFrame, cols: Sequence[str], k: int, seed: int,
-                max_iter: int = 100, tol: float = 1e-4) -> MixtureFit:
-    """Full-covariance Gaussian mixture on a (pattern..., weight) table."""
-    cols = non_constant(patterns, cols)
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(patterns)
-    gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, weightCol="weight",
-                         featuresCol="_features", probabilityCol="_prob",
-                         predictionCol="_component")
-    model = gm.fit(vec)
-    total = patterns.agg(F.sum("weight")).first()[0]
+                max_iter: int = 100, tol_per_row: float = 1e-3) -> MixtureFit:
+    """Full-covariance Gaussian mixture on a (pattern..., weight) table.
+
+    EM stops when the mean log-likelihood per row changes by less than
+    ``tol_per_row``; Spark's tolerance applies to the weighted total, so it
+    is scaled by the total weight.
+    """
+    # The pattern table is an aggregate over all rows; keep it for the passes below.
+    owned = not patterns.is_cached
+    if owned:
+        patterns = patterns.persist()
+    try:
+        cols = non_constant(patterns, cols)
+        total = patterns.agg(F.sum("weight")).first()[0]
+        vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(patterns)
+        gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter,
+                             tol=tol_per_row * float(total or 1.0), weightCol="weight",
+                             featuresCol="_features", probabilityCol="_prob",
+                             predictionCol="_component")
+        model = gm.fit(vec)
+    finally:
+        if owned:
+            patterns.unpersist()
     return MixtureFit(model, list(cols), model.summary.logLikelihood, float(total or 0.0),
                       model.summary.numIter, seed)
 
 
+def fit_many(patterns: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int],
+             max_iter: int = 100) -> list[MixtureFit]:
+    """Independent fits for several seeds, submitted as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    patterns = patterns.persist()
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
+            return list(pool.map(lambda s: fit_mixture(patterns, cols, k, s, max_iter), seeds))
+    finally:
+        patterns.unpersist()
+
+
 def best_mixture(patterns: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int],
                  max_iter: int = 100) -> MixtureFit:
     """The fit with the highest log-likelihood among several seeds."""
-    best = None
-    for seed in seeds:
-        fit = fit_mixture(patterns, cols, k, seed, max_iter)
-        if best is None or fit.log_likelihood > best.log_likelihood:
-            best = fit
-    return best
+    fits = fit_many(patterns, cols, k, seeds, max_iter)
+    return max(fits, key=lambda f: (f.log_likelihood, -f.seed))
 
 
 def components(fit: MixtureFit, df: DataFrame, name: str = "component") -> DataFrame:

@@ -286,9 +286,7 @@ def survey_mixture_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixture_log_likelihood_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean log-likelihood per respondent of two mixtures started from seeds 0 and 1."""
     resp = respondents(spark, base_dir)
-    patterns = kmeans.pattern_table(resp, ATTRS).persist()
-    fits = [mixture.fit_mixture(patterns, ATTRS, SEGMENTS, seed) for seed in (0, 1)]
-    patterns.unpersist()
+    fits = mixture.fit_many(kmeans.pattern_table(resp, ATTRS), ATTRS, SEGMENTS, (0, 1))
     best = max(fits, key=lambda f: f.mean_log_likelihood).seed
     rows = [(f.seed, f.log_likelihood, f.mean_log_likelihood, f.iterations, f.seed == best)
             for f in fits]
@@ -338,9 +336,8 @@ def survey_design_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     design = survey_design_matrix(spark, base_dir)
     cols = design_columns()
-    patterns = kmeans.pattern_table(design, cols).persist()
-    fit = mixture.best_mixture(patterns, cols, 2, seeds=range(SEED, SEED + 10))
-    patterns.unpersist()
+    fit = mixture.best_mixture(kmeans.pattern_table(design, cols), cols, 2,
+                               seeds=range(SEED, SEED + 10))
     labelled = mixture.components(fit, design)
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("respondents"))
     total = F.sum("respondents").over(Window.partitionBy())
