@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import col, nan_to_null
+from marketlens.operators.parallel import spread
 from marketlens.operators.quantiles import exact_quantiles
 
 MAX_GROUPS = 10000  # groups whose shape numbers may be collected to the driver
@@ -218,7 +219,8 @@ def kernel_density(long: DataFrame, group: str, value: str, points: int = 200,
     # Each value adds its kernel to every grid point: the grid index is a
     # generated column, and the sums combine map-side (points x groups keys),
     # so only one small partial row per key and task is shuffled.
-    data = long.where(F.col(group).isin(list(params))).select(
+    values = spread(long.where(F.col(group).isin(list(params))).select(group, value))
+    data = values.select(
         group, F.col(value).alias("_x"), start.alias("_a"), step.alias("_d"), h.alias("_h"),
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_j"))
     grid_x = F.col("_a") + F.col("_j") * F.col("_d")

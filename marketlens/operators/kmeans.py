@@ -165,9 +165,22 @@ def fit_kmeans(patterns: DataFrame, cols: Sequence[str], ks: Sequence[int], seed
     """
     by = list(by)
     ks = list(ks)
-    distinct = patterns.select(*[col(c) for c in cols]).distinct().count() if not by else None
-    if distinct is not None and distinct > MAX_PATTERNS:
-        return _fit_kmeans_mllib(patterns, cols, ks, seed, restarts)
+    if not by:
+        # The pattern table feeds both the size check and the fits: keep it
+        # for both, and hand back fits that no longer depend on it.
+        patterns = patterns.persist()
+        try:
+            if patterns.count() > MAX_PATTERNS:
+                return _fit_kmeans_mllib(patterns, cols, ks, seed, restarts)
+            fits = _fit_pattern_groups(patterns, cols, ks, seed, restarts, by)
+            return patterns.sparkSession.createDataFrame(fits.collect(), fits.schema)
+        finally:
+            patterns.unpersist()
+    return _fit_pattern_groups(patterns, cols, ks, seed, restarts, by)
+
+
+def _fit_pattern_groups(patterns: DataFrame, cols: Sequence[str], ks: list[int], seed: int,
+                        restarts: int, by: list[str]) -> DataFrame:
     data = patterns.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
     keys = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in patterns.schema.fields
                       if f.name in by] + ["k int"])

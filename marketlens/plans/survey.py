@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import md5_uniform, poisson1_quantile
 from marketlens.operators import distributions as dist
 from marketlens.operators import encoding, kmeans, mixture, pca, profile
+from marketlens.operators.parallel import spread
 from marketlens.sources import SURVEY_ATTRIBUTES as ATTRS
 from marketlens.sources import load_survey as _load_survey
 from marketlens.session import checkpoint_root, input_fingerprint
@@ -49,7 +50,7 @@ def load_survey(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def survey_label_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text answer coded 0..n-1 in byte order of its distinct values."""
-    raw = read_table(spark, base_dir, "survey_answers").dropDuplicates(["respondent_id"])
+    raw = read_table(spark, base_dir, "survey_answers").distinct()
     coded = encoding.label_encode(raw, TEXT_COLUMNS)
     return coded.select("respondent_id", *TEXT_COLUMNS)
 
@@ -222,7 +223,7 @@ def survey_bootstrap_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     replicate number and the respondent id, so replicates repeat exactly on
     any partitioning.
     """
-    resp = respondents(spark, base_dir).select("respondent_id")
+    resp = spread(respondents(spark, base_dir).select("respondent_id"))
     rep = resp.select("respondent_id",
                       F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))).alias("replicate"))
     weighted = rep.withColumn("weight", _bootstrap_weight(F.col("replicate"),
@@ -362,7 +363,7 @@ def segment_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_descriptors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean visit-frequency, liking and gender codes and mean liking per segment."""
     raw = read_table(spark, base_dir, "survey_answers")
-    deduped = raw.dropDuplicates(["respondent_id"])
+    deduped = raw.distinct()
     vocab = encoding.vocabularies(deduped, ["VisitFrequency", "Like", "Gender"])
     checked = survey_checked(raw)
     centers = _centroids(spark, base_dir, [SEGMENTS])[SEGMENTS]

@@ -138,8 +138,13 @@ def like_number(like: Column) -> Column:
 
 
 def survey_checked(raw: DataFrame) -> DataFrame:
-    """Distinct submissions with ``_bad_column``: the first unreadable answer."""
-    deduped = raw.dropDuplicates(["respondent_id"])
+    """Distinct submissions with ``_bad_column``: the first unreadable answer.
+
+    A repeated submission is identical in every column, so whole-row
+    ``distinct`` removes it; it plans as a hash aggregate on all columns,
+    which the survey's downstream jobs need anyway.
+    """
+    deduped = raw.distinct()
     expr = None
     for name in SURVEY_ATTRIBUTES:
         bad = ~F.coalesce(col(name).isin("Yes", "No"), F.lit(False))
