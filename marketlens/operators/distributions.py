@@ -30,7 +30,7 @@ def _collect_bounded(df: DataFrame, what: str) -> list:
     return rows
 
 
-def _lookup(key: Column, table: dict, default=None) -> Column:
+def lookup(key: Column, table: dict, default=None) -> Column:
     """Literal map lookup ``table[key]`` as a column expression."""
     if not table:
         return F.lit(default)
@@ -92,10 +92,10 @@ def grouped_histogram(long: DataFrame, group: str, value: str, bins_by_group: di
     """
     spark = long.sparkSession
     extra_keys = extra_keys or {}
-    lo = _lookup(F.col(group), {g: e[0] for g, e in edges_by_group.items()})
-    width = _lookup(F.col(group), {g: (e[1] - e[0]) / bins_by_group[g]
+    lo = lookup(F.col(group), {g: e[0] for g, e in edges_by_group.items()})
+    width = lookup(F.col(group), {g: (e[1] - e[0]) / bins_by_group[g]
                                    for g, e in edges_by_group.items()})
-    nbins = _lookup(F.col(group), dict(bins_by_group))
+    nbins = lookup(F.col(group), dict(bins_by_group))
     keys = [group, "bin", *extra_keys]
     counts = (long.where(F.col(group).isin(list(edges_by_group)))
               .withColumn("bin", bin_index(F.col(value), lo, width, nbins))
@@ -185,7 +185,7 @@ def density_histogram(long: DataFrame, group: str, value: str, max_bins: int = 5
         edges[r[group]] = _edges(float(lo), float(hi))
         sizes[r[group]] = n
     hist = grouped_histogram(long, group, value, nbins, edges)
-    n_col = _lookup(F.col(group), sizes)
+    n_col = lookup(F.col(group), sizes)
     return hist.select(
         group, "bin", "bin_lo", "bin_hi", "count",
         (F.col("count") / (n_col * (F.col("bin_hi") - F.col("bin_lo")))).alias("density"))
@@ -212,10 +212,10 @@ def kernel_density(long: DataFrame, group: str, value: str, points: int = 200,
     spark = long.sparkSession
     if not params:
         return spark.createDataFrame([], f"{group} string, point int, x double, density double")
-    start = _lookup(F.col(group), {g: p[2] for g, p in params.items()})
-    step = _lookup(F.col(group), {g: p[3] for g, p in params.items()})
-    h = _lookup(F.col(group), {g: p[1] for g, p in params.items()})
-    n_col = _lookup(F.col(group), {g: p[0] for g, p in params.items()})
+    start = lookup(F.col(group), {g: p[2] for g, p in params.items()})
+    step = lookup(F.col(group), {g: p[3] for g, p in params.items()})
+    h = lookup(F.col(group), {g: p[1] for g, p in params.items()})
+    n_col = lookup(F.col(group), {g: p[0] for g, p in params.items()})
     # Each value adds its kernel to every grid point: the grid index is a
     # generated column, and the sums combine map-side (points x groups keys),
     # so only one small partial row per key and task is shuffled.
@@ -291,14 +291,14 @@ def _box_stats_long(long: DataFrame, group: str, value: str, whis: float) -> Dat
         return spark.createDataFrame([], f"{group} string, n bigint, q1 double, median double, "
                                          "q3 double, lower_whisker double, upper_whisker double, "
                                          "outliers bigint")
-    lo = _lookup(F.col(group), {g: f["lo"] for g, f in fences.items()})
-    hi = _lookup(F.col(group), {g: f["hi"] for g, f in fences.items()})
+    lo = lookup(F.col(group), {g: f["lo"] for g, f in fences.items()})
+    hi = lookup(F.col(group), {g: f["hi"] for g, f in fences.items()})
     v = F.col(value)
     agg = long.where(F.col(group).isin(list(fences))).groupBy(group).agg(
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"))
-    q = {k: _lookup(F.col(group), {g: f[k] for g, f in fences.items()})
+    q = {k: lookup(F.col(group), {g: f[k] for g, f in fences.items()})
          for k in ("n", "q1", "median", "q3")}
     out = agg.select(group, q["n"].cast("bigint").alias("n"),
                      *[q[k].cast("double").alias(k) for k in ("q1", "median", "q3")],
@@ -320,8 +320,8 @@ def box_outliers(df: DataFrame, key: str, cols: Sequence[str], whis: float = 1.5
     """Rows whose value lies beyond the column's whiskers: key, column, value, side."""
     long = stack(df, cols, keep=[key])
     fences = box_fences(long, "column", "value", whis)
-    lo = _lookup(F.col("column"), {g: f["lo"] for g, f in fences.items()})
-    hi = _lookup(F.col("column"), {g: f["hi"] for g, f in fences.items()})
+    lo = lookup(F.col("column"), {g: f["lo"] for g, f in fences.items()})
+    hi = lookup(F.col("column"), {g: f["hi"] for g, f in fences.items()})
     side = F.when(F.col("value") < lo, "low").when(F.col("value") > hi, "high")
     return long.where(F.col("column").isin(list(fences))).select(
         key, "column", "value", side.alias("side")).where(F.col("side").isNotNull())

@@ -11,17 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import NumericType
 
 from marketlens.functions import col, nan_to_null
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _is_float(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
-
-
 def present(df: DataFrame, name: str) -> Column:
     """Value of column ``name`` with NaN turned into null."""
     return nan_to_null(col(name), df.schema[name].dataType)

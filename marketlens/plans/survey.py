@@ -173,7 +173,7 @@ def segment_distance_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     long = _distances_long(resp, centers)
     largest = {r["k"]: r["m"] for r in long.groupBy("k").agg(F.max("distance").alias("m"))
                .collect()}
-    scale = dist._lookup(F.col("k"), {k: float(v) for k, v in largest.items()})
+    scale = dist.lookup(F.col("k"), {k: float(v) for k, v in largest.items()})
     rel = long.select("k", F.when(scale > 0, F.col("distance") / scale).otherwise(F.lit(0.0))
                       .alias("value"))
     return dist.box_stats_long(rel, "k", "value").withColumn("k", F.col("k").cast("int"))
