@@ -379,3 +379,22 @@ SELECT g.series, CAST(g.point AS INT) AS point, g.x,
        sum(exp(-0.5 * pow((g.x - v.value) / g.h, 2))) / sqrt(2 * pi()) / (g.n * g.h) AS density
 FROM g JOIN vals v USING (series) GROUP BY g.series, g.point, g.x, g.n, g.h
 """
+
+def _valid_date_sql(c: str) -> str:
+    return (f"({c} IS NULL OR (regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+            f"strftime(try_strptime({c}, '%Y-%m-%d'), '%Y-%m-%d') = {c}))")
+
+
+CHURN_RATE_BY_TENURE_SQL = f"""
+WITH a AS (
+  SELECT CAST(try_strptime(date_activ, '%Y-%m-%d') AS DATE) AS date_activ,
+         CAST(try_strptime(date_end, '%Y-%m-%d') AS DATE) AS date_end, churn
+  FROM accounts
+  WHERE {" AND ".join(_valid_date_sql(c) for c in
+                      ("date_activ", "date_end", "date_modif_prod", "date_renewal"))}),
+t AS (SELECT CAST(trunc(datediff('day', date_activ, date_end) / 365.2425) AS INT) AS tenure, churn
+      FROM a WHERE date_activ IS NOT NULL AND date_end IS NOT NULL)
+SELECT tenure, count(*) AS customers, avg(churn) AS churn_rate,
+       CAST(row_number() OVER (ORDER BY avg(churn) DESC, tenure) AS INT) AS rank
+FROM t GROUP BY tenure
+"""

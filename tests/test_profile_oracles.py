@@ -10,6 +10,7 @@ CASES = [
     (cp.churn_share_by_channel, cp.CHURN_SHARE_BY_CHANNEL_SQL, ["channel_sales"]),
     (cp.churn_share_by_dimension, cp.CHURN_SHARE_BY_DIMENSION_SQL, ["dimension", "value"]),
     (cp.churn_rate_by_gas, cp.CHURN_RATE_BY_GAS_SQL, ["has_gas"]),
+    (cp.churn_rate_by_tenure, cp.CHURN_RATE_BY_TENURE_SQL, ["tenure"]),
     (cp.channel_counts, cp.CHANNEL_COUNTS_SQL, ["column", "value"]),
     (cp.account_table_info, cp.ACCOUNT_TABLE_INFO_SQL, ["column"]),
     (cp.account_null_counts, cp.ACCOUNT_NULL_COUNTS_SQL, ["column"]),
