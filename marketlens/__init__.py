@@ -14,3 +14,20 @@ things (vocabularies, centroids, model summaries) ever reach the driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Serialise this package's functions by value inside Python tasks.
+
+    Grouped-map and batch functions (k-means fits, growth fits, sketches) run
+    in executor Python workers. Pickling the package's code by value means
+    those workers do not need marketlens installed or on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
