@@ -34,7 +34,7 @@ from marketlens.llm.token_encoding import small_batches
 
 SHINGLE = 5
 PERCENT = 80
-BATCH = 4_000_000      # characters hashed at once
+BATCH = 1_000_000      # characters hashed at once
 CHUNK_DOCS = 50_000    # documents numbered together; numbers fit 16 bits
 FAMILY_BLOCK = 1_024   # sets compared at once with another such block
 SEVERAL = 65_535       # stands for "more than one document of this chunk"
@@ -113,7 +113,7 @@ def _index_fronts(buckets: int):
                 leaders: dict[bytes | None, int] = {}
                 same = np.array([leaders.setdefault(k, i) for i, k in enumerate(keys)])
                 sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-                fronts = np.where(sizes > 3, sizes - _needed(sizes) + 1 + sizes // 20, 0)
+                fronts = np.where(sizes > 3, sizes - _needed(sizes) + 1 + sizes // 5, 0)
                 own = np.unique(same)
                 hashes = np.concatenate([sets[i][:fronts[i]] for i in own])
                 owner = np.repeat(own, fronts[own]).astype(np.uint16)
@@ -173,7 +173,7 @@ def _judge_chunk(group: pd.DataFrame) -> pd.DataFrame:
     owners = np.frombuffer(b"".join(x for x in group["owners"] if x is not None), np.uint16)
     shared = shared + np.bincount(owners, minlength=count)
     # A partner may be smaller by a fifth, and its front then shorter.
-    hopeful = (sizes > 3) & (shared > _needed(sizes) // 20)
+    hopeful = (sizes > 3) & (shared > _needed(sizes) // 5)
     return pd.DataFrame({
         "doc_id": ids, "n_shingles": sizes, "hopeful": hopeful[same],
         "set_key": [keys[16 * i:16 * i + 16] if n else None for i, n in enumerate(sizes)]})
