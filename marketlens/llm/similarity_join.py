@@ -194,7 +194,8 @@ def _hopeful_sets(texts: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataF
                                 "size": [len(sets[i]) for i in fresh],
                                 "shingles": [sets[i].view(np.int64) for i in fresh]})
 
-    return nodes, stored(texts.join(nodes, "doc_id").mapInPandas(
+    # The table of sets grows with the corpus, so it is never broadcast.
+    return nodes, stored(texts.join(nodes.hint("merge"), "doc_id").mapInPandas(
         hashed, "node long, size long, shingles array<long>"), "sets")
 
 
