@@ -13,17 +13,21 @@ import re
 import sys
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words kept by one worker; beyond that it starts afresh. It bounds memory only.
-KEPT_WORDS = 700_000
+# Words a worker remembers before it starts afresh, keeping those it meets again.
+# It bounds memory only.
+KEPT_WORDS = 500_000
 
 # Python and the tokenizers disagree on whether these are white space.
 _UNCLEAR = re.compile("[\x1c-\x1f]")
 _SPACED_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s").findall
 _SPACE_LED_WORDS = re.compile(" +[^ ]*").findall
+# Marks text to be encoded as it stands; unmarked words had a space before them.
+_EXACT = "\0"
 
 
 class WordEncoder:
@@ -33,16 +37,37 @@ class WordEncoder:
                  encode: Callable[[list[str]], list[list[int]]]) -> None:
         self._split, self._encode = split, encode
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        known, words = self._known, [self._split(t) for t in texts]
-        new = list(set().union(*words).difference(known))
-        if len(known) + len(new) > KEPT_WORDS:
-            known.clear()
-            new = list(set().union(*words))
-        for word, ids in zip(new, self._encode(new) if new else ()):
-            known[word] = array("I", ids).tobytes()
-        return [b"".join(map(known.__getitem__, ws)) for ws in words]
+        known, older = self._known, self._older
+        words = [self._split(t) for t in texts]
+        flat = list(chain.from_iterable(words))
+        ids = list(map(known.get, flat))
+        gaps = [i for i, found in enumerate(ids) if found is None]
+        new = {flat[i] for i in gaps}
+        met = new.intersection(older)
+        known.update((w, older[w]) for w in met)
+        todo = list(new - met)
+        if todo:
+            known.update(zip(todo, (array("I", x).tobytes() for x in self._encode(todo))))
+        for i in gaps:
+            ids[i] = known[flat[i]]
+        if len(known) > KEPT_WORDS:
+            self._older, self._known = known, {}
+        ends = list(accumulate(map(len, words), initial=0))
+        return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
+
+
+def _spaced_words(text: str) -> list[str]:
+    """Words of a text for a vocabulary whose words begin with their space."""
+    if _EXACT in text or _UNCLEAR.search(text):
+        return [_EXACT + text]
+    if "  " in text:
+        return [w[1:] if w[0] == " " and len(w) > 1 else _EXACT + w for w in _SPACED_WORDS(text)]
+    words = text.split(" ")
+    words[0] = _EXACT + words[0]
+    return words
 
 
 def _tokenizers_encoder(definition: bytes) -> WordEncoder:
@@ -50,13 +75,14 @@ def _tokenizers_encoder(definition: bytes) -> WordEncoder:
 
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    drops_space = tokenizer.encode(" ", add_special_tokens=False).ids == []
-    words = str.split if drops_space else _SPACED_WORDS
 
     def encode(batch: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
-    return WordEncoder(lambda t: [t] if _UNCLEAR.search(t) else words(t), encode)
+    if tokenizer.encode(" ", add_special_tokens=False).ids:
+        return WordEncoder(_spaced_words, lambda batch: encode(
+            [w[1:] if w[:1] == _EXACT else " " + w for w in batch]))
+    return WordEncoder(lambda t: [t] if _UNCLEAR.search(t) else t.split(), encode)
 
 
 def _pieces_encoder(definition: bytes) -> WordEncoder:
