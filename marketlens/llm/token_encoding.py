@@ -75,13 +75,32 @@ def _tokenizers_encoder(definition: bytes) -> WordEncoder:
 
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    spaced = bool(tokenizer.encode(" ", add_special_tokens=False).ids)
+    stops = {c: tokenizer.encode(c, add_special_tokens=False).ids for c in ".,"}
+    merge = tokenizer.model.tokenize
 
     def encode(batch: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-
-    if tokenizer.encode(" ", add_special_tokens=False).ids:
-        return WordEncoder(_spaced_words, lambda batch: encode(
-            [w[1:] if w[:1] == _EXACT else " " + w for w in batch]))
+        out: list[list[int]] = []
+        others = []
+        for i, word in enumerate(batch):
+            stop = stops.get(word[-1:], [])
+            stem = word[:-1] if stop else word
+            # Plain letters need no normalising or splitting before the merges.
+            if stem.isascii() and stem.isalpha():
+                known = merge("\u0120" + stem if spaced else stem.lower())
+                out.append([t.id for t in known] + stop)
+            else:
+                out.append([])
+                others.append(i)
+        texts = [batch[i] for i in others]
+        if spaced:
+            texts = [t[1:] if t[:1] == _EXACT else " " + t for t in texts]
+        for i, found in zip(others, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            out[i] = found.ids
+        return out
+
+    if spaced:
+        return WordEncoder(_spaced_words, encode)
     return WordEncoder(lambda t: [t] if _UNCLEAR.search(t) else t.split(), encode)
 
 
@@ -92,7 +111,9 @@ def _pieces_encoder(definition: bytes) -> WordEncoder:
 
     def words(text: str) -> list[str]:
         # The model puts a space before each text it gets, so words go in without theirs.
-        return [w[1:] for w in _SPACE_LED_WORDS(" " + text)] if text else []
+        if text[-1:] in ("", " "):
+            return [text]
+        return [w[1:] for w in _SPACE_LED_WORDS(" " + text)]
 
     return WordEncoder(words, lambda batch: model.encode(batch, num_threads=1))
 
