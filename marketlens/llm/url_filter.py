@@ -57,9 +57,9 @@ def _tokens() -> Column:
 
 
 def mine_rules(examples: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Association rules from tokens to verdicts: rule_id, tokens, verdict, confidence, support.
+    """Association rules from tokens to ``block``: rule_id, tokens, confidence, support.
 
-    ``examples`` has columns tokens and verdict. At most ``1 / min_support``
+    ``examples`` has columns tokens and verdict. Allowing is the default and needs no rule. At most ``1 / min_support``
     single tokens are frequent, which bounds the rules whatever the row count.
     """
     verdict = F.concat(F.lit("verdict="), F.col("verdict"))
@@ -67,10 +67,8 @@ def mine_rules(examples: DataFrame, min_support: float, min_confidence: float) -
     model = FPGrowth(itemsCol="items", minSupport=min_support,
                      minConfidence=min_confidence).fit(baskets)
     return (model.associationRules
-            .where(F.col("consequent")[0].startswith("verdict="))
-            .select(F.xxhash64("antecedent", "consequent").alias("rule_id"),
-                    F.col("antecedent").alias("tokens"),
-                    F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"),
+            .where(F.col("consequent")[0] == "verdict=block")
+            .select(F.xxhash64("antecedent").alias("rule_id"), F.col("antecedent").alias("tokens"),
                     "confidence", "support"))
 
 
@@ -81,14 +79,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None,
 
     A rule fits its host and all subdomains when the path starts with the
     rule's path; the longest fitting rule decides. Addresses without a rule
-    take the verdict of the fitting mined rule with most confidence (then
-    support), or ``allow`` when none fits. A null address, or one without
+    are blocked when a mined rule fits, and allowed otherwise. A null address, or one without
     ``://``, has an empty host and path and is allowed. Repeated rows each get
     their verdict. Other columns are ignored, and an empty table or one
     without judged addresses simply mines no rule.
 
     Returns page_id, host, path, rule (null without one), verdict and
-    confidence (of the mined rule, null elsewhere).
+    confidence (of the surest mined rule, null elsewhere).
     """
     rules = DEFAULT_RULES if rules is None else rules
     parts = (pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
@@ -98,16 +95,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None,
     labelled = parts.where("host != ''").select(
         _tokens().alias("tokens"), F.coalesce("given", F.lit("allow")).alias("verdict"))
     mined = mine_rules(labelled, min_support, min_confidence)
-    index = mined.select("rule_id", F.size("tokens").alias("needed"), "verdict", "confidence",
-                         "support", F.explode("tokens").alias("token"))
+    index = mined.select("rule_id", F.size("tokens").alias("needed"), "confidence",
+                         F.explode("tokens").alias("token"))
     open_urls = parts.where("given is null and host != ''").select("host", "path").distinct()
     fitting = (open_urls.select("host", "path", F.explode(_tokens()).alias("token"))
                .join(index, "token")
-               .groupBy("host", "path", "rule_id", "needed", "verdict", "confidence", "support")
+               .groupBy("host", "path", "rule_id", "needed", "confidence")
                .agg(F.count(F.lit(1)).alias("hits")).where("hits = needed"))
-    best = (fitting.groupBy("host", "path")
-            .agg(F.max(F.struct("confidence", "support", "verdict")).alias("best")))
+    best = fitting.groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
     return parts.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", "rule",
-        F.coalesce("given", F.col("best.verdict"), F.lit("allow")).alias("verdict"),
-        F.when(F.col("given").isNull(), F.col("best.confidence")).alias("confidence"))
+        F.coalesce("given", F.when(F.col("confidence").isNotNull(), "block"), F.lit("allow"))
+        .alias("verdict"), F.when(F.col("given").isNull(), F.col("confidence")).alias("confidence"))
