@@ -24,7 +24,7 @@ UNDECIDED = "und"
 ORDER = 3                     # characters per run, the predicted one included
 SAMPLE_DOCS = 4_000           # labelled texts per language that a model is fitted on
 DISCOUNT = 0.75
-BATCH = 1_000_000             # characters scored at once
+BATCH = 250_000               # characters scored at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

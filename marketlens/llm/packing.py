@@ -114,7 +114,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, id_col: s
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             content, ids = batch["text"].tolist(), batch["doc_id"]
-            for part in small_batches([len(t) for t in content], 4_000_000):
+            for part in small_batches([len(t) for t in content], 2_000_000):
                 rows = []
                 for doc, encoded in enumerate(encode(content[part]), part.start):
                     encoded += end

@@ -27,7 +27,7 @@ def _encoded(texts: DataFrame, model_path: str, definition: bytes) -> Column:
         encode = word_encoder(model_path, definition)
         for batch in batches:
             content, out = batch.tolist(), []
-            for part in small_batches([len(t) for t in content], 4_000_000):
+            for part in small_batches([len(t) for t in content], 2_000_000):
                 out += [np.frombuffer(e, "<i4") for e in encode(content[part])]
             yield pd.Series(out, dtype=object)
 

@@ -34,7 +34,7 @@ from marketlens.llm.token_encoding import small_batches
 
 SHINGLE = 5
 PERCENT = 80
-BATCH = 1_000_000      # characters hashed at once
+BATCH = 500_000        # characters hashed at once
 CHUNK_DOCS = 50_000    # documents numbered together; numbers fit 16 bits
 FAMILY_BLOCK = 1_024   # sets compared at once with another such block
 SEVERAL = 65_535       # stands for "more than one document of this chunk"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Words a worker remembers before it starts afresh, keeping those it meets again.
 # It bounds memory only.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 400_000
 
 # Python and the tokenizers disagree on whether these are white space.
 _UNCLEAR = re.compile("[\x1c-\x1f]")

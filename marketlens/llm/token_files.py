@@ -153,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, vocabu
         for batch in batches:
             ids = batch["doc_id"].fillna(np.iinfo(np.int64).min).astype("int64").tolist()
             content = batch["text"].tolist()
-            for part in small_batches([len(t) for t in content], 4_000_000):
+            for part in small_batches([len(t) for t in content], 2_000_000):
                 encoded = [e + end for e in encode(content[part])]
                 writer = writer or TokenFileWriter(path, bits)
                 writer.append(ids[part], encoded)
@@ -184,7 +184,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
         for batch in batches:
             for path, base in zip(batch["path"], batch["base"]):
                 file = TokenFile(path)
-                for part in small_batches(np.diff(file.starts).tolist(), 4_000_000):
+                for part in small_batches(np.diff(file.starts).tolist(), 2_000_000):
                     starts = file.starts[part.start:part.stop + 1]
                     ids = memoryview(file.ids(int(starts[0]), int(starts[-1])).tobytes())
                     cuts = ((starts - starts[0]) * 4).tolist()
