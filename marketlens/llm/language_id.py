@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.token_encoding import small_batches
+from marketlens.llm.token_encoding import forget_words, small_batches
 
 UNDECIDED = "und"
 ORDER = 3                     # characters per run, the predicted one included
@@ -263,6 +263,7 @@ def _prediction(models: LanguageModels, text: Column) -> Column:
 
 def _predictor(models: LanguageModels):
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_words()
         names = np.array(models.languages, dtype=object)
         for batch in batches:
             entropy, letters = models.cross_entropy(batch.tolist())

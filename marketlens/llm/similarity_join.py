@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, local_forest
 from marketlens.llm.storage import stored
-from marketlens.llm.token_encoding import small_batches
+from marketlens.llm.token_encoding import forget_words, small_batches
 
 SHINGLE = 5
 PERCENT = 80
 BATCH = 500_000        # characters hashed at once
-CHUNK_DOCS = 50_000    # documents numbered together; numbers fit 16 bits
+CHUNK_DOCS = 2_500     # documents held as sets at once; their numbers fit 16 bits
 FAMILY_BLOCK = 1_024   # sets compared at once with another such block
 SEVERAL = 65_535       # stands for "more than one document of this chunk"
 
@@ -104,6 +104,7 @@ def _set_key(hashes: np.ndarray) -> bytes | None:
 def _index_fronts(buckets: int):
     """Index rows for the fronts of all sets, and a directory of each chunk's documents."""
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, len(batch), CHUNK_DOCS):
@@ -185,8 +186,10 @@ def _hopeful_sets(texts: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataF
                    .withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         seen: set[int] = set()  # rows of a repeated id come to the same task
-        for batch in batches:
+        for batch in (whole.iloc[at:at + CHUNK_DOCS] for whole in batches
+                      for at in range(0, len(whole), CHUNK_DOCS)):
             sets = shingle_sets(batch["text"].tolist())
             fresh = [i for i, (s, key, node) in enumerate(zip(sets, batch["set_key"], batch["node"]))
                      if _set_key(s) == key and not (node in seen or seen.add(node))]

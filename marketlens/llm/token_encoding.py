@@ -129,6 +129,14 @@ def word_encoder(path: str, definition: bytes) -> WordEncoder:
     return kept[key]
 
 
+def forget_words() -> None:
+    """Free the words that encoders keep in this Python worker.
+
+    Workers outlive jobs, so steps that need the memory themselves call this.
+    """
+    sys.__dict__.pop("_marketlens_encoders", None)
+
+
 def read_vocabulary(path: str) -> bytes:
     """A vocabulary file's content, read once where the job is started.
 
