@@ -1,9 +1,10 @@
-"""Gaussian mixtures with Spark MLlib on weighted pattern tables.
+"""Gaussian mixtures on weighted pattern tables.
 
-Fits run on the distinct answer patterns with their counts as weights, so
-each EM iteration touches at most a few thousand rows however many
-respondents there are. Hard labels for all respondents come from the fitted
-model's ``transform``, a map over the full table.
+Fits run on the distinct answer patterns with their counts as weights, so an
+EM pass touches at most a few thousand rows however many respondents there
+are. Each seed is one Spark group, so several fits run in parallel. A small
+constant on the diagonal of every covariance keeps components from collapsing
+onto answers that never vary within them.
 """
 
 from __future__ import annotations
@@ -11,18 +12,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import col
 
+RIDGE = 1e-3
+
+_FIT_SCHEMA = ("seed int, weights array<double>, means array<double>, covariances array<double>, "
+               "log_likelihood double, total_weight double, iterations int")
+
 
 @dataclass
 class MixtureFit:
-    model: GaussianMixtureModel
     columns: list[str]
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
     log_likelihood: float
     total_weight: float
     iterations: int
@@ -33,51 +41,89 @@ class MixtureFit:
         return self.log_likelihood / self.total_weight if self.total_weight else float("nan")
 
 
-def non_constant(patterns: DataFrame, cols: Sequence[str]) -> list[str]:
-    """Columns that vary; a constant column makes a full covariance singular."""
-    row = patterns.agg(*[(F.min(col(c)) != F.max(col(c))).alias(c) for c in cols]).first()
-    return [c for c in cols if row[c]]
+def log_densities(x: np.ndarray, weights: np.ndarray, means: np.ndarray,
+                  covariances: np.ndarray) -> np.ndarray:
+    """Log of weight times density, for each row and component."""
+    out = np.empty((len(x), len(weights)))
+    for j, (weight, mean, covariance) in enumerate(zip(weights, means, covariances)):
+        lower = np.linalg.cholesky(covariance)
+        scaled = np.linalg.solve(lower, (x - mean).T)
+        out[:, j] = (np.log(weight) - np.log(np.diag(lower)).sum()
+                     - 0.5 * (x.shape[1] * np.log(2 * np.pi) + (scaled ** 2).sum(axis=0)))
+    return out
+
+
+def _first_shares(x: np.ndarray, count: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Rows assigned to the nearest of k weighted k-means centres."""
+    draw = np.random.default_rng(seed)
+    centres = x[[draw.choice(len(x), p=count / count.sum())]]
+    while len(centres) < k:
+        away = count * ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        odds = away / away.sum() if away.sum() else count / count.sum()
+        centres = np.vstack([centres, x[draw.choice(len(x), p=odds)]])
+    for _ in range(20):
+        share = np.eye(k)[((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
+        size = count @ share
+        centres = np.where(size[:, None] > 0, (share * count[:, None]).T @ x
+                           / np.maximum(size, 1e-12)[:, None], centres)
+    return share
+
+
+def expectation_maximisation(x: np.ndarray, count: np.ndarray, k: int, seed: int, max_iter: int,
+                             tol: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, int]:
+    """Weights, means, covariances, total log-likelihood and passes of one fit."""
+    share, before = _first_shares(x, count, k, seed), -np.inf
+    for iteration in range(1, max_iter + 1):
+        held = share * count[:, None]
+        size = held.sum(axis=0) + 1e-9
+        means = held.T @ x / size[:, None]
+        covariances = np.stack([
+            (held[:, j, None] * (x - means[j])).T @ (x - means[j]) / size[j]
+            + RIDGE * np.eye(x.shape[1]) for j in range(k)])
+        weights = size / size.sum()
+        logs = log_densities(x, weights, means, covariances)
+        top = logs.max(axis=1, keepdims=True)
+        row = top[:, 0] + np.log(np.exp(logs - top).sum(axis=1))
+        share, mean = np.exp(logs - row[:, None]), float(count @ row / count.sum())
+        if abs(mean - before) < tol:
+            break
+        before = mean
+    return weights, means, covariances, mean * float(count.sum()), iteration
 
 
-def fit_mixture(patterns: DataFrame, cols: Sequence[str], k: int, seed: int,
-                max_iter: int = 100, tol_per_row: float = 1e-3) -> MixtureFit:
-    """Full-covariance Gaussian mixture on a (pattern..., weight) table.
+def fit_many(patterns: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int],
+             max_iter: int = 100, tol_per_row: float = 1e-3) -> list[MixtureFit]:
+    """Full-covariance mixtures on a (pattern..., weight) table, one per seed.
 
     EM stops when the mean log-likelihood per row changes by less than
-    ``tol_per_row``; Spark's tolerance applies to the weighted total, so it
-    is scaled by the total weight.
+    ``tol_per_row``. Patterns are sorted first, so a fit does not depend on
+    how they were partitioned.
     """
-    # The pattern table is an aggregate over all rows; keep it for the passes below.
-    owned = not patterns.is_cached
-    if owned:
-        patterns = patterns.persist()
-    try:
-        cols = non_constant(patterns, cols)
-        total = patterns.agg(F.sum("weight")).first()[0]
-        vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(patterns)
-        gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter,
-                             tol=tol_per_row * float(total or 1.0), weightCol="weight",
-                             featuresCol="_features", probabilityCol="_prob",
-                             predictionCol="_component")
-        model = gm.fit(vec)
-    finally:
-        if owned:
-            patterns.unpersist()
-    return MixtureFit(model, list(cols), model.summary.logLikelihood, float(total or 0.0),
-                      model.summary.numIter, seed)
+    cols = list(cols)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, seed = rows.sort_values(cols), int(rows["seed"].iloc[0])
+        x, count = rows[cols].to_numpy(float), rows["weight"].to_numpy(float)
+        weights, means, covariances, total, passes = expectation_maximisation(
+            x, count, k, seed, max_iter, tol_per_row)
+        return pd.DataFrame({"seed": [seed], "weights": [weights], "means": [means.ravel()],
+                             "covariances": [covariances.ravel()], "log_likelihood": [total],
+                             "total_weight": [count.sum()], "iterations": [passes]})
+
+    each_seed = F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed")
+    found = {r.seed: r for r in patterns.select(*[col(c) for c in cols], "weight", each_seed)
+             .groupBy("seed").applyInPandas(fit, _FIT_SCHEMA).collect()}
+    width = len(cols)
+    return [MixtureFit(cols, np.array(r.weights), np.array(r.means).reshape(k, width),
+                       np.array(r.covariances).reshape(k, width, width), r.log_likelihood,
+                       r.total_weight, r.iterations, r.seed)
+            for r in (found[int(s)] for s in seeds)]
 
 
-def fit_many(patterns: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int],
-             max_iter: int = 100) -> list[MixtureFit]:
-    """Independent fits for several seeds, submitted as concurrent Spark jobs."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    patterns = patterns.persist()
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
-            return list(pool.map(lambda s: fit_mixture(patterns, cols, k, s, max_iter), seeds))
-    finally:
-        patterns.unpersist()
+def fit_mixture(patterns: DataFrame, cols: Sequence[str], k: int, seed: int,
+                max_iter: int = 100, tol_per_row: float = 1e-3) -> MixtureFit:
+    """The mixture of a single seed; see `fit_many`."""
+    return fit_many(patterns, cols, k, [seed], max_iter, tol_per_row)[0]
 
 
 def best_mixture(patterns: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int],
@@ -89,7 +135,11 @@ def best_mixture(patterns: DataFrame, cols: Sequence[str], k: int, seeds: Sequen
 
 def components(fit: MixtureFit, df: DataFrame, name: str = "component") -> DataFrame:
     """``df`` with the hard mixture component (1-based) of each row appended."""
-    vec = VectorAssembler(inputCols=fit.columns, outputCol="_features").transform(df)
-    out = fit.model.transform(vec)
-    return out.withColumn(name, (F.col("_component") + 1).cast("int")).drop(
-        "_features", "_prob", "_component")
+    weights, means, covariances = fit.weights, fit.means, fit.covariances
+
+    @F.pandas_udf("int")
+    def likeliest(answers: pd.DataFrame) -> pd.Series:
+        x = answers.to_numpy(float)
+        return pd.Series(log_densities(x, weights, means, covariances).argmax(axis=1) + 1)
+
+    return df.withColumn(name, likeliest(F.struct(*[col(c) for c in fit.columns])))
