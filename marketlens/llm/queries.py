@@ -17,7 +17,7 @@ from marketlens.llm.html_text import extract_text
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.packing import pack_documents
-from marketlens.llm.sentence_pieces import decode_pieces, encode_pieces
+from marketlens.llm.sentence_pieces import encode_pieces
 from marketlens.llm.similarity_join import similar_documents
 from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.url_filter import judge_urls
@@ -86,10 +86,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they give back its text."""
-    model = vocabulary("piece_bpe_32k.model")
-    encoded = encode_pieces(read_table(spark, base_dir, "documents"), model)
-    return encoded.select("doc_id", "n_ids", "ids",
-                          (decode_pieces(F.col("ids"), model) == F.col("text")).alias("restored"))
+    return encode_pieces(read_table(spark, base_dir, "documents"),
+                         vocabulary("piece_bpe_32k.model"))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

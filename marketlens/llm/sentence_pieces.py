@@ -8,7 +8,7 @@ so chunks are independent and their ids only need to be put in order again.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,17 +21,34 @@ from marketlens.llm.token_encoding import (document_texts, read_vocabulary, smal
 CHUNK = 1_000_000
 
 
-def _encoded(texts: DataFrame, model_path: str, definition: bytes) -> Column:
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = word_encoder(model_path, definition)
+def _decoder(definition: bytes) -> Callable[[np.ndarray], str]:
+    """Function from ids to their text."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_proto=definition)
+    pieces = [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
+              else b"" if model.is_control(i)
+              else model.id_to_piece(i).replace("▁", " ").encode()
+              for i in range(model.get_piece_size())]
+    # The first space is the one that the model put before the text.
+    return lambda ids: b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
+
+def _encoded(texts: DataFrame, model_path: str, definition: bytes) -> DataFrame:
+    """Replace column text by ids and restored."""
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode, decode = word_encoder(model_path, definition), _decoder(definition)
         for batch in batches:
-            content, out = batch.tolist(), []
-            for part in small_batches([len(t) for t in content], 2_000_000):
-                out += [np.frombuffer(e, "<i4") for e in encode(content[part])]
-            yield pd.Series(out, dtype=object)
+            content, ids, restored = batch.tolist(), [], []
+            for part in small_batches([len(t) for t in content], 1_000_000):
+                found = [np.frombuffer(e, "<i4") for e in encode(content[part])]
+                restored += [decode(x) == t for x, t in zip(found, content[part])]
+                ids += found
+            yield pd.DataFrame({"ids": ids, "restored": restored})
 
-    return ids(texts["text"])
+    return texts.withColumn("encoded", encoded("text")).drop("text").select(
+        "*", "encoded.ids", "encoded.restored").drop("encoded")
 
 
 def _chunks(text: str, size: int) -> list[str]:
@@ -46,7 +63,9 @@ def _chunks(text: str, size: int) -> list[str]:
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk: int = CHUNK, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Ids of every whole text: doc_id, text, ids and n_ids.
+    """Ids of every whole text: doc_id, ids, restored and n_ids.
+
+    ``restored`` tells whether the ids, decoded again, give back the text.
 
     Texts of more than ``chunk`` characters are encoded in parallel. A null or
     empty text has no ids. Every row gives one row, repeated ones too; other
@@ -54,19 +73,17 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk: int = CHUNK, id_col:
     """
     definition = read_vocabulary(model_path)
     texts = document_texts(docs, id_col, text_col)
-    usual = texts.where(F.char_length("text") <= chunk)
-    usual = usual.withColumn("ids", _encoded(usual, model_path, definition))
+    usual = _encoded(texts.where(F.char_length("text") <= chunk), model_path, definition)
 
     cut = F.udf(lambda text: _chunks(text, chunk), "array<string>")
     giant = (texts.where(F.char_length("text") > chunk)
              .withColumn("row", F.monotonically_increasing_id())
              .select("doc_id", "row", F.posexplode(cut("text")).alias("part", "text"))
              .repartition("row", "part"))
-    parts = giant.withColumn("ids", _encoded(giant, model_path, definition))
-    ordered = F.sort_array(F.collect_list(F.struct("part", "text", "ids")))
-    joined = parts.groupBy("doc_id", "row").agg(ordered.alias("parts")).select(
-        "doc_id", F.array_join("parts.text", " ").alias("text"),
-        F.flatten("parts.ids").alias("ids"))
+    ordered = F.sort_array(F.collect_list(F.struct("part", "ids")))
+    joined = (_encoded(giant, model_path, definition).groupBy("doc_id", "row")
+              .agg(ordered.alias("parts"), F.every("restored").alias("restored"))
+              .select("doc_id", F.flatten("parts.ids").alias("ids"), "restored"))
     return usual.unionByName(joined).withColumn("n_ids", F.size("ids").cast("long"))
 
 
@@ -76,16 +93,8 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_proto=definition)
-        pieces = [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
-                  else b"" if model.is_control(i)
-                  else model.id_to_piece(i).replace("▁", " ").encode()
-                  for i in range(model.get_piece_size())]
+        decode = _decoder(definition)
         for batch in batches:
-            # The first space is the one that the model put before the text.
-            yield pd.Series([b"".join(map(pieces.__getitem__, x.tolist()))[1:].decode("utf-8", "replace")
-                             for x in batch], dtype=object)
+            yield pd.Series([decode(x) for x in batch], dtype=object)
 
     return text(ids)

@@ -186,7 +186,9 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     library = SentencePieceProcessor(model_file=path)
     found = {r.doc_id: r.ids for r in encoded.collect()}
     assert found == {i: library.encode(t or "") for i, t in enumerate(texts)}
-    assert encoded.where(decode_pieces(encoded.ids, path) != encoded.text).count() == 0
+    decoded = encoded.select("doc_id", "restored", decode_pieces(encoded.ids, path).alias("text"))
+    assert values(decoded, "*") == sorted(
+        ((i, True, t or "") for i, t in enumerate(texts)), key=repr)
 
 
 def test_languages_of_held_out_documents(spark, sf001):
