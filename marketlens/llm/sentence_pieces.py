@@ -36,19 +36,17 @@ def _decoder(definition: bytes) -> Callable[[np.ndarray], str]:
 
 def _encoded(texts: DataFrame, model_path: str, definition: bytes) -> DataFrame:
     """Replace column text by ids and restored."""
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, decode = word_encoder(model_path, definition), _decoder(definition)
         for batch in batches:
-            content, ids, restored = batch.tolist(), [], []
+            content, rest = batch["text"].tolist(), batch.drop(columns="text")
             for part in small_batches([len(t) for t in content], 1_000_000):
-                found = [np.frombuffer(e, "<i4") for e in encode(content[part])]
-                restored += [decode(x) == t for x, t in zip(found, content[part])]
-                ids += found
-            yield pd.DataFrame({"ids": ids, "restored": restored})
+                ids = [np.frombuffer(e, "<i4") for e in encode(content[part])]
+                yield rest.iloc[part].assign(
+                    ids=ids, restored=[decode(x) == t for x, t in zip(ids, content[part])])
 
-    return texts.withColumn("encoded", encoded("text")).drop("text").select(
-        "*", "encoded.ids", "encoded.restored").drop("encoded")
+    kept = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes if name != "text")
+    return texts.mapInPandas(encoded, f"{kept}, ids array<int>, restored boolean")
 
 
 def _chunks(text: str, size: int) -> list[str]:
