@@ -1,6 +1,6 @@
 """Command-line jobs: load and validate inputs, export churn scores, run streams.
 
-    python -m marketlens.jobs load   --input DIR --output DIR
+    python -m marketlens.jobs load   --input DIR --output DIR [--format csv]
     python -m marketlens.jobs score  --input DIR --output DIR
     python -m marketlens.jobs stream NAME --source PATH --state DIR [--every "1 minute"]
     python -m marketlens.jobs query  NAME --input DIR --output DIR
@@ -34,22 +34,34 @@ STREAMS = {
 QUERY_MODULES = ["churn_profile", "churn_features", "churn_model", "market", "states", "survey"]
 
 
-def load(spark, input_dir: str, output_dir: str) -> dict:
+def load(spark, input_dir: str, output_dir: str, file_format: str = "parquet") -> dict:
+    """Write the typed tables and quarantines of all raw inputs and report their rows.
+
+    Each input is a file or folder named after its table, ending in
+    ``.parquet`` or, as headed text with the same columns, in ``.csv``.
+    An empty text in CSV counts as missing.
+    """
     from marketlens import sources
+    from marketlens.sources import loaders
 
     report = {}
-    for name, loader in (("accounts", sources.load_accounts),
-                         ("price_history", sources.load_price_history),
-                         ("registrations", sources.load_registrations),
-                         ("respondents", sources.load_survey)):
-        source = "survey_answers" if name == "respondents" else name
-        loaded = loader(spark, input_dir)
+    for source, name, loader in (
+            ("accounts", "accounts", loaders.load_accounts_from),
+            ("price_history", "price_history", loaders.load_price_history_from),
+            ("registrations", "registrations", loaders.load_registrations_from),
+            ("survey_answers", "respondents", loaders.load_survey_from)):
+        if file_format == "csv":
+            raw = sources.read_csv(spark, os.path.join(input_dir, f"{source}.csv"),
+                                   sources.SCHEMAS[source])
+        else:
+            raw = sources.read_table(spark, input_dir, source)
+        loaded = loader(raw)
         loaded.write(output_dir, name)
         written = spark.read.parquet(os.path.join(output_dir, name)).count()
         quarantined = spark.read.parquet(os.path.join(output_dir, f"{name}_quarantine")).count()
         report[name] = {"source": source, "rows": written, "quarantined": quarantined}
-    report["registrations"].update(sources.registration_load_report(
-        sources.load_registrations(spark, input_dir)))
+        if loaded.stats:
+            report[name].update(sources.registration_load_report(loaded))
     return report
 
 
@@ -69,6 +81,7 @@ def main(argv: list[str] | None = None) -> None:
     p_load = sub.add_parser("load")
     p_load.add_argument("--input", required=True)
     p_load.add_argument("--output", required=True)
+    p_load.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     p_score = sub.add_parser("score")
     p_score.add_argument("--input", required=True)
     p_score.add_argument("--output", required=True)
@@ -85,7 +98,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "load":
-        print(json.dumps(load(spark, args.input, args.output)))
+        print(json.dumps(load(spark, args.input, args.output, args.format)))
     elif args.command == "score":
         from marketlens.plans import churn_model
         print(json.dumps(churn_model.export_scores(spark, args.input, args.output)))

@@ -5,8 +5,7 @@ there are, they form at most 2^p distinct answer patterns. Spark reduces the
 respondents to ``(pattern, weight)`` with a map-side-combined aggregate;
 each k-means fit then runs on that small table inside an ``applyInPandas``
 group, so sweeps over k, restarts and bootstrap replicates fit in parallel
-across executors. When the distinct points exceed ``MAX_PATTERNS`` (numeric
-data), :func:`fit_kmeans` falls back to Spark MLlib's weighted k-means.
+across executors.
 
 Labelling uses the fitted centroids as literals: one map pass over the rows,
 no join. Segments are numbered 1..k by size descending, ties by centroid
@@ -24,8 +23,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import col
 
-MAX_PATTERNS = 1 << 16
-
 
 # ---------------------------------------------------------------- numpy kernel
 
@@ -162,21 +159,17 @@ def fit_kmeans(patterns: DataFrame, cols: Sequence[str], ks: Sequence[int], seed
     ``patterns`` holds the point columns and a ``weight`` column. Returns one
     row per (by..., k, segment) with the centroid, the cluster's weight and
     the fit's wss, iterations and convergence flag.
+
+    One task holds the patterns of a group. The points are meant to be coded
+    answers: p Yes/No questions give at most 2^p patterns for any number of
+    respondents.
     """
     by = list(by)
-    ks = list(ks)
-    if not by:
-        # The pattern table feeds both the size check and the fits: keep it
-        # for both, and hand back fits that no longer depend on it.
-        patterns = patterns.persist()
-        try:
-            if patterns.count() > MAX_PATTERNS:
-                return _fit_kmeans_mllib(patterns, cols, ks, seed, restarts)
-            fits = _fit_pattern_groups(patterns, cols, ks, seed, restarts, by)
-            return patterns.sparkSession.createDataFrame(fits.collect(), fits.schema)
-        finally:
-            patterns.unpersist()
-    return _fit_pattern_groups(patterns, cols, ks, seed, restarts, by)
+    fits = _fit_pattern_groups(patterns, cols, list(ks), seed, restarts, by)
+    if by:
+        return fits
+    # One row per segment: hand back fits that no longer depend on the patterns.
+    return patterns.sparkSession.createDataFrame(fits.collect(), fits.schema)
 
 
 def _fit_pattern_groups(patterns: DataFrame, cols: Sequence[str], ks: list[int], seed: int,
@@ -188,39 +181,6 @@ def _fit_pattern_groups(patterns: DataFrame, cols: Sequence[str], ks: list[int],
         _fit_groups(cols, [*by, "k"], seed, restarts), centroid_schema(cols, keys))
 
 
-def _fit_kmeans_mllib(patterns: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int,
-                      restarts: int) -> DataFrame:
-    """Distributed fallback: MLlib weighted k-means, best training cost per k."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    spark = patterns.sparkSession
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(patterns)
-    vec = vec.persist()
-    rows = []
-    for k in ks:
-        if k == 1:
-            wsum = F.sum("weight")
-            means = vec.agg(*[F.sum(col(c) * F.col("weight")) / wsum for c in cols]).first()
-            best = (np.array([list(means)]), None, 1)
-        else:
-            best = None
-            for r in range(restarts):
-                model = KMeans(k=k, seed=seed + r, maxIter=300, weightCol="weight",
-                               featuresCol="_features").fit(vec)
-                cost = model.summary.trainingCost
-                if best is None or cost < best[1]:
-                    best = (np.array(model.clusterCenters()), cost, model.summary.numIter)
-        centers = best[0]
-        order = sorted(range(len(centers)), key=lambda j: tuple(centers[j]))
-        for seg, j in enumerate(order, start=1):
-            rows.append((k, seg, None, best[1], best[2], True, *map(float, centers[j])))
-    vec.unpersist()
-    schema = centroid_schema(cols, "k int")
-    fits = spark.createDataFrame(rows, schema)
-    return fits
-
-
 def collect_centroids(fits: DataFrame, cols: Sequence[str], key: str = "k"
                       ) -> dict[int, np.ndarray]:
     """Centroid matrices per k (bounded: k x p numbers per solution)."""

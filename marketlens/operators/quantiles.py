@@ -13,9 +13,6 @@ target rank:
 3. once a bracket holds at most ``SELECT_LIMIT`` rows (or a single value),
    a window ordered within that bracket alone picks the row at the rank.
 
-Groups that are small to begin with (at most ``SELECT_LIMIT`` values each)
-skip the selection and use Spark's exact ``percentile`` directly.
-
 The targets (group, rank, bracket) form a small table, broadcast to every
 task: its size is bounded by groups x quantiles x 2. Each row meets only
 the targets of its own group. Every pass is one scan whose shuffle carries
@@ -34,7 +31,6 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1024
 SELECT_LIMIT = 200_000
-MAX_PASSES = 64
 APPROX_ACCURACY = 10_000
 
 
@@ -84,10 +80,16 @@ def _select(long: DataFrame, group: str, value: str, targets: list[dict],
 
 def _refine(long: DataFrame, group: str, value: str, targets: list[dict],
             ids: list[int]) -> None:
-    """Shrink each bracket to the equal-width bucket that holds its rank."""
+    """Shrink each bracket to the equal-width bucket that holds its rank.
+
+    The largest value has a bucket of its own, so every pass shrinks the
+    bracket, even one too narrow to be divided.
+    """
     inside = _in_bracket(long, group, value, _targets_table(long, group, targets, ids))
     width = (F.col("_hi") - F.col("_lo")) / BUCKETS
-    bucket = F.least(F.floor((F.col("v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
+    place = F.coalesce(F.floor(F.try_divide(F.col("v") - F.col("_lo"), width)), F.lit(0))
+    bucket = F.when(F.col("v") >= F.col("_hi"), BUCKETS).otherwise(
+        F.least(place, F.lit(BUCKETS - 1))).cast("int")
     counts = inside.groupBy("_t", bucket.alias("b")).agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect()
     per_target: dict[int, list] = {}
@@ -115,9 +117,7 @@ def exact_order_statistics(long: DataFrame, group: str, value: str,
     """
     answers: dict[int, float] = {}
     todo = list(range(len(targets)))
-    for _ in range(MAX_PASSES):
-        if not todo:
-            break
+    while todo:
         missing = [i for i in todo if "below" not in targets[i]]
         if missing:
             counts = _rank_counts(long, group, value, targets, missing)
@@ -158,15 +158,6 @@ def exact_quantiles(long: DataFrame, group: str, value: str,
 
 def _exact_quantiles(long: DataFrame, group: str, value: str,
                      probs: Sequence[float]) -> dict:
-    sizes = long.groupBy(group).agg(F.count(value).alias("n")).collect()
-    if all(r["n"] <= SELECT_LIMIT for r in sizes):
-        # Every group holds at most SELECT_LIMIT values, so Spark's exact
-        # percentile (which keeps a group's values in memory) is bounded.
-        rows = long.groupBy(group).agg(
-            F.count(value).alias("n"),
-            F.percentile(value, F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
-        return {r[group]: {"n": r["n"], **dict(zip(probs, r["q"]))}
-                for r in rows if r["n"] and r[group] is not None}
     approx_lo = [max(0.0, p - 2.0 / APPROX_ACCURACY) for p in probs]
     approx_hi = [min(1.0, p + 2.0 / APPROX_ACCURACY) for p in probs]
     shape = long.groupBy(group).agg(

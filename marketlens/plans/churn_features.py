@@ -23,16 +23,26 @@ from marketlens.sources import read_table
 REFERENCE_DATE = "2016-01-01"
 
 
-def load_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+def clean_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers whose four date texts are null or strict ``yyyy-MM-dd``, dates parsed."""
     return _load_accounts(spark, base_dir).valid
 
 
-def load_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean customers and their quarantine; returns the clean table."""
+    return _load_accounts(spark, base_dir).written("accounts")
+
+
+def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price rows with a well-formed month, parsed to a date; repeats kept."""
     return _load_price_history(spark, base_dir).valid
 
 
+def load_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean prices and their quarantine; returns the clean table."""
+    return _load_price_history(spark, base_dir).written("price_history")
+
+
 def tenure_columns(df: DataFrame) -> dict:
     ref = F.to_date(F.lit(REFERENCE_DATE))
     return {
@@ -46,26 +56,26 @@ def tenure_columns(df: DataFrame) -> dict:
 
 def account_tenure_months(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tenure in whole years and whole months since or until each contract date."""
-    valid = load_accounts(spark, base_dir)
+    valid = clean_accounts(spark, base_dir)
     cols = tenure_columns(valid)
     return valid.select("id", *[e.alias(n) for n, e in cols.items()])
 
 
 def offpeak_dec_jan_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last minus first monthly off-peak energy and power price per customer."""
-    return customer_price_features(load_price_history(spark, base_dir)).select(
+    return customer_price_features(clean_prices(spark, base_dir)).select(
         "id", *DELTA_COLUMNS)
 
 
 def price_mean_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Differences of yearly mean prices between tariff bands, per customer."""
-    return customer_price_features(load_price_history(spark, base_dir)).select(
+    return customer_price_features(clean_prices(spark, base_dir)).select(
         "id", *MEAN_DIFF_COLUMNS)
 
 
 def price_max_monthly_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest signed monthly difference between tariff bands, per customer."""
-    return customer_price_features(load_price_history(spark, base_dir)).select(
+    return customer_price_features(clean_prices(spark, base_dir)).select(
         "id", *MAX_DIFF_COLUMNS)
 
 
@@ -78,7 +88,7 @@ def price_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct customers and mean of each price per month."""
-    valid = load_price_history(spark, base_dir)
+    valid = clean_prices(spark, base_dir)
     per_customer = month_sums(valid)
     # Distinct customers per month come from the (id, month) aggregate, which
     # is already one row per pair, so no separate distinct aggregation runs.
@@ -97,8 +107,8 @@ def churn_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     takes log10(x + 1) of seven skewed columns and drops the dates,
     ``num_years_antig`` and ``forecast_cons_year``.
     """
-    accounts = load_accounts(spark, base_dir)
-    prices = customer_price_features(load_price_history(spark, base_dir))
+    accounts = clean_accounts(spark, base_dir)
+    prices = customer_price_features(clean_prices(spark, base_dir))
     channel_levels = encoding.frequent_levels(accounts, "channel_sales")
     origin_levels = encoding.frequent_levels(accounts, "origin_up")
     base = accounts.withColumns(tenure_columns(accounts)).withColumns({
@@ -127,8 +137,8 @@ def churn_price_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     prices or price changes: one row per feature and churn value, with the
     customers that have the feature and its mean.
     """
-    features = customer_price_features(load_price_history(spark, base_dir))
-    labelled = features.join(load_accounts(spark, base_dir).select("id", "churn"), "id")
+    features = customer_price_features(clean_prices(spark, base_dir))
+    labelled = features.join(clean_accounts(spark, base_dir).select("id", "churn"), "id")
     names = DELTA_COLUMNS + MEAN_DIFF_COLUMNS + MAX_DIFF_COLUMNS
     long = labelled.select("churn", F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in names])))

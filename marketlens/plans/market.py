@@ -1,7 +1,7 @@
 """Electric-vehicle market sizing over vehicle registrations.
 
 All rankings and counts run on the clean vehicle table of
-:func:`load_registrations`: complete rows, each vehicle once.
+:func:`clean_registrations`: complete rows, each vehicle once.
 """
 
 from __future__ import annotations
@@ -18,11 +18,16 @@ LAST_COMPLETE_YEAR = 2023
 FORECAST_YEARS = (2024, 2029)
 
 
-def load_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+def clean_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete registration rows, one per vehicle."""
     return _load_registrations(spark, base_dir).valid
 
 
+def load_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean registrations and their quarantine; returns the clean table."""
+    return _load_registrations(spark, base_dir).written("registrations")
+
+
 def registration_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per column of the raw registrations, with the row count."""
     return profile.null_counts(read_table(spark, base_dir, "registrations"), with_rows=True)
@@ -30,12 +35,12 @@ def registration_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def registrations_by_model_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicles per model year: the adoption curve."""
-    return ranking.counts_by(load_registrations(spark, base_dir), ["model_year"])
+    return ranking.counts_by(clean_registrations(spark, base_dir), ["model_year"])
 
 
 def ev_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicles and percentage share per electric vehicle type."""
-    counts = ranking.counts_by(load_registrations(spark, base_dir), ["electric_vehicle_type"])
+    counts = ranking.counts_by(clean_registrations(spark, base_dir), ["electric_vehicle_type"])
     # One row per type: the global window runs over a handful of rows.
     total = F.sum("vehicles").over(Window.partitionBy())
     return counts.select(F.col("electric_vehicle_type").alias("ev_type"), "vehicles",
@@ -44,39 +49,39 @@ def ev_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_makes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten makes with most vehicles."""
-    return ranking.top_values(load_registrations(spark, base_dir), "make", 10)
+    return ranking.top_values(clean_registrations(spark, base_dir), "make", 10)
 
 
 def top_county_city_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten largest county-city pairs within the three largest counties."""
-    return ranking.drilldown_count(load_registrations(spark, base_dir), "county", "city")
+    return ranking.drilldown_count(clean_registrations(spark, base_dir), "county", "city")
 
 
 def top_make_model_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten most registered make-model pairs within the three largest makes."""
-    return ranking.drilldown_count(load_registrations(spark, base_dir), "make", "model")
+    return ranking.drilldown_count(clean_registrations(spark, base_dir), "make", "model")
 
 
 def top_make_model_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten make-model pairs with the highest mean range within the three largest makes."""
-    return ranking.drilldown_mean(load_registrations(spark, base_dir), "make", "model",
+    return ranking.drilldown_mean(clean_registrations(spark, base_dir), "make", "model",
                                   "electric_range")
 
 
 def top_county_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vehicle of the three counties with most vehicles."""
-    return ranking.keep_top_groups(load_registrations(spark, base_dir), "county", 3)
+    return ranking.keep_top_groups(clean_registrations(spark, base_dir), "county", 3)
 
 
 def range_by_model_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vehicles and mean electric range per model year."""
-    return load_registrations(spark, base_dir).groupBy("model_year").agg(
+    return clean_registrations(spark, base_dir).groupBy("model_year").agg(
         F.count(F.lit(1)).alias("vehicles"), F.avg("electric_range").alias("mean_range"))
 
 
 def range_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Electric range in 30 equal-width bins, with the overall mean range."""
-    vehicles = load_registrations(spark, base_dir).select("electric_range")
+    vehicles = clean_registrations(spark, base_dir).select("electric_range")
     hist = dist.histogram(vehicles, "electric_range", bins=30)
     mean = vehicles.agg(F.avg("electric_range")).first()[0]
     return hist.withColumn("mean_range", F.lit(mean).cast("double"))
@@ -84,7 +89,7 @@ def range_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def range_kernel_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian KDE of electric range on 200 points from min to max."""
-    long = load_registrations(spark, base_dir).select(
+    long = clean_registrations(spark, base_dir).select(
         F.lit("range").alias("series"), F.col("electric_range").alias("value"))
     return dist.kernel_density(long, "series", "value", points=200, cut=0.0).drop("series")
 
@@ -104,7 +109,7 @@ def distinct_vehicles_by_county_approx(spark: SparkSession, base_dir: str) -> Da
 
 def range_quantiles_by_make_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of electric range per make in bounded memory."""
-    vehicles = load_registrations(spark, base_dir).where(F.col("electric_range").isNotNull())
+    vehicles = clean_registrations(spark, base_dir).where(F.col("electric_range").isNotNull())
     return dist.grouped_approx_quantiles(vehicles, "make", "electric_range")
 
 
@@ -115,13 +120,13 @@ def _year_counts(vehicles: DataFrame, by: list[str]) -> DataFrame:
 
 def registration_growth_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exponential fit of yearly vehicles up to the last complete model year."""
-    counts = _year_counts(load_registrations(spark, base_dir), [])
+    counts = _year_counts(clean_registrations(spark, base_dir), [])
     return growth.fit_growth(counts, "model_year", "vehicles")
 
 
 def registration_growth_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual yearly vehicles through 2023 and the fitted forecast for 2024 to 2029."""
-    counts = _year_counts(load_registrations(spark, base_dir), [])
+    counts = _year_counts(clean_registrations(spark, base_dir), [])
     fits = growth.fit_growth(counts, "model_year", "vehicles")
     actual = counts.select("model_year", F.lit("actual").alias("kind"),
                            F.col("vehicles").cast("double").alias("value"))
@@ -130,7 +135,7 @@ def registration_growth_forecast(spark: SparkSession, base_dir: str) -> DataFram
 
 def county_growth_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per leading county: actual yearly vehicles and the fitted 2024 to 2029 forecast."""
-    vehicles = ranking.keep_top_groups(load_registrations(spark, base_dir), "county", 3)
+    vehicles = ranking.keep_top_groups(clean_registrations(spark, base_dir), "county", 3)
     counts = _year_counts(vehicles, ["county"])
     fits = growth.fit_growth(counts, "model_year", "vehicles", by=["county"])
     actual = counts.select("county", "model_year", F.lit("actual").alias("kind"),
@@ -143,7 +148,7 @@ def registration_type_growth_fit(spark: SparkSession, base_dir: str) -> DataFram
 
     Same method as the overall fit, one series per type, fitted in parallel.
     """
-    counts = _year_counts(load_registrations(spark, base_dir), ["electric_vehicle_type"])
+    counts = _year_counts(clean_registrations(spark, base_dir), ["electric_vehicle_type"])
     fits = growth.fit_growth(counts, "model_year", "vehicles", by=["electric_vehicle_type"])
     return fits.withColumnRenamed("electric_vehicle_type", "ev_type")
 

@@ -26,8 +26,8 @@ from marketlens.operators import encoding, kmeans, mixture, pca, profile
 from marketlens.operators.parallel import spread
 from marketlens.sources import SURVEY_ATTRIBUTES as ATTRS
 from marketlens.sources import load_survey as _load_survey
-from marketlens.session import checkpoint_root, input_fingerprint
-from marketlens.sources import read_table, table_path
+from marketlens.session import checkpoint_root, input_fingerprint, scratch_path
+from marketlens.sources import read_table, table_path, write_table
 from marketlens.sources.loaders import like_number, survey_checked
 
 SEED = 1234
@@ -44,8 +44,8 @@ def respondents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_survey(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The respondent table: repeats removed, incomplete respondents set aside."""
-    return respondents(spark, base_dir)
+    """Write the respondents and the quarantine of incomplete ones; returns the respondents."""
+    return _load_survey(spark, base_dir).written("respondents")
 
 
 def survey_label_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,8 +143,13 @@ def segmented(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def survey_segment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Segment (1..4 by size) and distance to its centre for every respondent."""
-    return segmented(spark, base_dir).select("respondent_id", "segment", "distance")
+    """Segment (1..4 by size) and distance to its centre for every respondent.
+
+    The table is written under the session's checkpoint folder and read from there.
+    """
+    path = scratch_path(spark, "tables", "segments", unique=True)
+    write_table(segmented(spark, base_dir).select("respondent_id", "segment", "distance"), path)
+    return spark.read.parquet(path)
 
 
 def _distances_long(resp: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
@@ -400,8 +405,7 @@ def segment_gender_mosaic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _like_sql(c: str = '"Like"') -> str:
     text = f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^\\+', '')"
-    value = f"CASE WHEN regexp_full_match({text}, '-?[0-9]{{1,3}}') THEN CAST({text} AS INT) END"
-    return f"CASE WHEN {value} BETWEEN -5 AND 5 THEN {value} END"
+    return f"CASE WHEN regexp_full_match({text}, '-?0*[0-5]') THEN TRY_CAST({text} AS INT) END"
 
 
 LOAD_SURVEY_SQL = f"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marketlens.functions import col, is_iso_date_text, strict_date
+from marketlens.session import scratch_path
 from marketlens.sources.tables import SURVEY_ATTRIBUTES, read_table, write_table
 
 ACCOUNT_DATE_COLUMNS = ["date_activ", "date_end", "date_modif_prod", "date_renewal"]
@@ -33,6 +34,12 @@ class Loaded:
         write_table(self.valid, os.path.join(out_dir, name))
         write_table(self.quarantine, os.path.join(out_dir, f"{name}_quarantine"))
 
+    def written(self, name: str) -> DataFrame:
+        """Write both tables to a new shared folder; the clean one, read from there."""
+        folder = scratch_path(self.valid.sparkSession, "tables", unique=True)
+        self.write(folder, name)
+        return self.valid.sparkSession.read.parquet(os.path.join(folder, name))
+
 
 def _first_bad_date(columns: list[str]) -> Column:
     """Name of the first column whose text is present but malformed."""
@@ -129,12 +136,11 @@ def load_registrations(spark: SparkSession, base_dir: str) -> Loaded:
 def like_number(like: Column) -> Column:
     """Liking text to an integer in -5..5, else null.
 
-    Blanks around the text and one leading plus sign are accepted.
+    Blanks around the text, one leading plus sign and leading zeros are accepted.
     """
     text = F.regexp_replace(like, r"^\s+|\s+$", "")
     text = F.regexp_replace(text, r"^\+", "")
-    value = F.when(text.rlike("^-?[0-9]{1,3}$"), text.cast("int"))
-    return F.when(value.between(-5, 5), value)
+    return F.when(text.rlike("^-?0*[0-5]$"), text.try_cast("int"))
 
 
 def survey_checked(raw: DataFrame) -> DataFrame:

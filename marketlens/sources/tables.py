@@ -111,8 +111,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as a headed CSV folder; the only text sink of the library."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write rows as a headed CSV folder, keeping blanks around texts and microseconds."""
+    (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

@@ -6,6 +6,7 @@ import tempfile
 import pandas as pd
 
 from marketlens import jobs
+from marketlens.sources import read_table, write_csv
 
 
 def test_load_writes_clean_tables_and_quarantines(spark, odd_dir):
@@ -23,6 +24,20 @@ def test_load_writes_clean_tables_and_quarantines(spark, odd_dir):
     assert written.dol_vehicle_id.is_unique
 
 
+def test_load_gives_the_same_tables_from_csv_and_parquet(spark, odd_dir):
+    source, a, b = (tempfile.mkdtemp(prefix="load-csv-") for _ in range(3))
+    for name in ("accounts", "price_history", "registrations", "survey_answers"):
+        rows = read_table(spark, odd_dir, name).replace("", None)  # CSV has no empty texts
+        write_csv(rows, os.path.join(source, f"{name}.csv"))
+        rows.write.parquet(os.path.join(source, f"{name}.parquet"))
+    assert jobs.load(spark, source, a, "csv") == jobs.load(spark, source, b)
+    for name in ("accounts", "price_history", "respondents"):
+        for table in (name, f"{name}_quarantine"):
+            left, right = (spark.read.parquet(os.path.join(x, table)) for x in (a, b))
+            assert left.schema == right.schema
+            assert left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
 def test_query_command_finds_every_module():
     assert jobs.find_query("top_makes").__name__ == "top_makes"
     assert jobs.find_query("churn_scoring_stream").__name__ == "churn_scoring_stream"
