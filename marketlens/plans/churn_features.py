@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import binary_flag, col, log10p1, months_from, tenure_years
@@ -21,6 +21,7 @@ from marketlens.sources import load_price_history as _load_price_history
 from marketlens.sources import read_table
 
 REFERENCE_DATE = "2016-01-01"
+SAME_PRICE = 1e-9  # smaller changes are rounding
 
 
 def clean_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,6 +147,38 @@ def churn_price_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("value").alias("customers"), F.avg("value").alias("mean"))
 
 
+def customer_price_rises(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sharpest rise of each price from one priced month to the next, per customer.
+
+    Months whose mean price is missing or 0 carry no price and are skipped.
+    ``rise`` is 0, without a month, when no price rose; of equal rises the
+    earliest month counts. Customers need two priced months.
+    """
+    months = month_sums(clean_prices(spark, base_dir)).select("id", "price_date", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("price"), F.try_divide(F.col(f"s_{p}"), F.col(f"c_{p}")).alias("mean"))
+        for p in PRICE_COLUMNS])))
+    whole = Window.partitionBy("id", "price")
+    change = F.col("mean") - F.lag("mean").over(whole.orderBy("price_date"))
+    sharpest = (months.where("mean != 0").withColumn("change", change).where("change is not null")
+                .withColumn("most", F.max("change").over(whole))
+                .groupBy("id", "price").agg(
+                    F.max("most").alias("most"),
+                    F.min(F.when(F.col("change") >= F.col("most") - SAME_PRICE, F.col("price_date")))
+                    .alias("month")))
+    rose = F.col("most") > SAME_PRICE
+    churn = read_table(spark, base_dir, "accounts").select("id", "churn")
+    return sharpest.join(churn, "id").select(
+        "id", "price", F.when(rose, F.col("most")).otherwise(0.0).alias("rise"),
+        F.when(rose, F.col("month")).alias("month"), "churn")
+
+
+def churn_rate_by_price_rise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate of customers with and without a rise, per price."""
+    return (customer_price_rises(spark, base_dir)
+            .groupBy("price", (F.col("rise") > 0).alias("rose"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.avg("churn").alias("churn_rate")))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what the queries return.
 
@@ -231,6 +264,26 @@ SELECT id,
 FROM m GROUP BY id
 """
 
+CUSTOMER_PRICE_RISES_SQL = f"""
+WITH p AS ({LOAD_PRICE_HISTORY_SQL}),
+m AS (SELECT id, price_date, {", ".join(f"avg({c}) AS {c}" for c in PRICE_COLUMNS)}
+      FROM p GROUP BY id, price_date),
+l AS (UNPIVOT m ON {", ".join(PRICE_COLUMNS)} INTO NAME price VALUE mean),
+c AS (SELECT id, price, price_date,
+             mean - lag(mean) OVER (PARTITION BY id, price ORDER BY price_date) AS change
+      FROM l WHERE mean != 0),
+x AS (SELECT *, max(change) OVER (PARTITION BY id, price) AS most FROM c WHERE change IS NOT NULL)
+SELECT id, price, CASE WHEN max(most) > 1e-9 THEN max(most) ELSE 0 END AS rise,
+       CASE WHEN max(most) > 1e-9 THEN min(price_date) FILTER (WHERE change >= most - 1e-9) END
+         AS month, any_value(churn) AS churn
+FROM x JOIN (SELECT id, churn FROM accounts) USING (id) GROUP BY id, price
+"""
+
+CHURN_RATE_BY_PRICE_RISE_SQL = f"""
+SELECT price, rise > 0 AS rose, count(*) AS customers, avg(churn) AS churn_rate
+FROM ({CUSTOMER_PRICE_RISES_SQL}) GROUP BY ALL
+"""
+
 PRICE_DESCRIBE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{p}' AS \"column\", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, "
     f"min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, "

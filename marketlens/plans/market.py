@@ -16,6 +16,7 @@ from marketlens.sources import read_table
 
 LAST_COMPLETE_YEAR = 2023
 FORECAST_YEARS = (2024, 2029)
+BATTERY = "Battery Electric Vehicle (BEV)"
 
 
 def clean_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,6 +154,70 @@ def registration_type_growth_fit(spark: SparkSession, base_dir: str) -> DataFram
     return fits.withColumnRenamed("electric_vehicle_type", "ev_type")
 
 
+BACKTEST_CUTOFFS = (2017, 2022)
+
+
+def growth_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of past years, each fitted only on the years up to a cutoff.
+
+    One row per cutoff and later year up to the last complete one, with the
+    actual vehicles (0 for an absent year) and the error in percent of them.
+    A cutoff with fewer than two years of data gives no rows.
+    """
+    counts = _year_counts(clean_registrations(spark, base_dir), [])
+    known = counts.withColumn("cutoff", F.explode(F.sequence(
+        *[F.lit(y).cast("bigint") for y in BACKTEST_CUTOFFS]))).where("model_year <= cutoff")
+    fits = growth.fit_growth(known, "model_year", "vehicles", by=["cutoff"])
+    forecasts = fits.select("cutoff", "a", "b", "first_year", F.explode(F.sequence(
+        F.col("cutoff") + 1, F.lit(LAST_COMPLETE_YEAR).cast("bigint"))).alias("model_year"))
+    value = F.col("a") * F.exp(F.col("b") * (F.col("model_year") - F.col("first_year")))
+    actual = F.coalesce("vehicles", F.lit(0).cast("bigint"))
+    return (forecasts.join(counts, "model_year", "left")
+            .select("cutoff", "model_year", value.alias("forecast"), actual.alias("actual"))
+            .withColumn("error_pct", F.try_divide(100 * (F.col("forecast") - F.col("actual")),
+                                                  F.col("actual"))))
+
+
+def make_market_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each make's share and rank per model year, and its change from the year before.
+
+    A make without vehicles in the year before had a share of 0. The change is
+    null where that year has no vehicles at all.
+    """
+    counts = ranking.counts_by(clean_registrations(spark, base_dir), ["model_year", "make"])
+    years = counts.groupBy("model_year").agg(F.sum("vehicles").alias("total"))
+    follows = years.select((F.col("model_year") + 1).alias("model_year"), F.lit(True).alias("follows"))
+    by_make = Window.partitionBy("make").orderBy("model_year")
+    before = F.when(F.lag("model_year").over(by_make) == F.col("model_year") - 1,
+                    F.lag("share_pct").over(by_make)).otherwise(0.0)
+    order = Window.partitionBy("model_year").orderBy(F.desc("vehicles"), "make")
+    return (counts.join(years, "model_year").join(follows, "model_year", "left")
+            .withColumn("share_pct", 100.0 * F.col("vehicles") / F.col("total"))
+            .withColumn("share_change", F.when(F.col("follows"), F.col("share_pct") - before))
+            .select("model_year", "make", "vehicles", "share_pct",
+                    F.row_number().over(order).alias("rank"), "share_change"))
+
+
+def utility_vehicle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles in the area of each electric utility.
+
+    A vehicle may name several utilities, separated by ``||``; it counts once
+    for each of them. ``shared_vehicles`` name another utility too.
+    """
+    names = F.transform(F.split("electric_utility", r"\|\|"), lambda x: F.trim(x))
+    named = clean_registrations(spark, base_dir).select(
+        "county", (F.col("electric_vehicle_type") == BATTERY).alias("battery"),
+        F.array_distinct(F.filter(names, lambda x: x != "")).alias("utilities"))
+    per_county = (named.select("county", "battery", (F.size("utilities") > 1).alias("shared"),
+                               F.explode("utilities").alias("utility"))
+                  .groupBy("utility", "county")
+                  .agg(F.count(F.lit(1)).alias("vehicles"), F.count_if("battery").alias("battery"),
+                       F.count_if("shared").alias("shared")))
+    return per_county.groupBy("utility").agg(
+        F.sum("vehicles").alias("vehicles"), F.sum("battery").alias("battery_vehicles"),
+        F.sum("shared").alias("shared_vehicles"), F.count(F.lit(1)).alias("counties"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what the queries return.
 
@@ -253,6 +318,27 @@ SELECT model_year, 'actual' AS kind, CAST(count(*) AS DOUBLE) AS value
 FROM v WHERE model_year <= 2023 GROUP BY model_year
 """
 
+MAKE_MARKET_SHARE_TREND_SQL = _V + """
+, c AS (SELECT model_year, make, count(*) AS vehicles FROM v GROUP BY ALL),
+s AS (SELECT *, 100.0 * vehicles / sum(vehicles) OVER (PARTITION BY model_year) AS share_pct,
+             CAST(row_number() OVER (PARTITION BY model_year ORDER BY vehicles DESC, make) AS INT)
+               AS rank FROM c)
+SELECT s.*, CASE WHEN s.model_year - 1 IN (SELECT model_year FROM c)
+                 THEN s.share_pct - coalesce(p.share_pct, 0) END AS share_change
+FROM s LEFT JOIN s p ON p.make = s.make AND p.model_year = s.model_year - 1
+"""
+
+UTILITY_VEHICLE_COUNTS_SQL = _V + f"""
+, n AS (SELECT dol_vehicle_id, county, electric_vehicle_type AS ev_type,
+               trim(unnest(string_split(electric_utility, '||')), ' ') AS utility FROM v),
+d AS (SELECT DISTINCT * FROM n WHERE utility != ''),
+m AS (SELECT *, count(*) OVER (PARTITION BY dol_vehicle_id) AS names FROM d)
+SELECT utility, count(*) AS vehicles, count(*) FILTER (WHERE ev_type = '{BATTERY}')
+         AS battery_vehicles, count(*) FILTER (WHERE names > 1) AS shared_vehicles,
+       count(DISTINCT county) AS counties
+FROM m GROUP BY utility
+"""
+
 DAILY_REGISTRATIONS_SQL = _V + """
 SELECT CAST(registered_at AS DATE) AS day, electric_vehicle_type AS ev_type, count(*) AS vehicles
 FROM v GROUP BY ALL

@@ -35,6 +35,9 @@ RESTARTS = 10
 SEGMENTS = 4
 SWEEP_KS = range(1, 9)
 REPLICATES = 100
+# Visit answers in rising order of frequency.
+VISIT_CODES = {"Never": 0, "Once or twice a year": 1, "Every few months": 2, "About monthly": 3,
+               "About weekly": 4, "Several times a week": 5}
 TEXT_COLUMNS = [*ATTRS, "Like", "VisitFrequency", "Gender"]
 
 
@@ -400,6 +403,55 @@ def segment_gender_mosaic(spark: SparkSession, base_dir: str) -> DataFrame:
                          "joint_share")
 
 
+# ---------------------------------------------------------------- what drives liking
+
+def _visits(answer):
+    return F.element_at(F.create_map(*[F.lit(x) for pair in VISIT_CODES.items() for x in pair]), answer)
+
+
+def perception_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares effect of each perception on liking and on visits, others held equal.
+
+    One row per outcome and term, the intercept included. Only sums per answer
+    pattern (at most 2^11) leave the cluster. Without a unique solution the
+    coefficients are null; the errors also with no more respondents than terms.
+    """
+    resp = respondents(spark, base_dir)
+    long = resp.select(*ATTRS, F.inline(F.array(
+        F.struct(F.lit("liking").alias("outcome"), F.col("like_n").alias("y")),
+        F.struct(F.lit("visits").alias("outcome"), _visits(F.col("VisitFrequency")).alias("y")))))
+    sums = (long.where("y is not null").groupBy("outcome", *ATTRS)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"),
+                 F.sum(F.col("y") * F.col("y")).alias("squares")).toPandas())
+    rows = []
+    for outcome in ("liking", "visits"):
+        part = sums[sums["outcome"] == outcome]
+        x = np.column_stack([np.ones(len(part)), part[ATTRS].to_numpy(float)])
+        n, total, squares = (part[c].to_numpy(float) for c in ("n", "total", "squares"))
+        terms, count = ["intercept", *ATTRS], int(n.sum())
+        values = [(None, None, None)] * len(terms)
+        if len(part) and np.linalg.matrix_rank(x) == len(terms):
+            inverse = np.linalg.inv(x.T @ (x * n[:, None]))
+            beta = inverse @ (x.T @ total)
+            values = [(float(b), None, None) for b in beta]
+            if count > len(terms):
+                fitted = x @ beta
+                rest = max(0.0, float((squares - 2 * fitted * total + n * fitted**2).sum()))
+                errors = np.sqrt(np.diag(inverse) * rest / (count - len(terms)))
+                values = [(float(b), float(e), float(b / e) if e else None)
+                          for b, e in zip(beta, errors)]
+        rows += [(outcome, t, *v, count) for t, v in zip(terms, values)]
+    return spark.createDataFrame(rows, "outcome string, term string, coefficient double, "
+                                       "std_error double, t_value double, respondents bigint")
+
+
+def visit_answers_without_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit answers that no number of visits is known for, with their respondents."""
+    resp = respondents(spark, base_dir).where(_visits(F.col("VisitFrequency")).isNull())
+    return resp.groupBy(F.col("VisitFrequency").alias("answer")).agg(
+        F.count(F.lit(1)).alias("respondents"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what the queries return.
 
@@ -426,6 +478,12 @@ LIKE_VALUE_COUNTS_SQL = f"""
 SELECT like_n AS "like", count(*) AS respondents FROM ({LOAD_SURVEY_SQL}) GROUP BY like_n
 """
 
+VISIT_ANSWERS_WITHOUT_CODE_SQL = f"""
+SELECT VisitFrequency AS answer, count(*) AS respondents FROM ({LOAD_SURVEY_SQL})
+WHERE VisitFrequency IS NULL OR VisitFrequency NOT IN ({", ".join(f"'{v}'" for v in VISIT_CODES)})
+GROUP BY 1
+"""
+
 SURVEY_ATTRIBUTE_MEANS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{a}' AS attribute, count({a}) AS n, avg({a}) AS share, "
     f"round_even(avg({a}), 2) AS share_2dp FROM ({LOAD_SURVEY_SQL})" for a in ATTRS)

@@ -5,6 +5,7 @@ import pytest
 from marketlens.plans import churn_features as cf
 from marketlens.plans import market as mk
 from marketlens.plans import states as st
+from marketlens.plans import survey as sv
 from tests.oracle import compare, duck
 
 CASES = [
@@ -17,6 +18,11 @@ CASES = [
     (cf.price_describe, cf.PRICE_DESCRIBE_SQL, ["column"]),
     (cf.monthly_price_trend, cf.MONTHLY_PRICE_TREND_SQL, ["price_date"]),
     (cf.churn_price_sensitivity, cf.CHURN_PRICE_SENSITIVITY_SQL, ["feature", "churn"]),
+    (cf.customer_price_rises, cf.CUSTOMER_PRICE_RISES_SQL, ["id", "price"]),
+    (cf.churn_rate_by_price_rise, cf.CHURN_RATE_BY_PRICE_RISE_SQL, ["price", "rose"]),
+    (mk.make_market_share_trend, mk.MAKE_MARKET_SHARE_TREND_SQL, ["model_year", "make"]),
+    (mk.utility_vehicle_counts, mk.UTILITY_VEHICLE_COUNTS_SQL, ["utility"]),
+    (sv.visit_answers_without_code, sv.VISIT_ANSWERS_WITHOUT_CODE_SQL, ["answer"]),
     (mk.load_registrations, mk.LOAD_REGISTRATIONS_SQL, ["dol_vehicle_id"]),
     (mk.registration_null_counts, mk.REGISTRATION_NULL_COUNTS_SQL, ["column"]),
     (mk.registrations_by_model_year, mk.REGISTRATIONS_BY_MODEL_YEAR_SQL, ["model_year"]),
