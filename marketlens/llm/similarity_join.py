@@ -237,8 +237,11 @@ def similar_sets(nodes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray
         holds = np.zeros((len(nodes), min(width, int(column[b - 1]) + 1 - low)), np.float32)
         holds[owner[a:b], column[a:b] - low] = 1
         common += holds @ holds.T
-    both = sizes[:, None] + sizes[None, :] - common
-    left, right = np.nonzero(np.triu(100 * common >= PERCENT * both, 1))
+    similar = np.zeros(common.shape, bool)
+    for row, shared in enumerate(common):  # one row at a time, for the sake of memory
+        shared = shared[row + 1:].astype(np.int64)
+        similar[row, row + 1:] = 100 * shared >= PERCENT * (sizes[row] + sizes[row + 1:] - shared)
+    left, right = np.nonzero(similar)
     linked, root = local_forest(nodes[left], nodes[right])
     return linked, root
 
