@@ -3,9 +3,10 @@
 The standard library's parser streams tags and text; text between block-level
 tags makes a line. Lines inside navigation, forms, adverts and the like weigh
 nothing, the others weigh their characters per tag. The weights are smoothed
-with a Gaussian, lines above the threshold form the content cluster, and the
-element that holds the cluster is the article: all its lines are kept, short
-ones too.
+with a Gaussian, and lines above the threshold form the content cluster. The
+text is that of the outermost article and main elements when they hold most of
+the cluster, and otherwise of the innermost element that holds all of it: all
+lines there are kept, short ones too.
 """
 
 from __future__ import annotations
@@ -146,13 +147,15 @@ def main_text(html: str | None) -> str:
     held = np.zeros(len(parser.regions))
     for size, (*_, regions) in zip(mass, lines):
         held[list(regions)] += size
-    chosen = -1
-    for region in range(len(held)):  # outer regions come before inner ones
-        inner = chosen < 0 or parser.regions[chosen] != "article"
-        if inner and held[region] >= HOLDS * mass.sum():
-            chosen = region
+    homes = [next((r for r in regions if parser.regions[r] in ARTICLES), -1)
+             for *_, regions in lines]
+    articles = {home for size, home in zip(mass, homes) if size and home >= 0}
+    if articles and held[list(articles)].sum() >= HOLDS * mass.sum():
+        chosen = articles
+    else:  # outer regions come before inner ones
+        chosen = set(np.flatnonzero(held == mass.sum())[-1:])
     return "\n\n".join(text for text, _, _, regions in lines
-                       if text and (chosen < 0 or chosen in regions))
+                       if text and (not chosen or not chosen.isdisjoint(regions)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

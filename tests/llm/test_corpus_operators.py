@@ -16,7 +16,7 @@ import pytest
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.exact_dedup import distinct_documents, exact_duplicates
-from marketlens.llm.html_text import extract_text
+from marketlens.llm.html_text import extract_text, main_text
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.packing import pack_documents, plan_packing
@@ -236,6 +236,15 @@ def test_page_texts(spark):
     assert found[5][0] == "Only a paragraph\n\nand another"
 
 
+@pytest.mark.parametrize("page", [
+    "<main><h1>Title</h1><p>Intro</p><div>{}</div></main>",
+    "<div><h1>Title</h1><p>Intro</p><div><section>{}</section></div></div>",
+    "<article><h1>Title</h1><p>Intro</p></article><article>{}</article>"])
+def test_page_text_keeps_what_stands_beside_the_longest_part(page):
+    body = "A long body of many words. " * 40
+    assert main_text(f"<body>{page.format(body)}</body>") == f"Title\n\nIntro\n\n{body.strip()}"
+
+
 def test_url_rules(spark):
     urls = {"http://Shop.Example.com/en/1?x": ("shop.example.com", "/en/1", "example.com/en/", "block"),
             "https://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
