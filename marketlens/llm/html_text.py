@@ -2,7 +2,8 @@
 
 The standard library's parser streams tags and text; text between block-level
 tags makes a line. Lines inside navigation, forms, adverts and the like weigh
-nothing, the others weigh their characters per tag. The weights are smoothed
+nothing, unless it turns out to hold the article itself; the others weigh their
+characters per tag. The weights are smoothed
 with a Gaussian, and lines above the threshold form the content cluster. The
 text is that of the outermost article and main elements when they hold most of
 the cluster, and otherwise of the innermost element that holds all of it: all
@@ -12,6 +13,7 @@ lines there are kept, short ones too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -20,10 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose text never belongs to an article.
-SKIPPED = {"script", "style", "noscript", "template", "head", "nav", "footer", "aside", "form",
-           "button", "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
-# Words in class, id or role that mark the same kinds of content.
+# Elements whose text is never prose, and those that stand beside an article.
+UNREAD = {"script", "style", "noscript", "template", "head", "button", "select", "textarea",
+          "iframe", "object", "svg", "canvas"}
+ASIDES = {"nav", "footer", "aside", "menu"}
+SKIPPED = UNREAD | ASIDES | {"form", "dialog"}
+# Names in class, id or role that mark the same kinds of content.
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsored", "promo",
          "banner", "cookie", "cookies", "consent", "notice", "notices", "popup", "modal", "nav",
          "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer",
@@ -32,6 +36,10 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "spon
          "contentinfo", "hidden"}
 # Dropped outside an article only: inside one they hold its headline.
 HEADERS = {"header", "masthead"}
+# Add only place or shape to such a name: site-footer, ad-container.
+PLACES = {"site", "page", "main", "top", "bottom", "left", "right", "container", "wrapper", "box",
+          "bar", "block", "area", "list", "links", "buttons", "posts", "widget"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd",
@@ -42,17 +50,68 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
 ARTICLES = {"article", "main"}
 REGIONS = {"html", "body", "article", "main", "section", "div", "table", "tr", "td"}
 SIGMA, HOLDS = 2.0, 0.8
+# What text counts as when marked elements are searched for the article.
+NEVER, BESIDE, PAGE, ARTICLE = range(4)
 
 _NAME_PARTS = re.compile(r"[A-Za-z]+")
 _CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
 
+def _marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether a name of the element says that it stands beside the article.
+
+    Names count whole: ``sidebar`` does, ``has-sidebar`` does not. Ids of
+    headings, and inside an article of all but ``div``, are targets of links
+    that tell the subject.
+    """
+    marks = MARKS if in_article else MARKS | HEADERS
+    for kind, names in attrs:
+        if not names or kind not in ("class", "id", "role"):
+            continue
+        if kind == "id" and (tag in HEADINGS or in_article and tag != "div"):
+            continue
+        for name in names.lower().split():
+            words = set(_NAME_PARTS.findall(name)) - PLACES
+            if words and words <= marks:
+                return True
+    return False
+
+
+def _holders(held: Counter[tuple[int, tuple[int, ...]]]) -> set[int]:
+    """Marked elements that hold the article, from the text inside each chain of them.
+
+    Where the page has article or main elements, those with more of their text
+    than stands outside all marked elements; elsewhere those with most of the
+    page's text.
+    """
+    kind = max((kind for kind, _ in held), default=PAGE)
+    chains = [(marks, size) for (k, marks), size in held.items() if k == kind]
+    half = sum(size for _, size in chains) / 2
+    spared: set[int] = set()
+    while True:
+        inside: Counter[int] = Counter()
+        for marks, size in chains:
+            inside[next((m for m in marks if m not in spared), -1)] += size
+        outside = inside.pop(-1, 0)
+        more = {m for m, size in inside.items() if size > (outside if kind == ARTICLE else half)}
+        if not more:
+            return spared
+        spared |= more
+
+
 class _Lines(HTMLParser):
-    """Collects lines: text, tags met, characters in links, numbers of the regions around."""
+    """Collects lines: text, tags met, characters in links, numbers of the regions around.
+
+    Marked elements are dropped, except those whose numbers are in ``spared``.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spared: set[int]) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, int]] = []  # tag, dropped, region number or -1
+        self.spared = spared
+        self.marked = 0
+        self.held: Counter[tuple[int, tuple[int, ...]]] = Counter()
+        # Tag, dropped, region number or -1, kind of text and numbers of the marked elements around.
+        self.stack: list[tuple[str, bool, int, int, tuple[int, ...]]] = []
         self.regions: list[str] = []
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self._text: list[str] = []
@@ -61,7 +120,7 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self._text).split())
         if text or self._dropped:  # a dropped line stays as an empty one between the others
-            inside = tuple(r for _, _, r in self.stack if r >= 0)
+            inside = tuple(e[2] for e in self.stack if e[2] >= 0)
             self.lines.append((text, self._tags, self._linked, inside))
             self._tags = self._linked = self._dropped = 0
         self._text = []
@@ -70,24 +129,29 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.flush()
             # An open paragraph ends where the next block begins.
-            if any(t == "p" for t, _, _ in self.stack):
+            if any(e[0] == "p" for e in self.stack):
                 self._close("p")
         elif tag == "br":
             self._text.append(" ")
         self._tags += 1
         if tag in VOID:
             return
-        names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v
-                 for w in _NAME_PARTS.findall(v)}
-        in_article = any(t in ARTICLES for t, _, _ in self.stack)
-        dropped = (bool(self.stack) and self.stack[-1][1]) or tag in SKIPPED or (
-            tag not in ("html", "body", "article", "main") and bool(names & MARKS)) or (
-            not in_article and (tag in HEADERS or bool(names & HEADERS)))
+        _, dropped, _, kind, marks = self.stack[-1] if self.stack else ("", False, -1, PAGE, ())
+        in_article = any(e[0] in ARTICLES for e in self.stack)
+        if tag in UNREAD:
+            dropped, kind = True, NEVER
+        elif tag in SKIPPED or not in_article and tag in HEADERS or (
+                tag not in ("html", "body", "article", "main") and _marked(tag, attrs, in_article)):
+            dropped = dropped or self.marked not in self.spared
+            marks += (self.marked,)
+            self.marked += 1
+        if kind != NEVER and (tag in ASIDES or tag in ARTICLES):
+            kind = ARTICLE if tag in ARTICLES else BESIDE
         region = -1
         if tag in REGIONS:
             region = len(self.regions)
             self.regions.append(tag)
-        self.stack.append((tag, dropped, region))
+        self.stack.append((tag, dropped, region, kind, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -105,14 +169,26 @@ class _Lines(HTMLParser):
                 return  # a stray end tag does not close the region around it
 
     def handle_data(self, data: str) -> None:
-        if self.stack and self.stack[-1][1]:
+        _, dropped, _, kind, marks = self.stack[-1] if self.stack else ("", False, -1, PAGE, ())
+        linked = any(e[0] == "a" for e in self.stack[-4:])
+        if kind >= PAGE and not linked and (size := len(data.strip())):
+            self.held[kind, marks] += size
+        if dropped:
             self._dropped += len(data)
             return
         self._text.append(data)
-        if any(t == "a" for t, _, _ in self.stack[-4:]):
+        if linked:
             self._linked += len(data)
 
 
+def _read(html: str, spared: set[int]) -> _Lines:
+    parser = _Lines(spared)
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    return parser
+
+
 def _smooth(weights: np.ndarray) -> np.ndarray:
     reach = np.arange(-int(3 * SIGMA), int(3 * SIGMA) + 1)
     kernel = np.exp(-reach**2 / (2 * SIGMA**2))
@@ -129,10 +205,10 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    parser = _Lines()
-    parser.feed(_CUT_TAG.sub("", html))
-    parser.close()
-    parser.flush()
+    html = _CUT_TAG.sub("", html)
+    parser = _read(html, set())
+    if spared := _holders(parser.held):
+        parser = _read(html, spared)
     lines = parser.lines
     kept = np.array([bool(text) for text, *_ in lines], dtype=bool)
     if not kept.any():

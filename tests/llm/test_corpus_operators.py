@@ -245,6 +245,19 @@ def test_page_text_keeps_what_stands_beside_the_longest_part(page):
     assert main_text(f"<body>{page.format(body)}</body>") == f"Title\n\nIntro\n\n{body.strip()}"
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article>{}</article></div>',
+    '<div class="layout sidebar"><div class="ad">Buy this</div><article>{}</article></div>',
+    '<form id="search"><div class="ad">Buy this</div><div>{}</div></form>',
+    '<div class="site-footer">About us</div><article>{}<div class="ad">Buy this</div></article>'])
+def test_page_text_survives_the_names_around_it(page):
+    body = ('<h2 id="related-work">Related work</h2><p>{0}</p><h2 id="search">Search</h2><p>{0}</p>'
+            '<section id="menu-planning"><p>Menus</p></section>')
+    words = "A long body of many words."
+    found = main_text(f"<body>{page.format(body.format(words))}</body>")
+    assert found == f"Related work\n\n{words}\n\nSearch\n\n{words}\n\nMenus"
+
+
 def test_url_rules(spark):
     urls = {"http://Shop.Example.com/en/1?x": ("shop.example.com", "/en/1", "example.com/en/", "block"),
             "https://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
