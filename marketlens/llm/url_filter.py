@@ -1,10 +1,10 @@
 """URL verdicts: explicit rules first, mined token combinations for the rest.
 
-The explicit rules label the addresses: blocked, or not. FP-growth mines which
-combinations of address tokens (host labels and path segments) go with being
+A label column, or else the explicit rules, say which addresses are blocked.
+FP-growth mines which combinations of address tokens (host labels and path segments) go with being
 blocked; combinations with enough support and confidence become association
-rules. Addresses without a rule count as not blocked there, so a combination
-that is common among them never blocks the rest. An inverted index from token
+rules. Without labels, addresses that no rule fits count as not blocked there,
+so a combination that is common among them never blocks the rest. An inverted index from token
 to rule finds, by a join, the rules whose tokens an unjudged address holds in
 full.
 """
@@ -74,7 +74,8 @@ def mine_rules(examples: DataFrame, min_support: float, min_confidence: float) -
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None,
                min_support: float = 0.01, min_confidence: float = 0.9,
-               id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+               id_col: str = "page_id", url_col: str = "url",
+               label_col: str | None = None) -> DataFrame:
     """Allow or block every row by its address.
 
     A rule fits its host and all subdomains when the path starts with the
@@ -84,16 +85,23 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None,
     their verdict. Other columns are ignored, and an empty table or one
     without judged addresses simply mines no rule.
 
+    ``label_col`` names a column with ``block``, ``allow`` or null. Then rules
+    are mined from the labelled rows alone. Labels are examples: they do not
+    decide the verdict of their own row.
+
     Returns page_id, host, path, rule (null without one), verdict and
     confidence (of the surest mined rule, null elsewhere).
     """
     rules = DEFAULT_RULES if rules is None else rules
     parts = (pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
-                          url_path(F.col(url_col)).alias("path"))
+                          url_path(F.col(url_col)).alias("path"),
+                          (F.col(label_col) if label_col else F.lit(None)).cast("string")
+                          .alias("label"))
              .withColumn("rule", _explicit(rules, 1))
              .withColumn("given", _explicit(rules, 0)))
+    known = F.col("label") if label_col else F.coalesce("given", F.lit("allow"))
     labelled = parts.where("host != ''").select(
-        _tokens().alias("tokens"), F.coalesce("given", F.lit("allow")).alias("verdict"))
+        _tokens().alias("tokens"), known.alias("verdict")).where("verdict is not null")
     mined = mine_rules(labelled, min_support, min_confidence)
     index = mined.select("rule_id", F.size("tokens").alias("needed"), "confidence",
                          F.explode("tokens").alias("token"))

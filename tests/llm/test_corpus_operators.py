@@ -280,6 +280,17 @@ def test_mined_url_rule_blocks_what_shares_its_tokens(spark):
     assert (row.rule, row.verdict) == (None, "block") and row.confidence >= 0.9
 
 
+def test_url_rules_are_mined_from_labels(spark):
+    # Made-up addresses. No explicit rule fits them.
+    rows = [(i, f"http://{'casino' if i % 2 else 'garden'}.org/{i}", "block" if i % 2 else "allow")
+            for i in range(100)]
+    rows += [(i, f"http://casino.org/{i}", None) for i in range(100, 300)]
+    rows += [(300, "http://garden.org/300", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, label string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, label_col="label").collect()}
+    assert {found[i] for i in range(100, 300)} == {"block"} and found[300] == "allow"
+
+
 def test_vector_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr("marketlens.llm.vector_search.BLOCK_ROWS", 300)
     monkeypatch.setattr("marketlens.llm.vector_search.LEAF", 16)
