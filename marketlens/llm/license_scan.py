@@ -5,7 +5,7 @@ same run stands in a template. A match at word w of the text and word t of
 the template votes for the diagonal w - t: an unaltered copy of the template
 puts all its votes on one diagonal, an edited copy on a few neighbouring
 ones. Neighbouring diagonals are merged and the span counts as found when the
-votes cover enough of the template.
+matching runs hold enough of the template's words.
 """
 
 from __future__ import annotations
@@ -84,8 +84,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     """License phrases and notices of every text.
 
     A phrase (two words or more) is found where all its words stand in a row.
-    A notice (four words or more) is found when runs covering at least
-    ``min_cover`` of it vote for diagonals at most ``max_drift`` words apart.
+    A notice (four words or more) is found when at least ``min_cover`` of its
+    words lie in runs that vote for diagonals at most ``max_drift`` words
+    apart. One run alone is enough only for a notice of four words.
     A null or empty text has no words and no labels. Rows repeated whole get
     equal results; rows that share an id but not the text are judged apart.
     Other columns are ignored.
@@ -125,10 +126,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                               .otherwise(1))
              .withColumn("band", F.sum("new").over(along))
              .groupBy(*document, "template", "label", "run", "runs", "band")
-             .agg(F.count_distinct("place").alias("places"),
+             .agg(F.collect_set("place").alias("places"),
                   F.min("diagonal").cast("long").alias("start"))
-             .withColumn("cover", F.col("places") / F.col("runs"))
-             .where(F.col("cover") >= F.when(phrase, 1.0).otherwise(min_cover)))
+             .withColumn("cover", F.size(F.array_distinct(F.flatten(F.transform(
+                 "places", lambda p: F.sequence(p, p + F.col("run") - 1)))))
+                 / (F.col("runs") + F.col("run") - 1))
+             .where((F.col("cover") >= F.when(phrase, 1.0).otherwise(min_cover))
+                    & (F.size("places") >= F.least(F.lit(2), "runs"))))
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(labels)), ",")

@@ -18,7 +18,7 @@ from marketlens.llm.components import connected_components
 from marketlens.llm.exact_dedup import distinct_documents, exact_duplicates
 from marketlens.llm.html_text import extract_text, main_text
 from marketlens.llm.language_id import fit_languages, identify_languages
-from marketlens.llm.license_scan import scan_licenses
+from marketlens.llm.license_scan import NOTICES, scan_licenses
 from marketlens.llm.packing import pack_documents, plan_packing
 from marketlens.llm.queries import vocabulary
 from marketlens.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -218,6 +218,14 @@ def test_licenses(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_license_notice_with_two_changed_words(spark):
+    notice = next(text for text, label in NOTICES.items() if label == "mit").split()
+    notice[7], notice[12] = "each", "our"
+    texts = [" ".join(notice), "It is licensed under a creative agreement."]
+    found = {r.doc_id: (r.labels, r.score) for r in scan_licenses(make_docs(spark, texts)).collect()}
+    assert found == {0: ("mit", (len(notice) - 2) / len(notice)), 1: ("", 0.0)}
+
+
 def test_page_texts(spark):
     page = """<html><head><title>Skip</title><script>var a = "</p>";</script></head><body>
       <header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use</div>
