@@ -8,12 +8,13 @@ training sequences. Every stage reads what the one before it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm.exact_dedup import distinct_documents
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.queries import vocabulary
-from marketlens.llm.similarity_join import similar_documents
+from marketlens.llm.similarity_join import judged_documents, text_key
 from marketlens.llm.storage import stored
 from marketlens.sources.tables import read_table
 
@@ -35,11 +36,13 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group linked by similar texts: the one with the smallest id.
 
-    Documents without an id cannot be named as copies and stay.
+    Documents without an id cannot be named as copies and stay. Different texts
+    under one id are documents of their own.
     """
-    groups = similar_documents(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = judged_documents(docs).where("not kept").select(
+        F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_text"))
+    same = (docs["doc_id"] == copies["copy_id"]) & (text_key(docs["text"]) == copies["copy_text"])
+    return docs.join(copies, same, "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, local_forest
@@ -135,7 +135,8 @@ def _index_fronts(buckets: int):
                         for a, b in zip(cuts, np.append(cuts[1:], len(order)))]
                 listing = b"".join([
                     np.array(len(sets), np.int64).tobytes(),
-                    chunk["doc_id"].to_numpy(np.int64).tobytes(), sizes.tobytes(),
+                    chunk["doc_id"].to_numpy(np.int64).tobytes(),
+                    chunk["text_key"].to_numpy(np.int64).tobytes(), sizes.tobytes(),
                     same.astype(np.int64).tobytes(), shared.astype(np.int64).tobytes(),
                     b"".join(k or bytes(16) for k in keys)])
                 rows.append((number % buckets, number, None, None, listing))
@@ -169,14 +170,14 @@ def _judge_chunk(group: pd.DataFrame) -> pd.DataFrame:
     """Size, key and outlook of every document of a chunk."""
     listing = next(x for x in group["listing"] if x is not None)
     count = int(np.frombuffer(listing, np.int64, 1)[0])
-    ids, sizes, same, shared = np.frombuffer(listing, np.int64, 4 * count, 8).reshape(4, count)
-    keys = listing[8 + 32 * count:]
+    ids, texts, sizes, same, shared = np.frombuffer(listing, np.int64, 5 * count, 8).reshape(5, count)
+    keys = listing[8 + 40 * count:]
     owners = np.frombuffer(b"".join(x for x in group["owners"] if x is not None), np.uint16)
     shared = shared + np.bincount(owners, minlength=count)
     # A partner may be smaller by a fifth, and its front then shorter.
     hopeful = (sizes > 3) & (shared > _needed(sizes) // 5)
     return pd.DataFrame({
-        "doc_id": ids, "n_shingles": sizes, "hopeful": hopeful[same],
+        "doc_id": ids, "text_key": texts, "n_shingles": sizes, "hopeful": hopeful[same],
         "set_key": [keys[16 * i:16 * i + 16] if n else None for i, n in enumerate(sizes)]})
 
 
@@ -198,7 +199,7 @@ def _hopeful_sets(texts: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataF
                                 "shingles": [sets[i].view(np.int64) for i in fresh]})
 
     # The table of sets grows with the corpus, so it is never broadcast.
-    return nodes, stored(texts.join(nodes.hint("merge"), "doc_id").mapInPandas(
+    return nodes, stored(texts.select("doc_id", "text").join(nodes.hint("merge"), "doc_id").mapInPandas(
         hashed, "node long, size long, shingles array<long>"), "sets")
 
 
@@ -288,31 +289,55 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id",
 
     Shingles are compared by 64-bit hashes.
     """
+    return judged_documents(docs, id_col, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def text_key(text: Column) -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def judged_documents(docs: DataFrame, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """The rows of ``similar_documents`` with text_key and kept.
+
+    ``kept`` is true for one text of each group, of those with the smallest
+    id, and for rows without an id or words.
+    """
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        text_key(F.col(text_col)).alias("text_key"))
     named = texts.where("doc_id is not null")
     listed = stored(
         named.mapInPandas(_index_fronts(buckets), "bucket long, chunk long, codes binary, "
                                                   "owners binary, listing binary")
         .groupBy("bucket").applyInPandas(_shared_codes,
                                          "chunk long, owners binary, listing binary")
-        .groupBy("chunk").applyInPandas(_judge_chunk, "doc_id long, n_shingles long, "
+        .groupBy("chunk").applyInPandas(_judge_chunk, "doc_id long, text_key long, n_shingles long, "
                                                       "hopeful boolean, set_key binary"), "listed")
     nodes, sets = _hopeful_sets(named, listed)
     groups = connected_components(_links(sets, _families(sets), buckets)).join(nodes, "node")
-    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("linked_id"))
-    linked = groups.join(smallest, "component").select("set_key", "linked_id")
+    smallest = groups.groupBy("component").agg(
+        F.min(F.struct("doc_id", "set_key")).alias("first"))
+    linked = groups.join(smallest, "component").select(
+        "set_key", F.col("first.doc_id").alias("linked_id"),
+        (F.col("first.set_key") == F.col("set_key")).alias("leads"))
     keys = stored(listed.where("set_key is not null").groupBy("set_key")
-                  .agg(F.min("doc_id").alias("own_id")).join(linked, "set_key", "left")
-                  .select("set_key", F.coalesce("linked_id", "own_id").alias("component_id")),
+                  .agg(F.min(F.struct("doc_id", "text_key")).alias("own"))
+                  .join(linked, "set_key", "left")
+                  .select("set_key", F.coalesce("linked_id", "own.doc_id").alias("component_id"),
+                          F.when(F.coalesce("leads", F.lit(True)), F.col("own")).alias("keeper")),
                   "components")
+    kept = F.col("set_key").isNull() | F.struct("doc_id", "text_key").eqNullSafe(F.col("keeper"))
     joined = listed.join(keys, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"), kept.alias("kept"))
     nameless = texts.where("doc_id is null").mapInPandas(
         _count_only, "doc_id long, n_shingles long, component_id long")
-    return joined.unionByName(nameless)
+    return joined.unionByName(nameless.withColumns({"text_key": F.lit(None).cast("long"),
+                                                    "kept": F.lit(True)}))
 
 
 def _count_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

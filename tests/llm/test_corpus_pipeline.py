@@ -19,6 +19,17 @@ def test_stages_keep_one_document_of_each_group(spark, odd_dir):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_near_copies_of_a_repeated_id(spark):
+    def text(word, last="end"):
+        return " ".join([*(f"{word}{i}" for i in range(60)), last])
+
+    rows = [(1, text("a")), (2, text("a", "copy")), (2, text("b")), (3, text("c")),
+            (3, text("c", "copy")), (3, text("d")), (4, text("d", "copy")), (None, text("a"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.split("0")[0]) for r in corpus_pipeline.near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=repr) == [(1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "a")]
+
+
 def test_duplicates_match_sql(spark, sf001):
     import duckdb
 
