@@ -24,6 +24,7 @@ UNDECIDED = "und"
 ORDER = 3                     # characters per run, the predicted one included
 SAMPLE_DOCS = 4_000           # labelled texts per language that a model is fitted on
 DISCOUNT = 0.75
+FEW = 20                      # calibration texts below which their own spread says little
 BATCH = 250_000               # characters scored at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -215,7 +216,8 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, slack: fl
     by the excess of a text's cross-entropy over its language's mean. Short
     texts vary more, so the excess also counts times the root of the length. A
     text is rejected when both exceed ``slack`` times the largest value met in
-    calibration.
+    calibration: in that of its language, or of all languages if its own has
+    few texts.
     Rows without text or label are left out. Without any labelled text there
     is no model (None).
     """
@@ -245,13 +247,21 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, slack: fl
     if usual:
         means = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair])
         excess = F.col("entropy") - means[F.col("lang")]
-        most = {r.lang: (r.plain, r.scaled) for r in seen.groupBy("lang").agg(
-            F.max(excess).alias("plain"), F.max(excess * F.col("root")).alias("scaled")).collect()}
+        most = {r.lang: (r.n, r.plain, r.scaled) for r in seen.groupBy("lang").agg(
+            F.count(F.lit(1)).alias("n"), F.max(excess).alias("plain"),
+            F.max(excess * F.col("root")).alias("scaled")).collect()}
+        enough = sum(n for n, *_ in most.values()) >= FEW
+
+        def limit(lang: str, kind: int) -> float:
+            n = most.get(lang, (0,))[0]
+            if n >= FEW:
+                return slack * most[lang][kind] or np.inf
+            # A single text says nothing about the spread around it.
+            return slack * max(m[kind] for m in most.values()) if n > 1 and enough else np.inf
+
         models.usual = np.array([usual.get(x, 0.0) for x in models.languages])
-        # A single text says nothing about the spread around it.
         models.excess, models.spread = (
-            np.array([slack * most.get(x, (0.0, 0.0))[i] or np.inf for x in models.languages])
-            for i in (0, 1))
+            np.array([limit(x, kind) for x in models.languages]) for kind in (1, 2))
     return models
 
 

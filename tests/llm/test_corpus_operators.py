@@ -203,6 +203,23 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert fit_languages(make_docs(spark, ["no label"])) is None
 
 
+def test_clean_texts_of_a_rare_language_are_accepted(spark, sf001):
+    # Made-up words in Greek letters stand for a language with two calibration texts.
+    draw = random.Random(3)
+    words = ["".join(draw.choice("αβγδεζηθικλμ") for _ in range(draw.randrange(2, 8)))
+             for _ in range(60)]
+    texts = [" ".join(draw.choice(words) for _ in range(60)) for _ in range(40)]
+    ids = spark.range(10**6, 10**6 + 200)
+    calibrating = "pmod(xxhash64(id, 'calibration'), 5) = 0"
+    held = [r.id for r in ids.where(calibrating).limit(2).collect()]
+    fitted = [r.id for r in ids.where(f"not {calibrating}").limit(20).collect()]
+    rare = [*zip(fitted, texts), (held[0], texts[20]), (held[1], texts[20] + " " + words[0])]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    models = fit_languages(docs.union(spark.createDataFrame([(*r, "rare") for r in rare], docs.schema)))
+    found = identify_languages(make_docs(spark, texts[21:]), models)
+    assert values(found, "lang_pred", "accepted") == [("rare", True)] * 19
+
+
 def test_licenses(spark):
     notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy of "
               "this fine software and associated documentation files")
