@@ -17,6 +17,7 @@ from marketlens.llm.html_text import extract_text
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.partition_search import nearest_neighbours
 from marketlens.llm.sentence_pieces import encode_pieces
 from marketlens.llm.similarity_join import similar_documents
 from marketlens.llm.token_files import read_token_files, write_token_files
@@ -103,3 +104,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth embedding."""
+    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), k=10)
