@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pandas as pd
@@ -173,13 +174,21 @@ def fit_router(points: np.ndarray) -> Router:
     return router
 
 
-def _sample(usable: DataFrame, rows: int) -> dict[int, np.ndarray]:
-    """Distinct vectors of a bounded sample, chosen by hash, by their length."""
-    chance = F.pmod(F.xxhash64("id", "vector"), F.lit(max(rows, 1))) < SAMPLE_ROWS
-    found: dict[int, list] = {}
-    for row in usable.where(chance).select("vector").limit(2 * SAMPLE_ROWS).toLocalIterator():
-        found.setdefault(len(row[0]), []).append(row[0])
-    return {dim: np.unique(np.array(rows), axis=0) for dim, rows in found.items()}
+def _fit(table: pa.Table) -> pa.Table:
+    """The router for the sampled vectors of one length."""
+    dim = table["dim"][0].as_py()
+    router = fit_router(np.unique(_matrix(table["vector"], dim), axis=0))
+    file = BytesIO()
+    np.savez(file, **vars(router))
+    return pa.table({"dim": pa.array([dim], pa.int32()), "router": [file.getvalue()]})
+
+
+def _routers(usable: DataFrame) -> dict[int, Router]:
+    """Routers by length of vector, each learnt in a task from a bounded sample chosen by hash."""
+    chance = F.pmod(F.xxhash64("id", "vector"), F.lit(max(usable.count(), 1))) < SAMPLE_ROWS
+    fitted = (usable.where(chance).select("dim", "vector").limit(2 * SAMPLE_ROWS)
+              .groupBy("dim").applyInArrow(_fit, "dim int, router binary").collect())
+    return {row["dim"]: Router(**np.load(BytesIO(row["router"]))) for row in fitted}
 
 
 def _filed(usable: DataFrame, routers: dict[int, Router]) -> DataFrame:
@@ -286,8 +295,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = 10, query_every: int = 100,
         F.col(id_col).cast("long").alias("id"), F.size(raw).alias("dim"),
         raw.cast("array<double>").alias("vector"),
         (F.col(id_col) % query_every == 0).alias("is_query"))
-    routers = {dim: fit_router(points) for dim, points in _sample(usable, usable.count()).items()}
-    filed = stored(_filed(usable, routers), "filed_vectors")
+    filed = stored(_filed(usable, _routers(usable)), "filed_vectors")
     asked = filed.where("routes is not null").select(
         "id", "dim", "vector", F.explode("routes").alias("part"))
     sizes = stored(_sizes(filed), "part_sizes")
