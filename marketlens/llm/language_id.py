@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.token_encoding import forget_words, small_batches
+from marketlens.llm.token_encoding import small_batches
 
 UNDECIDED = "und"
 ORDER = 3                     # characters per run, the predicted one included
 SAMPLE_DOCS = 4_000           # labelled texts per language that a model is fitted on
 DISCOUNT = 0.75
-FEW = 20                      # calibration texts below which their own spread says little
+POOLED_TEXTS = 20             # calibration texts that the spread over all languages counts for
 BATCH = 250_000               # characters scored at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -216,8 +216,8 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, slack: fl
     by the excess of a text's cross-entropy over its language's mean. Short
     texts vary more, so the excess also counts times the root of the length. A
     text is rejected when both exceed ``slack`` times the largest value met in
-    calibration: in that of its language, or of all languages if its own has
-    few texts.
+    calibration: the mean of that of its language, weighed by its texts, and
+    that of all languages, weighed as POOLED_TEXTS texts.
     Rows without text or label are left out. Without any labelled text there
     is no model (None).
     """
@@ -250,14 +250,13 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, slack: fl
         most = {r.lang: (r.n, r.plain, r.scaled) for r in seen.groupBy("lang").agg(
             F.count(F.lit(1)).alias("n"), F.max(excess).alias("plain"),
             F.max(excess * F.col("root")).alias("scaled")).collect()}
-        enough = sum(n for n, *_ in most.values()) >= FEW
+        pooled = [max(m[kind] for m in most.values()) for kind in (1, 2)]
 
         def limit(lang: str, kind: int) -> float:
-            n = most.get(lang, (0,))[0]
-            if n >= FEW:
-                return slack * most[lang][kind] or np.inf
-            # A single text says nothing about the spread around it.
-            return slack * max(m[kind] for m in most.values()) if n > 1 and enough else np.inf
+            if lang not in most:  # its usual cross-entropy is unknown
+                return np.inf
+            n, own = most[lang][0], most[lang][kind]
+            return slack * (n * own + POOLED_TEXTS * pooled[kind - 1]) / (n + POOLED_TEXTS) or np.inf
 
         models.usual = np.array([usual.get(x, 0.0) for x in models.languages])
         models.excess, models.spread = (
@@ -273,7 +272,6 @@ def _prediction(models: LanguageModels, text: Column) -> Column:
 
 def _predictor(models: LanguageModels):
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        forget_words()
         names = np.array(models.languages, dtype=object)
         for batch in batches:
             entropy, letters = models.cross_entropy(batch.tolist())

@@ -23,6 +23,7 @@ from marketlens.llm.packing import pack_documents, plan_packing
 from marketlens.llm.queries import vocabulary
 from marketlens.llm.sentence_pieces import decode_pieces, encode_pieces
 from marketlens.llm.similarity_join import similar_documents
+from marketlens.llm.token_encoding import read_vocabulary, word_encoder
 from marketlens.llm.token_files import (TokenFile, pack_ids, read_token_files, unpack_ids,
                                         write_token_files)
 from marketlens.llm.url_filter import judge_urls
@@ -135,11 +136,24 @@ def whole_text_ids(name, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
     return [np.array([*e.ids, 0], "<u4") for e in
             tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_word_by_word_ids_equal_those_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr("marketlens.llm.token_encoding.KEPT_WORDS", 50)
+    draw = random.Random(5)
+    pieces = ["ab", "Éa", " ", " ", "'s", "\n", ".", "!?", "\xa0", "7", "<|endoftext|>", "<|", "ſ", "漢",
+              "\u0301", "\x1c", "\0", "\r"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(3_000)]
+    texts += ["x" * 5_000, "<|startoftext|> a<|endoftext|>b  <|endoftext|>"]
+    path = vocabulary(name)
+    encoded = word_encoder(path, read_vocabulary(path))(texts)
+    assert [[*np.frombuffer(e, "<u4"), 0] for e in encoded] == [
+        x.tolist() for x in whole_text_ids(name, texts)]
+
+
 def test_token_files_hold_the_ids_in_document_order(spark):
     texts = [*odd_texts(), "a   b \n\n c ", "naïve café, 3.5", "<|endoftext|>", "tab\tand\0nul"]
     ids = list(range(len(texts)))[::-1]

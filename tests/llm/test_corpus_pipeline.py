@@ -19,6 +19,26 @@ def test_stages_keep_one_document_of_each_group(spark, odd_dir):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_the_whole_pipeline_packs_what_its_stages_keep(spark, odd_dir):
+    rows = corpus_pipeline.run(spark, odd_dir).collect()
+    assert len({r.doc_id for r in rows}) > 100
+    ends: dict[int, int] = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 2048
+
+
+def test_stages_keep_columns_named_like_their_own(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr(
+        "*", "-7.5D score", "'x' lang_pred", "0 entropy", "false accepted", "'k' text_key", "1 kept")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, sf001)
+        assert left.columns == docs.columns and left.count() > 0.8 * docs.count()
+        assert left.where("score = -7.5 and lang_pred = 'x' and not accepted").count() == left.count()
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
 def test_near_copies_of_a_repeated_id(spark):
     def text(word, last="end"):
         return " ".join([*(f"{word}{i}" for i in range(60)), last])
