@@ -24,8 +24,8 @@ def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents without letters go, and those stranger than any labelled text.
     """
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where("accepted").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return identify_languages(rows, fit_languages(docs)).where("accepted").select("document.*")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
