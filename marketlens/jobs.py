@@ -31,15 +31,16 @@ STREAMS = {
     "price_month_means": "start_price_month_means",
 }
 
-QUERY_MODULES = ["churn_profile", "churn_features", "churn_model", "market", "states", "survey"]
+QUERY_MODULES = ["churn_profile", "churn_features", "churn_model", "market", "states", "survey",
+                 "survey_models"]
 
 
 def load(spark, input_dir: str, output_dir: str, file_format: str = "parquet") -> dict:
     """Write the typed tables and quarantines of all raw inputs and report their rows.
 
     Each input is a file or folder named after its table, ending in
-    ``.parquet`` or, as headed text with the same columns, in ``.csv``.
-    An empty text in CSV counts as missing.
+    ``.parquet`` or, as headed text, in ``.csv``. CSV records that don't fit
+    their table are written to ``NAME_bad_records`` with their text.
     """
     from marketlens import sources
     from marketlens.sources import loaders
@@ -50,16 +51,20 @@ def load(spark, input_dir: str, output_dir: str, file_format: str = "parquet") -
             ("price_history", "price_history", loaders.load_price_history_from),
             ("registrations", "registrations", loaders.load_registrations_from),
             ("survey_answers", "respondents", loaders.load_survey_from)):
+        report[name] = {"source": source, "bad_records": 0}
         if file_format == "csv":
-            raw = sources.read_csv(spark, os.path.join(input_dir, f"{source}.csv"),
-                                   sources.SCHEMAS[source])
+            delivered = sources.import_csv(spark, os.path.join(input_dir, f"{source}.csv"),
+                                           sources.SCHEMAS[source])
+            raw, bad = delivered.valid, os.path.join(output_dir, f"{source}_bad_records")
+            sources.write_table(delivered.quarantine, bad)
+            report[name]["bad_records"] = spark.read.parquet(bad).count()
         else:
             raw = sources.read_table(spark, input_dir, source)
         loaded = loader(raw)
         loaded.write(output_dir, name)
         written = spark.read.parquet(os.path.join(output_dir, name)).count()
         quarantined = spark.read.parquet(os.path.join(output_dir, f"{name}_quarantine")).count()
-        report[name] = {"source": source, "rows": written, "quarantined": quarantined}
+        report[name].update(rows=written, quarantined=quarantined)
         if loaded.stats:
             report[name].update(sources.registration_load_report(loaded))
     return report

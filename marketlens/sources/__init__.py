@@ -1,5 +1,6 @@
 """Readers, writers, declared schemas and validating loaders."""
 
+from marketlens.sources.csv_import import import_csv
 from marketlens.sources.loaders import (
     Loaded,
     load_accounts,
@@ -11,7 +12,6 @@ from marketlens.sources.loaders import (
 from marketlens.sources.tables import (
     SCHEMAS,
     SURVEY_ATTRIBUTES,
-    read_csv,
     read_table,
     table_path,
     write_csv,
@@ -19,7 +19,7 @@ from marketlens.sources.tables import (
 )
 
 __all__ = [
-    "Loaded", "SCHEMAS", "SURVEY_ATTRIBUTES", "load_accounts", "load_price_history",
-    "load_registrations", "load_survey", "read_csv", "read_table", "registration_load_report",
+    "Loaded", "SCHEMAS", "SURVEY_ATTRIBUTES", "import_csv", "load_accounts", "load_price_history",
+    "load_registrations", "load_survey", "read_table", "registration_load_report",
     "table_path", "write_csv", "write_table",
 ]

@@ -92,28 +92,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_value: str | None = None) -> DataFrame:
-    """Read a headed CSV file or folder.
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows as a headed CSV folder that `import_csv` reads back unchanged.
 
-    With a schema nothing is inferred. Without one types are inferred, a
-    byte-order mark is stripped and a blank header becomes ``_c0``. Paths
-    without a file extension are fine.
+    Null is an empty field and an empty text is quoted; microseconds stay.
     """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as a headed CSV folder, keeping blanks around texts and microseconds."""
     (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("escape", '"')
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 

@@ -27,7 +27,7 @@ def test_load_writes_clean_tables_and_quarantines(spark, odd_dir):
 def test_load_gives_the_same_tables_from_csv_and_parquet(spark, odd_dir):
     source, a, b = (tempfile.mkdtemp(prefix="load-csv-") for _ in range(3))
     for name in ("accounts", "price_history", "registrations", "survey_answers"):
-        rows = read_table(spark, odd_dir, name).replace("", None)  # CSV has no empty texts
+        rows = read_table(spark, odd_dir, name)
         write_csv(rows, os.path.join(source, f"{name}.csv"))
         rows.write.parquet(os.path.join(source, f"{name}.parquet"))
     assert jobs.load(spark, source, a, "csv") == jobs.load(spark, source, b)
