@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import col, nan_to_null
 from marketlens.operators.parallel import spread
-from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.quantiles import exact_quantiles, weighted_quantiles
 
+KERNEL_REACH = 39  # bandwidths beyond which a normal density is 0 in double precision
 MAX_GROUPS = 10000  # groups whose shape numbers may be collected to the driver
 
 
@@ -82,13 +83,14 @@ def _grid_counts(spark, grid_rows: list[tuple], grid_cols: list[str], counts: Da
 
 
 def grouped_histogram(long: DataFrame, group: str, value: str, bins_by_group: dict,
-                      edges_by_group: dict, extra_keys: dict[str, Sequence] | None = None
-                      ) -> DataFrame:
+                      edges_by_group: dict, extra_keys: dict[str, Sequence] | None = None,
+                      weight: str | None = None) -> DataFrame:
     """Equal-width histogram per group, with given edges and bin counts.
 
     ``edges_by_group`` maps group -> (lo, hi); ``bins_by_group`` group -> bins.
     ``extra_keys`` adds fixed-level key columns (e.g. a class label) to the
-    grid. Output: group, bin, bin_lo, bin_hi, extra keys..., count.
+    grid. Each row counts as ``weight`` rows, if given. Output: group, bin,
+    bin_lo, bin_hi, extra keys..., count.
     """
     spark = long.sparkSession
     extra_keys = extra_keys or {}
@@ -99,7 +101,7 @@ def grouped_histogram(long: DataFrame, group: str, value: str, bins_by_group: di
     keys = [group, "bin", *extra_keys]
     counts = (long.where(F.col(group).isin(list(edges_by_group)))
               .withColumn("bin", bin_index(F.col(value), lo, width, nbins))
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("count")))
+              .groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("count")))
     grid_rows = []
     for g, (glo, ghi) in edges_by_group.items():
         nb = bins_by_group[g]
@@ -216,16 +218,25 @@ def kernel_density(long: DataFrame, group: str, value: str, points: int = 200,
     step = lookup(F.col(group), {g: p[3] for g, p in params.items()})
     h = lookup(F.col(group), {g: p[1] for g, p in params.items()})
     n_col = lookup(F.col(group), {g: p[0] for g, p in params.items()})
-    # Each value adds its kernel to every grid point: the grid index is a
-    # generated column, and the sums combine map-side (points x groups keys),
-    # so only one small partial row per key and task is shuffled.
-    values = spread(long.where(F.col(group).isin(list(params))).select(group, value))
+    # Equal values are counted once. Each adds its kernel to the grid points in
+    # reach; the sums combine map-side (points x groups keys), so only one
+    # small partial row per key and task is shuffled.
+    counted = (long.where(F.col(group).isin(list(params)))
+               .groupBy(group, F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_w")))
+    values = spread(counted).select("*", start.alias("_a"), step.alias("_d"), h.alias("_h"))
+    nearest = F.least(F.greatest(F.round((F.col("_x") - F.col("_a")) / F.col("_d")), F.lit(0)),
+                      F.lit(points - 1)).cast("int")
+    reach = F.least(F.ceil(F.col("_h") * KERNEL_REACH / F.col("_d")), F.lit(points)).cast("int")
     data = values.select(
-        group, F.col(value).alias("_x"), start.alias("_a"), step.alias("_d"), h.alias("_h"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_j"))
+        group, "_x", "_w", "_a", "_d", "_h",
+        F.explode(F.sequence(F.greatest(nearest - reach, F.lit(0)),
+                             F.least(nearest + reach, F.lit(points - 1)))).alias("_j"))
     grid_x = F.col("_a") + F.col("_j") * F.col("_d")
-    sums = data.groupBy(group, "_j").agg(
-        F.sum(F.exp(-0.5 * F.pow((grid_x - F.col("_x")) / F.col("_h"), 2))).alias("_k"))
+    kernel = F.exp(-0.5 * F.pow((grid_x - F.col("_x")) / F.col("_h"), 2))
+    empty = spark.createDataFrame([(g,) for g in params], long.select(group).schema).select(
+        group, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_j"), F.lit(0.0).alias("_k"))
+    sums = (data.select(group, "_j", (F.col("_w") * kernel).alias("_k")).unionByName(empty)
+            .groupBy(group, "_j").agg(F.sum("_k").alias("_k")))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     return sums.select(group, (F.col("_j") + 1).cast("int").alias("point"),
                        (start + F.col("_j") * step).alias("x"),
@@ -258,9 +269,12 @@ def grouped_approx_quantiles(long: DataFrame, group: str | Sequence[str], value:
                                       for i, q in enumerate(quantiles)])
 
 
-def box_fences(long: DataFrame, group: str, value: str, whis: float = 1.5) -> dict:
+def box_fences(long: DataFrame, group: str, value: str, whis: float = 1.5,
+               weight: str | None = None) -> dict:
     """Per group: n, q1, median, q3 and the fences q1 - whis*IQR, q3 + whis*IQR."""
-    quartiles = exact_quantiles(long, group, value, (0.25, 0.5, 0.75))
+    at = (0.25, 0.5, 0.75)
+    quartiles = (weighted_quantiles(long, group, value, weight, at) if weight
+                 else exact_quantiles(long, group, value, at))
     if len(quartiles) > MAX_GROUPS:
         raise ValueError(f"box_fences: more than {MAX_GROUPS} groups")
     out = {}
@@ -271,21 +285,24 @@ def box_fences(long: DataFrame, group: str, value: str, whis: float = 1.5) -> di
     return out
 
 
-def box_stats_long(long: DataFrame, group: str, value: str, whis: float = 1.5) -> DataFrame:
+def box_stats_long(long: DataFrame, group: str, value: str, whis: float = 1.5,
+                   weight: str | None = None) -> DataFrame:
     """Box-plot numbers per group of a long (group, value) table.
 
     Whiskers sit at the furthest values within ``whis`` IQR of the box;
-    outliers count every value beyond them.
+    outliers count every value beyond them. ``weight`` names a column with the
+    number of equal rows that a row of distinct points stands for.
     """
-    long = long.select(group, value).persist(StorageLevel.MEMORY_AND_DISK)
+    long = long.select(group, value, *[weight] * bool(weight)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _box_stats_long(long, group, value, whis)
+        return _box_stats_long(long, group, value, whis, weight)
     finally:
         long.unpersist()
 
 
-def _box_stats_long(long: DataFrame, group: str, value: str, whis: float) -> DataFrame:
-    fences = box_fences(long, group, value, whis)
+def _box_stats_long(long: DataFrame, group: str, value: str, whis: float,
+                    weight: str | None) -> DataFrame:
+    fences = box_fences(long, group, value, whis, weight)
     spark = long.sparkSession
     if not fences:
         return spark.createDataFrame([], f"{group} string, n bigint, q1 double, median double, "
@@ -297,7 +314,8 @@ def _box_stats_long(long: DataFrame, group: str, value: str, whis: float) -> Dat
     agg = long.where(F.col(group).isin(list(fences))).groupBy(group).agg(
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count_if((v < lo) | (v > hi)).alias("outliers"))
+        F.sum(F.when((v < lo) | (v > hi), F.col(weight) if weight else F.lit(1)).otherwise(0))
+        .cast("bigint").alias("outliers"))
     q = {k: lookup(F.col(group), {g: f[k] for g, f in fences.items()})
          for k in ("n", "q1", "median", "q3")}
     out = agg.select(group, q["n"].cast("bigint").alias("n"),

@@ -7,9 +7,11 @@ aggregation; wide results are built from a single aggregated row with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -149,14 +151,12 @@ def frequency_ranks(df: DataFrame, columns: Sequence[str], name: str = "customer
         F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("value"))
         for c in columns]))).where(F.col("value").isNotNull())
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias(name))
-    from pyspark.sql import Window
     w = Window.partitionBy("column").orderBy(F.col(name).desc(), F.col("value").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def class_share(df: DataFrame, label: str, name: str = "customers") -> DataFrame:
     """Each label value's row count and percentage of all rows (null is a value)."""
-    from pyspark.sql import Window
     counts = df.groupBy(col(label)).agg(F.count(F.lit(1)).alias(name))
     total = F.sum(name).over(Window.partitionBy())
     return counts.withColumn("pct", F.lit(100.0) * F.col(name) / total)
@@ -235,7 +235,6 @@ def mosaic_shares(df: DataFrame, row: str, column: str, name: str = "respondents
 
     Every (row, column) pair of values seen anywhere appears, with 0 counts.
     """
-    from pyspark.sql import Window
     # Pivot fills every (row, column) pair seen anywhere; the column levels
     # are collected by the pivot itself and capped by Spark's pivot limit.
     wide = df.groupBy(col(row).alias(row)).pivot(column).agg(F.count(F.lit(1)))
@@ -253,31 +252,29 @@ def mosaic_shares(df: DataFrame, row: str, column: str, name: str = "respondents
     )
 
 
-def _gram_sums(cols: Sequence[str], shift: Sequence[float]):
-    """Per partition: masked Gram sums of the shifted columns, one row per (a, b)."""
-    import numpy as np
-    import pandas as pd
-
-    p = len(cols)
-    shift_arr = np.asarray(shift, dtype=float)
-
-    def partial(batches):
-        acc = np.zeros((6, p, p))
-        for pdf in batches:
-            x = pdf[list(cols)].to_numpy(dtype=float, na_value=np.nan)
-            m = ~np.isnan(x)
-            x = np.where(m, x - shift_arr, 0.0)
-            mf = m.astype(float)
-            acc[0] += mf.T @ mf               # rows where both are present
-            acc[1] += x.T @ mf                # sum of a where b present
-            acc[3] += (x * x).T @ mf          # sum of a^2 where b present
-            acc[5] += x.T @ x                 # sum of a * b
-        a_idx, b_idx = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-        yield pd.DataFrame({
-            "a": a_idx.ravel().astype("int32"), "b": b_idx.ravel().astype("int32"),
-            "n": acc[0].ravel(), "sa": acc[1].ravel(), "sb": acc[1].T.ravel(),
-            "saa": acc[3].ravel(), "sbb": acc[3].T.ravel(), "sab": acc[5].ravel(),
-        })
+def _pair_moments(p: int):
+    """Per partition and pair of columns: rows with both, their means and centred sums."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shift, n, sa, saa, sab = None, *np.zeros((4, p, p))
+        for batch in batches:
+            x = batch.to_numpy(dtype=float, na_value=np.nan)
+            there = ~np.isnan(x)
+            if shift is None:  # near the means, so that little is lost when they are taken off
+                shift = np.where(there, x, 0).sum(axis=0) / np.maximum(there.sum(axis=0), 1)
+            x, there = np.where(there, x - shift, 0.0), there.astype(float)
+            n += there.T @ there
+            sa += x.T @ there
+            saa += (x * x).T @ there
+            sab += x.T @ x
+        if shift is None:
+            return
+        rows = np.maximum(n, 1)
+        caa = saa - sa * sa / rows
+        caa[caa <= 1e-9 * saa] = 0
+        a, b = np.indices((p, p), dtype="int32")
+        yield pd.DataFrame({k: v.ravel() for k, v in {
+            "a": a, "b": b, "n": n, "ma": sa / rows + shift[:, None], "mb": (sa / rows + shift[:, None]).T,
+            "caa": caa, "cbb": caa.T, "cab": sab - sa * sa.T / rows}.items()})
     return partial
 
 
@@ -285,32 +282,30 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None,
                        exclude: Sequence[str] = ()) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns, pairwise complete.
 
-    Each partition multiplies its block of (mean-shifted) values and
-    presence masks into six p x p sums: rows where both columns are present,
-    and the masked sums of a, b, a^2, b^2 and a*b. Spark adds the blocks by
-    (a, b), so the work is one scan plus a p^2-row aggregate however many
-    rows the table has. Shifting by the column mean first keeps the sums
-    well conditioned. r is null for fewer than two rows or a constant column.
+    One pass over the rows: each partition gives the means of its values and
+    the sums of their products around these means, one row per pair of columns,
+    and Spark merges them. r is null for fewer than two rows or a constant column.
     """
     if cols is None:
         cols = [f.name for f in df.schema.fields
                 if isinstance(f.dataType, NumericType) and f.name not in exclude]
     cols = list(cols)
     data = df.select(*[present(df, c).cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
-    keys = [f"_c{i}" for i in range(len(cols))]
-    means = data.agg(*[F.avg(k) for k in keys]).first()
-    shift = [float(v) if v is not None else 0.0 for v in means]
-    sums = data.mapInPandas(_gram_sums(keys, shift),
-                            "a int, b int, n double, sa double, sb double, saa double, "
-                            "sbb double, sab double")
-    total = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in
-                                         ("n", "sa", "sb", "saa", "sbb", "sab")])
+    moments = data.mapInPandas(_pair_moments(len(cols)), "a int, b int, n double, ma double, "
+                                                         "mb double, caa double, cbb double, cab double")
+    pair = Window.partitionBy("a", "b")
+    away = {m: F.col(m) - F.sum(F.col("n") * F.col(m)).over(pair) / F.sum("n").over(pair)
+            for m in ("ma", "mb")}
+    merged = moments.where("n > 0").select("*", away["ma"].alias("da"), away["mb"].alias("db"))
+    total = merged.groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.max(F.abs("ma")).alias("ma"), F.max(F.abs("mb")).alias("mb"),
+        *[F.sum(F.col(f"c{x}{y}") + F.col("n") * F.col(f"d{x}") * F.col(f"d{y}")).alias(f"c{x}{y}")
+          for x, y in ("aa", "bb", "ab")])
     n = F.col("n")
-    va = n * F.col("saa") - F.col("sa") * F.col("sa")
-    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
-    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
-    ok = (n >= 2) & (va > F.lit(1e-9) * n * F.col("saa")) & (vb > F.lit(1e-9) * n * F.col("sbb"))
-    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
+    ok = (n >= 2) & (F.col("caa") > 1e-24 * n * F.col("ma") ** 2) & (F.col("caa") > 0) \
+        & (F.col("cbb") > 1e-24 * n * F.col("mb") ** 2) & (F.col("cbb") > 0)
+    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cab") / F.sqrt(
+        F.col("caa") * F.col("cbb")))))
     r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
     names = F.array(*[F.lit(c) for c in cols])
     return total.select(F.element_at(names, F.col("a") + 1).alias("a"),

@@ -140,6 +140,28 @@ def exact_order_statistics(long: DataFrame, group: str, value: str,
     return answers
 
 
+def weighted_quantiles(points: DataFrame, group: str, value: str, weight: str,
+                       quantiles: Sequence[float]) -> dict:
+    """`exact_quantiles` of values that each stand for ``weight`` equal rows.
+
+    Made for tables of distinct points, such as answer patterns: the points of
+    a group are sorted in one task.
+    """
+    run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    reached = (points.groupBy(group, value).agg(F.sum(weight).alias("_w"))
+               .select(group, value, F.sum("_w").over(run).alias("_reached"),
+                       F.sum("_w").over(Window.partitionBy(group)).alias("_n")))
+    at = [(F.col("_n") - 1) * F.lit(float(q)) for q in quantiles]
+    rows = reached.groupBy(group).agg(F.first("_n").alias("n"), *[
+        F.struct(*[F.min(F.when(F.col("_reached") > side(h), F.col(value))).alias(name)
+                   for name, side in (("lo", F.floor), ("hi", F.ceil))],
+                 F.first(h - F.floor(h)).alias("part")).alias(f"q{i}")
+        for i, h in enumerate(at)]).collect()
+    return {r[0]: {"n": int(r["n"]), **{
+        q: r[f"q{i}"].lo + (r[f"q{i}"].hi - r[f"q{i}"].lo) * r[f"q{i}"].part
+        for i, q in enumerate(quantiles)}} for r in rows}
+
+
 def exact_quantiles(long: DataFrame, group: str, value: str,
                     probs: Sequence[float]) -> dict:
     """Linear-interpolated quantiles at position (n - 1)p per group.

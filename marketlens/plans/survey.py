@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from marketlens.functions import md5_uniform, poisson1_quantile
+from marketlens.functions import map_values, md5_uniform, poisson1_quantile
 from marketlens.operators import distributions as dist
 from marketlens.operators import encoding, kmeans, mixture, pca, profile
 from marketlens.operators.parallel import spread
@@ -156,11 +156,12 @@ def survey_segment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distances_long(resp: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
+    """Distance of each answer pattern in each solution, weighed by its respondents."""
     structs = []
     for k, c in sorted(centers.items()):
         _, d = kmeans.nearest(ATTRS, c)
         structs.append(F.struct(F.lit(k).alias("k"), d.alias("distance")))
-    return resp.select(F.inline(F.array(*structs)))
+    return kmeans.pattern_table(resp, ATTRS).select("weight", F.inline(F.array(*structs)))
 
 
 def segment_distance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +171,7 @@ def segment_distance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     long = _distances_long(resp, centers).where(F.col("distance") <= 1.0)
     ks = sorted(centers)
     return dist.grouped_histogram(long, "k", "distance", {k: 10 for k in ks},
-                                  {k: (0.0, 1.0) for k in ks}).select(
+                                  {k: (0.0, 1.0) for k in ks}, weight="weight").select(
         F.col("k").cast("int"), "bin", "bin_lo", "bin_hi", "count")
 
 
@@ -182,21 +183,22 @@ def segment_distance_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     largest = {r["k"]: r["m"] for r in long.groupBy("k").agg(F.max("distance").alias("m"))
                .collect()}
     scale = dist.lookup(F.col("k"), {k: float(v) for k, v in largest.items()})
-    rel = long.select("k", F.when(scale > 0, F.col("distance") / scale).otherwise(F.lit(0.0))
+    rel = long.select("k", "weight", F.when(scale > 0, F.col("distance") / scale).otherwise(F.lit(0.0))
                       .alias("value"))
-    return dist.box_stats_long(rel, "k", "value").withColumn("k", F.col("k").cast("int"))
+    return dist.box_stats_long(rel, "k", "value", weight="weight").withColumn("k", F.col("k").cast("int"))
 
 
 def segment_solution_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of respondents with the same segment number in two solutions (2..8)."""
     resp = respondents(spark, base_dir)
     centers = _centroids(spark, base_dir, range(2, 9))
-    labels = resp.select(*[kmeans.nearest(ATTRS, c)[0].alias(f"s{k}")
-                           for k, c in sorted(centers.items())])
+    labels = kmeans.pattern_table(resp, ATTRS).select("weight", *[
+        kmeans.nearest(ATTRS, c)[0].alias(f"s{k}") for k, c in sorted(centers.items())])
     ks = sorted(centers)
     pairs = [(a, b) for i, a in enumerate(ks) for b in ks[i + 1:]]
-    agg = labels.agg(*[F.avg((F.col(f"s{a}") == F.col(f"s{b}")).cast("double")).alias(f"p{a}_{b}")
-                       for a, b in pairs])
+    same = [F.sum(F.when(F.col(f"s{a}") == F.col(f"s{b}"), F.col("weight")).otherwise(0.0))
+            for a, b in pairs]
+    agg = labels.agg(*[(s / F.sum("weight")).alias(f"p{a}_{b}") for s, (a, b) in zip(same, pairs)])
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(a).alias("k_a"), F.lit(b).alias("k_b"), F.col(f"p{a}_{b}").alias("agreement"))
         for a, b in pairs])))
@@ -372,13 +374,13 @@ def segment_descriptors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean visit-frequency, liking and gender codes and mean liking per segment."""
     raw = read_table(spark, base_dir, "survey_answers")
     deduped = raw.distinct()
-    vocab = encoding.vocabularies(deduped, ["VisitFrequency", "Like", "Gender"])
+    codes = encoding.level_codes(deduped, ["VisitFrequency", "Like", "Gender"])
     checked = survey_checked(raw)
     centers = _centroids(spark, base_dir, [SEGMENTS])[SEGMENTS]
     complete = checked.where(F.col("_bad_column").isNull()).select(
         *[F.when(F.col(a) == "Yes", 1).otherwise(0).alias(a) for a in ATTRS],
         "VisitFrequency", "Like", "Gender", like_number(F.col("Like")).alias("like_n"))
-    coded = encoding.label_encode(complete, ["VisitFrequency", "Like", "Gender"], vocab)
+    coded = encoding.label_encode(complete, ["VisitFrequency", "Like", "Gender"], codes)
     seg = _assign(coded, centers)
     return seg.groupBy("segment").agg(
         F.count(F.lit(1)).alias("respondents"),
@@ -405,10 +407,6 @@ def segment_gender_mosaic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- what drives liking
 
-def _visits(answer):
-    return F.element_at(F.create_map(*[F.lit(x) for pair in VISIT_CODES.items() for x in pair]), answer)
-
-
 def perception_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares effect of each perception on liking and on visits, others held equal.
 
@@ -419,7 +417,7 @@ def perception_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     resp = respondents(spark, base_dir)
     long = resp.select(*ATTRS, F.inline(F.array(
         F.struct(F.lit("liking").alias("outcome"), F.col("like_n").alias("y")),
-        F.struct(F.lit("visits").alias("outcome"), _visits(F.col("VisitFrequency")).alias("y")))))
+        F.struct(F.lit("visits").alias("outcome"), map_values(F.col("VisitFrequency"), VISIT_CODES).alias("y")))))
     sums = (long.where("y is not null").groupBy("outcome", *ATTRS)
             .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"),
                  F.sum(F.col("y") * F.col("y")).alias("squares")).toPandas())
@@ -447,7 +445,7 @@ def perception_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visit_answers_without_code(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visit answers that no number of visits is known for, with their respondents."""
-    resp = respondents(spark, base_dir).where(_visits(F.col("VisitFrequency")).isNull())
+    resp = respondents(spark, base_dir).where(map_values(F.col("VisitFrequency"), VISIT_CODES).isNull())
     return resp.groupBy(F.col("VisitFrequency").alias("answer")).agg(
         F.count(F.lit(1)).alias("respondents"))
 

@@ -108,6 +108,49 @@ def test_label_encode_sorts_text(spark):
     assert [r["v"] for r in encoding.label_encode(df, ["v"]).collect()] == [0, 1, 2, 3, None]
 
 
+def test_label_codes_of_many_levels(spark):
+    df = spark.range(50_000, numPartitions=5).selectExpr(
+        "id", "concat('k', lpad(id * 7919 % 50000, 5, '0')) name", "-(id div 2) size", "id Same")
+    codes = encoding.label_encode(df.unionByName(df), ["name", "size"])
+    assert codes.columns == df.columns and codes.count() == 100_000
+    assert codes.where("name != id * 7919 % 50000 or size != 24999 - id div 2 or Same != id").isEmpty()
+
+
+def test_summaries_of_weighted_points_equal_those_of_rows(spark):
+    rows = spark.range(997).selectExpr("id % 3 g", "cast(id * id % 17 as double) v")
+    points = rows.groupBy("g", "v").agg(F.count("*").cast("double").alias("w"))
+    plain, weighted = (sorted(map(tuple, distributions.box_stats_long(*args).collect())) for args in
+                       ((rows, "g", "v"), (points, "g", "v", 1.5, "w")))
+    assert plain == weighted
+    shape = ({g: 4 for g in range(3)}, {g: (0.0, 16.0) for g in range(3)})
+    plain, weighted = (sorted(map(tuple, distributions.grouped_histogram(*args).collect())) for args in
+                       ((rows, "g", "v", *shape), (points, "g", "v", *shape, None, "w")))
+    assert plain == weighted
+
+
+def test_density_reaches_the_whole_grid(spark):
+    values = np.concatenate([np.zeros(400), np.arange(50) / 50, [1000.0]])
+    df = spark.createDataFrame([("a", float(v)) for v in values], "g string, v double")
+    found = {r.point: (r.x, r.density) for r in distributions.kernel_density(df, "g", "v", points=30).collect()}
+    h = values.std(ddof=1) * len(values) ** -0.2 / 1
+    grid = np.linspace(0, 1000, 30)
+    want = np.exp(-0.5 * ((grid[:, None] - values) / h) ** 2).sum(axis=1) / len(values) / h / np.sqrt(2 * np.pi)
+    assert [found[i + 1][0] for i in range(30)] == pytest.approx(grid)
+    assert [found[i + 1][1] for i in range(30)] == pytest.approx(want, rel=1e-9, abs=1e-300)
+
+
+def test_correlations_of_large_values_over_partitions(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(600, 1)) + draw.normal(size=(600, 3)) + [1e6, -1e6, 0]
+    x = x[x[:, 0].argsort()]
+    df = spark.createDataFrame([[*map(float, r), 0.1 + 0.2] for r in x], ["a", "b", "c", "same"])
+    found = {(r.a, r.b): r.r for r in profile.correlation_matrix(df.repartition(7)).collect()}
+    want = np.corrcoef(x.T)
+    for i, a in enumerate("abc"):
+        assert [found[a, b] for b in "abc"] == pytest.approx(list(want[i]), rel=1e-7)
+        assert found[a, "same"] is None and found["same", "same"] is None
+
+
 def test_first_last_delta_and_signed_monthly_max(spark):
     # Made-up price rows: one customer, four months, the first and last empty.
     rows = [("c", "2015-01-01", None, None), ("c", "2015-02-01", 5.0, 10.0),
