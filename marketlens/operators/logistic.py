@@ -42,8 +42,7 @@ def _merged_triangle(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
         return pd.DataFrame({"r": [_triangle(np.vstack([r.reshape(width, width) for r in part["r"]])).ravel()]})
 
     triangles = rows.select(*[col(c) for c in features]).mapInPandas(partial, "r array<double>")
-    groups = max(1, rows.rdd.getNumPartitions() // MERGED)
-    found = (triangles.groupBy((F.monotonically_increasing_id() % groups).alias("g"))
+    found = (triangles.withColumn("g", F.floor(F.spark_partition_id() / MERGED)).groupBy("g")
              .applyInPandas(merge, "r array<double>").collect())
     return _triangle(np.vstack([np.reshape(r.r, (width, width)) for r in found]
                                or [np.zeros((width, width))]))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import distributions as dist
 from marketlens.operators import growth, profile, ranking, sketches
+from marketlens.session import scratch_path
 from marketlens.sources import load_registrations as _load_registrations
 from marketlens.sources import read_table
 
@@ -80,6 +81,60 @@ def range_by_model_year(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("vehicles"), F.avg("electric_range").alias("mean_range"))
 
 
+def completed_ranges(vehicles: DataFrame) -> DataFrame:
+    """Vehicles with missing electric ranges filled from the nearest model year of the same model.
+
+    A range of 0 is missing. It becomes the mean known range of vehicles with
+    the same make, model and vehicle type in the nearest model year that has
+    any, the earlier of two equally near; ``filled_from`` is that year. Without
+    such a year the range is null.
+    """
+    same, known = ["make", "model", "electric_vehicle_type"], F.col("electric_range") > 0
+    years = vehicles.groupBy(*same, "model_year").agg(
+        F.avg(F.when(known, F.col("electric_range"))).alias("mean"))
+    # One row per model and year, however many vehicles there are.
+    there = F.when(F.col("mean").isNotNull(), F.struct("model_year", "mean"))
+    order = Window.partitionBy(*same).orderBy("model_year")
+    earlier = F.last(there, True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.first(there, True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    years = years.select(*same, "model_year", earlier.alias("earlier"), later.alias("later"))
+    sooner = (F.col("model_year") - F.col("earlier.model_year")
+              <= F.col("later.model_year") - F.col("model_year"))
+    nearest = F.when(F.col("later").isNull() | sooner, F.col("earlier")).otherwise(F.col("later"))
+    filled = years.select(*same, "model_year", nearest.alias("nearest"))
+    return vehicles.join(filled, [*same, "model_year"]).select(
+        "dol_vehicle_id", "model_year",
+        F.when(known, F.col("electric_range")).otherwise(F.col("nearest.mean")).alias("electric_range"),
+        F.when(~known, F.col("nearest.model_year")).alias("filled_from"))
+
+
+def electric_range_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vehicle's electric range, researched or filled in.
+
+    Writes the table and, beside it, the mean range per model year before and
+    after filling (see `range_progress`).
+    """
+    folder = scratch_path(spark, "tables", "electric_ranges", unique=True)
+    completed_ranges(clean_registrations(spark, base_dir)).write.parquet(f"{folder}/vehicles")
+    found = spark.read.parquet(f"{folder}/vehicles")
+    range_progress(found).write.parquet(f"{folder}/by_model_year")
+    return found
+
+
+def range_progress(completed: DataFrame) -> DataFrame:
+    """Per model year: vehicles, and those with a range and their mean before and after filling."""
+    before = F.when(F.col("filled_from").isNull(), F.col("electric_range"))
+    return completed.groupBy("model_year").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.count(before).alias("known"),
+        F.avg(before).alias("mean_before"), F.count("electric_range").alias("known_or_filled"),
+        F.avg("electric_range").alias("mean_after"))
+
+
+def range_progress_by_model_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean electric range per model year, before and after filling in missing ranges."""
+    return range_progress(completed_ranges(clean_registrations(spark, base_dir)))
+
+
 def range_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Electric range in 30 equal-width bins, with the overall mean range."""
     vehicles = clean_registrations(spark, base_dir).select("electric_range")
@@ -343,3 +398,15 @@ DAILY_REGISTRATIONS_SQL = _V + """
 SELECT CAST(registered_at AS DATE) AS day, electric_vehicle_type AS ev_type, count(*) AS vehicles
 FROM v GROUP BY ALL
 """
+
+ELECTRIC_RANGE_COMPLETION_SQL = _V + """
+, known AS (SELECT make, model, electric_vehicle_type, model_year AS from_year, avg(electric_range) AS mean
+          FROM v WHERE electric_range > 0 GROUP BY ALL)
+SELECT dol_vehicle_id, any_value(v.model_year) AS model_year,
+       CASE WHEN any_value(electric_range) > 0 THEN any_value(electric_range)
+            ELSE arg_min(mean, (abs(from_year - v.model_year), from_year)) END AS electric_range,
+       CASE WHEN any_value(electric_range) <= 0
+            THEN arg_min(from_year, (abs(from_year - v.model_year), from_year)) END AS filled_from
+FROM v LEFT JOIN known USING (make, model, electric_vehicle_type)
+GROUP BY dol_vehicle_id
+"""

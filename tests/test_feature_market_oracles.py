@@ -33,6 +33,7 @@ CASES = [
     (mk.top_make_model_range, mk.TOP_MAKE_MODEL_RANGE_SQL, ["rank"]),
     (mk.top_county_vehicles, mk.TOP_COUNTY_VEHICLES_SQL, ["dol_vehicle_id"]),
     (mk.range_by_model_year, mk.RANGE_BY_MODEL_YEAR_SQL, ["model_year"]),
+    (mk.electric_range_completion, mk.ELECTRIC_RANGE_COMPLETION_SQL, ["dol_vehicle_id"]),
     (mk.range_histogram, mk.RANGE_HISTOGRAM_SQL, ["bin"]),
     (mk.range_kernel_density, mk.RANGE_KERNEL_DENSITY_SQL, ["point"]),
     (st.state_indicator_ranks, st.STATE_INDICATOR_RANKS_SQL, ["indicator", "state"]),
