@@ -7,7 +7,7 @@ characters per tag. The weights are smoothed
 with a Gaussian, and lines above the threshold form the content cluster. The
 text is that of the outermost article and main elements when they hold most of
 the cluster, and otherwise of the innermost element that holds all of it: all
-lines there are kept, short ones too.
+lines there are kept, short ones too, but for links alone before and after the cluster.
 """
 
 from __future__ import annotations
@@ -48,8 +48,14 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
           "th", "thead", "title", "tr", "ul"}
 ARTICLES = {"article", "main"}
+HEAD_PARTS = {"html", "head", "title", "base", "link", "meta", "script", "style", "noscript", "template"}
+# Elements whose end tag may be left out: what ends them when it starts, and where the search stops.
+_ROWS, _LISTS = {"tbody", "thead", "tfoot"}, {"ul", "ol", "menu"}
+ENDED = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+         "tr": ({"tr"}, {"table"}), **dict.fromkeys(_ROWS, (_ROWS, {"table"}))}
 REGIONS = {"html", "body", "article", "main", "section", "div", "table", "tr", "td"}
-SIGMA, HOLDS = 2.0, 0.8
+SIGMA, HOLDS, MOSTLY = 2.0, 0.8, 0.8
 # What text counts as when marked elements are searched for the article.
 NEVER, BESIDE, PAGE, ARTICLE = range(4)
 
@@ -100,7 +106,7 @@ def _holders(held: Counter[tuple[int, tuple[int, ...]]]) -> set[int]:
 
 
 class _Lines(HTMLParser):
-    """Collects lines: text, tags met, characters in links, numbers of the regions around.
+    """Collects lines: text, tags met, characters in links, number of the innermost region.
 
     Marked elements are dropped, except those whose numbers are in ``spared``.
     """
@@ -110,18 +116,18 @@ class _Lines(HTMLParser):
         self.spared = spared
         self.marked = 0
         self.held: Counter[tuple[int, tuple[int, ...]]] = Counter()
-        # Tag, dropped, region number or -1, kind of text and numbers of the marked elements around.
+        # Tag, dropped, innermost region or -1, kind of text and numbers of the marked elements around.
         self.stack: list[tuple[str, bool, int, int, tuple[int, ...]]] = []
-        self.regions: list[str] = []
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.open: Counter[str] = Counter()
+        self.regions: list[tuple[str, int]] = []  # tag and the region around it, or -1
+        self.lines: list[tuple[str, int, int, int]] = []
         self._text: list[str] = []
         self._tags = self._linked = self._dropped = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self._text).split())
         if text or self._dropped:  # a dropped line stays as an empty one between the others
-            inside = tuple(e[2] for e in self.stack if e[2] >= 0)
-            self.lines.append((text, self._tags, self._linked, inside))
+            self.lines.append((text, self._tags, self._linked, self.stack[-1][2] if self.stack else -1))
             self._tags = self._linked = self._dropped = 0
         self._text = []
 
@@ -129,15 +135,18 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.flush()
             # An open paragraph ends where the next block begins.
-            if any(e[0] == "p" for e in self.stack):
-                self._close("p")
+            self._close("p")
         elif tag == "br":
             self._text.append(" ")
         self._tags += 1
+        if tag not in HEAD_PARTS:
+            self._close("head")
+        if tag in ENDED:
+            self._end_before(*ENDED[tag])
         if tag in VOID:
             return
-        _, dropped, _, kind, marks = self.stack[-1] if self.stack else ("", False, -1, PAGE, ())
-        in_article = any(e[0] in ARTICLES for e in self.stack)
+        _, dropped, region, kind, marks = self.stack[-1] if self.stack else ("", False, -1, PAGE, ())
+        in_article = any(self.open[t] for t in ARTICLES)
         if tag in UNREAD:
             dropped, kind = True, NEVER
         elif tag in SKIPPED or not in_article and tag in HEADERS or (
@@ -147,11 +156,11 @@ class _Lines(HTMLParser):
             self.marked += 1
         if kind != NEVER and (tag in ASIDES or tag in ARTICLES):
             kind = ARTICLE if tag in ARTICLES else BESIDE
-        region = -1
         if tag in REGIONS:
-            region = len(self.regions)
-            self.regions.append(tag)
+            self.regions.append((tag, region))
+            region = len(self.regions) - 1
         self.stack.append((tag, dropped, region, kind, marks))
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -161,16 +170,33 @@ class _Lines(HTMLParser):
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and what was left open in it."""
-        for i in range(len(self.stack) - 1, -1, -1):
+        for i in range(len(self.stack) - 1, -1, -1) if self.open[tag] else ():
             if self.stack[i][0] == tag:
-                del self.stack[i:]
+                self._cut(i)
                 return
-            if self.stack[i][2] >= 0 and tag not in REGIONS and tag not in SKIPPED:
+            if self.stack[i][0] in REGIONS and tag not in REGIONS and tag not in SKIPPED:
                 return  # a stray end tag does not close the region around it
 
+    def _end_before(self, ended: set[str], around: set[str]) -> None:
+        """Close the elements ``ended`` that are open inside the nearest of ``around``."""
+        if not any(self.open[t] for t in ended):
+            return
+        start = len(self.stack)
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] in around:
+                break
+            if self.stack[i][0] in ended:
+                start = i
+        self._cut(start)
+
+    def _cut(self, start: int) -> None:
+        self.open.subtract(e[0] for e in self.stack[start:])
+        del self.stack[start:]
+
     def handle_data(self, data: str) -> None:
         _, dropped, _, kind, marks = self.stack[-1] if self.stack else ("", False, -1, PAGE, ())
-        linked = any(e[0] == "a" for e in self.stack[-4:])
+        near = {e[0] for e in self.stack[-4:]}
+        linked = "a" in near and near.isdisjoint(HEADINGS)
         if kind >= PAGE and not linked and (size := len(data.strip())):
             self.held[kind, marks] += size
         if dropped:
@@ -220,18 +246,29 @@ def main_text(html: str | None) -> str:
     if not content.any():
         content = kept
     mass = np.array([len(line[0]) for line in lines]) * content
-    held = np.zeros(len(parser.regions))
-    for size, (*_, regions) in zip(mass, lines):
-        held[list(regions)] += size
-    homes = [next((r for r in regions if parser.regions[r] in ARTICLES), -1)
-             for *_, regions in lines]
-    articles = {home for size, home in zip(mass, homes) if size and home >= 0}
-    if articles and held[list(articles)].sum() >= HOLDS * mass.sum():
-        chosen = articles
-    else:  # outer regions come before inner ones
-        chosen = set(np.flatnonzero(held == mass.sum())[-1:])
-    return "\n\n".join(text for text, _, _, regions in lines
-                       if text and (not chosen or not chosen.isdisjoint(regions)))
+    # The last entry stands for the page outside all regions. Outer regions come before inner ones.
+    tags, around = zip(*parser.regions, ("", -1))
+    held, home = np.zeros(len(tags)), np.full(len(tags), -1)
+    np.add.at(held, [line[3] for line in lines], mass)
+    for region in range(len(tags) - 2, -1, -1):
+        held[around[region]] += held[region]
+    for region in range(len(tags) - 1):
+        outer = home[around[region]]
+        home[region] = region if outer < 0 and tags[region] in ARTICLES else outer
+    articles = {home[line[3]] for size, line in zip(mass, lines) if size and home[line[3]] >= 0}
+    in_article = bool(articles) and held[list(articles)].sum() >= HOLDS * mass.sum()
+    chosen = articles if in_article else set(np.flatnonzero(held[:-1] == mass.sum())[-1:])
+    inside = np.full(len(tags), not chosen)
+    for region in range(len(tags) - 1):
+        inside[region] = region in chosen or inside[around[region]]
+    kept &= inside[[line[3] for line in lines]]
+    if not in_article:  # menus: links alone before and after the cluster's own words
+        links = np.array([linked >= MOSTLY * len(text) for text, _, linked, _ in lines])
+        own = np.flatnonzero(content & ~links)
+        if len(own):
+            kept[:own[0]] &= ~links[:own[0]]
+            kept[own[-1]:] &= ~links[own[-1]:]
+    return "\n\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

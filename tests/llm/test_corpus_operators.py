@@ -297,6 +297,34 @@ def test_page_text_survives_the_names_around_it(page):
     assert found == f"Related work\n\n{words}\n\nSearch\n\n{words}\n\nMenus"
 
 
+@pytest.mark.parametrize("page,expected", [
+    ("<html><head><title>Name</title><body><p>First.</p><p>Second.</p></body></html>", "First.\n\nSecond."),
+    ("<head><meta charset=utf-8><p>First.<p>Second.", "First.\n\nSecond."),
+    ("<ul><li class=ad>Buy<li>First.<li>Second.</ul>", "First.\n\nSecond."),
+    ("<table><tr><td class=ad>Buy<td>First.<tr><td>Second.<table><tr><td>In</table></table>",
+     "First.\n\nSecond.\n\nIn"),
+    ("<dl><dt>First.<dd class=ad>Buy<dt>Second.</dl>", "First.\n\nSecond.")])
+def test_page_text_with_end_tags_left_out(page, expected):
+    assert main_text(page) == expected
+
+
+def test_page_text_without_the_links_around_it():
+    links = "".join(f"<div><a href=/{i}>Menu entry {i}</a></div>" for i in range(12))
+    body = "<h2><a href=/>Title</a></h2>" + "<p>A long body of many <a href=/>linked</a> words.</p>" * 9
+    assert main_text(f"<body>{links}{body}{links}</body>") == "\n\n".join(
+        ["Title", *["A long body of many linked words."] * 9])
+
+
+def test_page_text_of_a_huge_page_takes_little_memory():
+    import tracemalloc
+
+    tracemalloc.start()
+    for page in ("<table>" + "<tr><td>A word" * 40_000, "<div>A word" * 20_000):
+        assert main_text(page).count("A word") == page.count("A word")
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
 def test_url_rules(spark):
     urls = {"http://Shop.Example.com/en/1?x": ("shop.example.com", "/en/1", "example.com/en/", "block"),
             "https://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -319,6 +347,16 @@ def test_mined_url_rule_blocks_what_shares_its_tokens(spark):
     assert (row.rule, row.verdict) == (None, "block") and row.confidence >= 0.9
 
 
+def test_url_rules_of_long_paths(spark):
+    # Made-up addresses that share a path of 50 steps.
+    path = "/".join(f"step{i}" for i in range(50))
+    rows = [(i, f"http://{'casino' if i % 2 else 'garden'}.org/{path}/{i}", "block" if i % 2 else "allow")
+            for i in range(40)] + [(40, f"http://casino.org/{path}", None), (41, f"http://x.org/{path}", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, label string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, label_col="label").collect()}
+    assert (found[40], found[41]) == ("block", "allow")
+
+
 def test_url_rules_are_mined_from_labels(spark):
     # Made-up addresses. No explicit rule fits them.
     rows = [(i, f"http://{'casino' if i % 2 else 'garden'}.org/{i}", "block" if i % 2 else "allow")
