@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+RULE_TOKENS = 10  # of an address that rules may combine: subsets of more are too many to mine
+LEAST_ROWS = 5    # addresses that a rule rests on, at any support
+
 # (verdict, host followed by the start of the path). The longest fitting rule wins.
 DEFAULT_RULES = [
     ("allow", "com/"),
@@ -59,12 +62,23 @@ def _tokens() -> Column:
 def mine_rules(examples: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Association rules from tokens to ``block``: rule_id, tokens, confidence, support.
 
-    ``examples`` has columns tokens and verdict. Allowing is the default and needs no rule. At most ``1 / min_support``
-    single tokens are frequent, which bounds the rules whatever the row count.
+    ``examples`` has columns tokens and verdict. Allowing is the default and
+    needs no rule. Rules combine the RULE_TOKENS frequent tokens of an address
+    that go with blocking most, so its length does not matter.
     """
+    count = examples.count()
+    least = max(min_support * count, LEAST_ROWS)
+    frequent = (examples.select(F.explode("tokens").alias("token"), "verdict").groupBy("token")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+                .where(F.col("rows") >= least)
+                .select("token", F.struct(-F.col("blocked") / F.col("rows"), -F.col("rows"), "token")
+                        .alias("place")))
+    telling = (examples.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+               .join(frequent, "token").groupBy("tokens")
+               .agg(F.slice(F.sort_array(F.collect_list("place")), 1, RULE_TOKENS)["token"].alias("telling")))
     verdict = F.concat(F.lit("verdict="), F.col("verdict"))
-    baskets = examples.select(F.array_append("tokens", verdict).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support,
+    baskets = examples.join(telling, "tokens").select(F.array_append("telling", verdict).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(count, 1)),
                      minConfidence=min_confidence).fit(baskets)
     return (model.associationRules
             .where(F.col("consequent")[0] == "verdict=block")
