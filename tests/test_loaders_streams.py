@@ -136,6 +136,26 @@ def test_daily_stream_counts_late_rows_in_their_day(spark):
     got = {(r["day"], r["vehicles"]) for r in jobs.daily_registrations_table(spark, state)
            .collect()}
     assert got == {(dt.date(2023, 3, 1), 1), (dt.date(2023, 3, 11), 1), (dt.date(2023, 4, 10), 1)}
+    assert jobs.closed_days_table(spark, state).count() == 0
+
+
+def test_days_close_once_over_a_restart(spark):
+    schema = SCHEMAS["registrations"]
+    src, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    day = dt.datetime(2023, 3, 1, 12)
+    _write_batches(spark, src, [[_vehicle(1, when=day), _vehicle(2, when=day)]], schema)
+    for q in jobs.start_daily_registrations(spark, src, state, 1):
+        q.awaitTermination()
+    # Made-up rows after the stop: a repeat, a late vehicle, and one that closes the first days.
+    later = [[_vehicle(1, when=day), _vehicle(3, when=day)], [_vehicle(4, when=day + dt.timedelta(days=90))]]
+    for i, rows in enumerate(later):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"late-{i}.parquet"))
+        for q in jobs.start_daily_registrations(spark, src, state, 1):
+            q.awaitTermination()
+    closed = [(r.day, r.vehicles) for r in jobs.closed_days_table(spark, state).collect()]
+    assert closed == [(dt.date(2023, 3, 1), 3)]
+    assert {(r.day, r.vehicles) for r in jobs.daily_registrations_table(spark, state).collect()} == {
+        (dt.date(2023, 3, 1), 3), (dt.date(2023, 5, 30), 1)}
 
 
 def test_stream_source_reads_single_table_file(spark, sf0001):
