@@ -73,8 +73,9 @@ def mine_rules(examples: DataFrame, min_support: float, min_confidence: float) -
                 .where(F.col("rows") >= least)
                 .select("token", F.struct(-F.col("blocked") / F.col("rows"), -F.col("rows"), "token")
                         .alias("place")))
+    # An address has each token once, so at most (mean tokens / min_support) are frequent.
     telling = (examples.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
-               .join(frequent, "token").groupBy("tokens")
+               .join(F.broadcast(frequent), "token").groupBy("tokens")
                .agg(F.slice(F.sort_array(F.collect_list("place")), 1, RULE_TOKENS)["token"].alias("telling")))
     verdict = F.concat(F.lit("verdict="), F.col("verdict"))
     baskets = examples.join(telling, "tokens").select(F.array_append("telling", verdict).alias("items"))
