@@ -1,11 +1,11 @@
 """Weighted k-means on pattern tables, labelling, and agreement measures.
 
-Survey answers are a handful of 0/1 columns, so however many respondents
-there are, they form at most 2^p distinct answer patterns. Spark reduces the
-respondents to ``(pattern, weight)`` with a map-side-combined aggregate;
-each k-means fit then runs on that small table inside an ``applyInPandas``
-group, so sweeps over k, restarts and bootstrap replicates fit in parallel
-across executors.
+Spark reduces the rows to distinct points with their weights: survey answers
+form few patterns however many respondents there are, measurements may hardly
+repeat. Either way a fit passes over the points with one sum per segment and
+partition, for all numbers of segments and restarts together, so no task holds
+all points. `kmeans_best` fits the few patterns of one bootstrap replicate in
+memory.
 
 Labelling uses the fitted centroids as literals: one map pass over the rows,
 no join. Segments are numbered 1..k by size descending, ties by centroid
@@ -14,14 +14,19 @@ coordinates, so numbering repeats between runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import col
+from marketlens.operators.sums import settled, summed
+
+RENUMBERINGS = 5
 
 
 # ---------------------------------------------------------------- numpy kernel
@@ -135,50 +140,113 @@ def centroid_schema(cols: Sequence[str], keys: str) -> str:
             + ", ".join(f"`{c}` double" for c in cols))
 
 
-def _fit_groups(cols: Sequence[str], key_names: Sequence[str], seed: int, restarts: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = int(pdf["k"].iloc[0])
-        x = pdf[list(cols)].to_numpy(dtype=float)
-        w = pdf["weight"].to_numpy(dtype=float)
-        res = kmeans_best(x, w, k, seed, restarts)
-        sizes = [float(w[res["labels"] == j].sum()) for j in range(k)]
-        out = {name: [pdf[name].iloc[0]] * k for name in key_names}
-        out.update({"segment": list(range(1, k + 1)), "size": sizes,
-                    "wss": [res["wss"]] * k, "iterations": [res["iterations"]] * k,
-                    "converged": [res["converged"]] * k})
-        for i, c in enumerate(cols):
-            out[c] = res["centers"][:, i].tolist()
-        return pd.DataFrame(out)
-    return fit
+def seeds(points: DataFrame, most: int, draws: Sequence[Sequence[int]]) -> list[np.ndarray]:
+    """Up to ``most`` k-means++ seeds per draw; the first k of them seed k segments.
+
+    ``points`` comes from `sums.settled`. Each point draws a waiting time that
+    is shorter the more it weighs and the farther it lies from the seeds so
+    far; the shortest of all becomes the next seed.
+    """
+    chosen = [np.empty((0, len(points.columns) - 1)) for _ in draws]
+
+    def shortest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        streams = [np.random.default_rng([*draw, len(c), part]) for draw, c in zip(draws, chosen)]
+        for batch in batches:
+            data = batch.to_numpy(float)
+            x, w = data[:, :-1], data[:, -1]
+            for i, (stream, c) in enumerate(zip(streams, chosen)):
+                odds = w * _sq_dist(x, c).min(axis=1) if len(c) else w
+                wait = np.divide(stream.exponential(size=len(x)), odds, where=odds > 0,
+                                 out=np.full(len(x), np.inf))
+                at = int(wait.argmin())
+                yield pd.DataFrame({"draw": [i], "wait": [wait[at]], "point": [x[at]]})
+
+    for _ in range(most):
+        picks = (points.mapInPandas(shortest, "draw int, wait double, point array<double>")
+                 .groupBy("draw").agg(F.min(F.struct("wait", "point"))["point"].alias("point")).collect())
+        for pick in picks:
+            chosen[pick["draw"]] = np.vstack([chosen[pick["draw"]], pick["point"]])
+    return chosen
+
+
+@dataclass
+class Solution:
+    """Centres, the weight nearest to each, and the squared distances within segments."""
+
+    centers: np.ndarray
+    sizes: np.ndarray | None = None
+    wss: float = float("inf")
+    iterations: int = 0
+    converged: bool = False
+
+
+def climb(points: DataFrame, starts: Sequence[np.ndarray], max_iter: int = 300) -> list[Solution]:
+    """Lloyd iterations from each start until its centres are the means of their members.
+
+    All starts share each pass over ``points`` (from `sums.settled`). A segment
+    without members keeps its centre.
+    """
+    runs = [Solution(np.array(start)) for start in starts]
+    for _ in range(max_iter):
+        going = {i: run.centers for i, run in enumerate(runs) if not run.converged}
+        if not going:
+            break
+
+        def members(x: np.ndarray, w: np.ndarray) -> dict[int, np.ndarray]:
+            found = {}
+            for i, centers in going.items():
+                d2 = _sq_dist(x, centers)
+                labels = d2.argmin(axis=1)
+                held = np.eye(len(centers))[labels] * w[:, None]
+                found[i] = np.concatenate([[w @ d2[np.arange(len(x)), labels]], held.sum(axis=0),
+                                           (held.T @ x).ravel()])
+            return found
+
+        for i, total in summed(points, members).items():
+            run, k = runs[i], len(runs[i].centers)
+            run.wss, run.sizes, run.iterations = float(total[0]), total[1:k + 1], run.iterations + 1
+            means = np.divide(total[k + 1:].reshape(k, -1), run.sizes[:, None],
+                              where=run.sizes[:, None] > 0, out=run.centers.copy())
+            run.converged = np.array_equal(means, run.centers)
+            if not run.converged:
+                run.centers = means
+    return runs
+
+
+def _by_size(run: Solution) -> np.ndarray:
+    order = sorted(range(len(run.centers)), key=lambda j: (-run.sizes[j], *run.centers[j].tolist()))
+    return run.centers[order]
 
 
 def fit_kmeans(patterns: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 1234,
-               restarts: int = 10, by: Sequence[str] = ()) -> DataFrame:
-    """Best-of-restarts k-means per k (and per ``by`` group) on a pattern table.
+               restarts: int = 10) -> DataFrame:
+    """Best-of-restarts k-means for each k on a table of distinct points.
 
     ``patterns`` holds the point columns and a ``weight`` column. Returns one
-    row per (by..., k, segment) with the centroid, the cluster's weight and
-    the fit's wss, iterations and convergence flag.
-
-    One task holds the patterns of a group. The points are meant to be coded
-    answers: p Yes/No questions give at most 2^p patterns for any number of
-    respondents.
+    row per (k, segment) with the centroid, the segment's weight and the fit's
+    wss, iterations and convergence flag. With fewer points than segments,
+    some segments share a centre. Without points there are no rows.
     """
-    by = list(by)
-    fits = _fit_pattern_groups(patterns, cols, list(ks), seed, restarts, by)
-    if by:
-        return fits
-    # One row per segment: hand back fits that no longer depend on the patterns.
-    return patterns.sparkSession.createDataFrame(fits.collect(), fits.schema)
-
-
-def _fit_pattern_groups(patterns: DataFrame, cols: Sequence[str], ks: list[int], seed: int,
-                        restarts: int, by: list[str]) -> DataFrame:
-    data = patterns.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    keys = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in patterns.schema.fields
-                      if f.name in by] + ["k int"])
-    return data.groupBy(*by, "k").applyInPandas(
-        _fit_groups(cols, [*by, "k"], seed, restarts), centroid_schema(cols, keys))
+    spark, ks = patterns.sparkSession, list(ks)
+    points = settled(patterns.where(F.col("weight") > 0), cols)
+    found = []
+    chains = seeds(points, max(ks), [(seed, r) for r in range(restarts)])
+    if len(chains[0]):
+        runs = climb(points, [chain[:k] for k in ks for chain in chains])
+        best = [min(runs[i * restarts:(i + 1) * restarts], key=lambda r: r.wss) for i in range(len(ks))]
+        final = best
+        # Points halfway between two centres go to the lower number, so numbering can move them.
+        for _ in range(RENUMBERINGS):
+            ordered = [_by_size(run) for run in final]
+            if final is not best and all(np.array_equal(o, run.centers) for o, run in zip(ordered, final)):
+                break
+            final = climb(points, ordered)
+        for k, kept, run in zip(ks, best, final):
+            found += [(k, j + 1, float(run.sizes[j]), run.wss, kept.iterations, kept.converged,
+                       *run.centers[j].tolist()) for j in range(k)]
+    points.unpersist()
+    return spark.createDataFrame(found, centroid_schema(cols, "k int"))
 
 
 def collect_centroids(fits: DataFrame, cols: Sequence[str], key: str = "k"

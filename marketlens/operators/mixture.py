@@ -1,10 +1,9 @@
-"""Gaussian mixtures on weighted pattern tables.
+"""Gaussian mixtures on weighted distinct points.
 
-Fits run on the distinct answer patterns with their counts as weights, so an
-EM pass touches at most a few thousand rows however many respondents there
-are. Each seed is one Spark group, so several fits run in parallel. A small
-constant on the diagonal of every covariance keeps components from collapsing
-onto answers that never vary within them.
+Fits run on the distinct rows with their counts as weights. Each pass of EM
+adds up moments per partition, for all seeds together, so no task holds all
+points. A small constant on the diagonal of every covariance keeps components
+from collapsing onto answers that never vary within them.
 """
 
 from __future__ import annotations
@@ -18,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import col
+from marketlens.operators import kmeans
+from marketlens.operators.sums import settled, summed
 
 RIDGE = 1e-3
-
-_FIT_SCHEMA = ("seed int, weights array<double>, means array<double>, covariances array<double>, "
-               "log_likelihood double, total_weight double, iterations int")
-
+KMEANS_PASSES = 20
 
 @dataclass
 class MixtureFit:
@@ -53,71 +51,69 @@ def log_densities(x: np.ndarray, weights: np.ndarray, means: np.ndarray,
     return out
 
 
-def _first_shares(x: np.ndarray, count: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Rows assigned to the nearest of k weighted k-means centres."""
-    draw = np.random.default_rng(seed)
-    centres = x[[draw.choice(len(x), p=count / count.sum())]]
-    while len(centres) < k:
-        away = count * ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        odds = away / away.sum() if away.sum() else count / count.sum()
-        centres = np.vstack([centres, x[draw.choice(len(x), p=odds)]])
-    for _ in range(20):
-        share = np.eye(k)[((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
-        size = count @ share
-        centres = np.where(size[:, None] > 0, (share * count[:, None]).T @ x
-                           / np.maximum(size, 1e-12)[:, None], centres)
-    return share
-
-
-def expectation_maximisation(x: np.ndarray, count: np.ndarray, k: int, seed: int, max_iter: int,
-                             tol: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, int]:
-    """Weights, means, covariances, total log-likelihood and passes of one fit."""
-    share, before = _first_shares(x, count, k, seed), -np.inf
-    for iteration in range(1, max_iter + 1):
-        held = share * count[:, None]
-        size = held.sum(axis=0) + 1e-9
-        means = held.T @ x / size[:, None]
-        covariances = np.stack([
-            (held[:, j, None] * (x - means[j])).T @ (x - means[j]) / size[j]
-            + RIDGE * np.eye(x.shape[1]) for j in range(k)])
-        weights = size / size.sum()
-        logs = log_densities(x, weights, means, covariances)
-        top = logs.max(axis=1, keepdims=True)
-        row = top[:, 0] + np.log(np.exp(logs - top).sum(axis=1))
-        share, mean = np.exp(logs - row[:, None]), float(count @ row / count.sum())
-        if abs(mean - before) < tol:
-            break
-        before = mean
-    return weights, means, covariances, mean * float(count.sum()), iteration
+def _moments(x: np.ndarray, held: np.ndarray, about: np.ndarray, total: float) -> np.ndarray:
+    """Log-likelihood, then each component's weight and its first and second moments about a point."""
+    away = x[None] - about[:, None]
+    return np.concatenate([[total], held.sum(axis=0), np.einsum("nk,kni->ki", held, away).ravel(),
+                           np.einsum("nk,kni,knj->kij", held, away, away).ravel()])
+
+
+def _fitted(total: np.ndarray, about: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights, means and covariances that follow from the moments."""
+    k, width = about.shape
+    size = total[1:k + 1] + 1e-9
+    shift = total[k + 1:k + 1 + k * width].reshape(k, width) / size[:, None]
+    spread = total[k + 1 + k * width:].reshape(k, width, width) / size[:, None, None]
+    return (size / size.sum(), about + shift,
+            spread - shift[:, :, None] * shift[:, None] + RIDGE * np.eye(width))
 
 
 def fit_many(patterns: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int],
              max_iter: int = 100, tol_per_row: float = 1e-3) -> list[MixtureFit]:
-    """Full-covariance mixtures on a (pattern..., weight) table, one per seed.
+    """Full-covariance mixtures on a table of points with their ``weight``, one per seed.
 
-    EM stops when the mean log-likelihood per row changes by less than
-    ``tol_per_row``. Patterns are sorted first, so a fit does not depend on
-    how they were partitioned.
+    EM starts from k-means segments and stops when the mean log-likelihood per
+    row changes by less than ``tol_per_row``. A fit does not depend on how the
+    points were partitioned.
     """
-    cols = list(cols)
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, seed = rows.sort_values(cols), int(rows["seed"].iloc[0])
-        x, count = rows[cols].to_numpy(float), rows["weight"].to_numpy(float)
-        weights, means, covariances, total, passes = expectation_maximisation(
-            x, count, k, seed, max_iter, tol_per_row)
-        return pd.DataFrame({"seed": [seed], "weights": [weights], "means": [means.ravel()],
-                             "covariances": [covariances.ravel()], "log_likelihood": [total],
-                             "total_weight": [count.sum()], "iterations": [passes]})
-
-    each_seed = F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed")
-    found = {r.seed: r for r in patterns.select(*[col(c) for c in cols], "weight", each_seed)
-             .groupBy("seed").applyInPandas(fit, _FIT_SCHEMA).collect()}
-    width = len(cols)
-    return [MixtureFit(cols, np.array(r.weights), np.array(r.means).reshape(k, width),
-                       np.array(r.covariances).reshape(k, width, width), r.log_likelihood,
-                       r.total_weight, r.iterations, r.seed)
-            for r in (found[int(s)] for s in seeds)]
+    cols, points = list(cols), settled(patterns.where(F.col("weight") > 0), cols)
+    chains = kmeans.seeds(points, k, [(int(s),) for s in seeds])
+    if not all(map(len, chains)):
+        points.unpersist()
+        raise ValueError("a mixture needs at least one row")
+    centers = [run.centers for run in kmeans.climb(points, chains, KMEANS_PASSES)]
+
+    def nearest(x: np.ndarray, w: np.ndarray) -> dict[int, np.ndarray]:
+        return {i: _moments(x, np.eye(k)[((x[:, None] - c) ** 2).sum(axis=2).argmin(axis=1)] * w[:, None],
+                            c, 0.0) for i, c in enumerate(centers)}
+
+    first = summed(points, nearest)
+    count = float(first[0][1:k + 1].sum())
+    found = {i: _fitted(total, centers[i]) for i, total in first.items()}
+    fits: dict[int, MixtureFit] = {}
+    before = dict.fromkeys(found, -np.inf)
+    for iteration in range(1, max_iter + 1):
+        def shares(x: np.ndarray, w: np.ndarray) -> dict[int, np.ndarray]:
+            sums = {}
+            for i, (weights, means, covariances) in found.items():
+                logs = log_densities(x, weights, means, covariances)
+                top = logs.max(axis=1, keepdims=True)
+                row = top[:, 0] + np.log(np.exp(logs - top).sum(axis=1))
+                sums[i] = _moments(x, np.exp(logs - row[:, None]) * w[:, None], means, float(w @ row))
+            return sums
+
+        for i, total in summed(points, shares).items():
+            weights, means, covariances = found[i]
+            fits[i] = MixtureFit(cols, weights, means, covariances, float(total[0]), count, iteration,
+                                 int(seeds[i]))
+            if abs(total[0] / count - before[i]) < tol_per_row:
+                del found[i]
+            else:
+                before[i], found[i] = total[0] / count, _fitted(total, means)
+        if not found:
+            break
+    points.unpersist()
+    return [fits[i] for i in range(len(seeds))]
 
 
 def fit_mixture(patterns: DataFrame, cols: Sequence[str], k: int, seed: int,

@@ -238,6 +238,27 @@ def test_kmeans_recovers_planted_segments(spark):
     assert sizes == sorted(sizes, reverse=True)
 
 
+def test_kmeans_over_partitions_matches_lloyd_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("marketlens.operators.sums.POINTS_PER_TASK", 50)
+    draw = np.random.default_rng(2)
+    points = np.vstack([draw.normal(c, 0.5, (80, 2)) for c in (0, 5, 10)])
+    table = spark.createDataFrame([(*map(float, p), float(1 + i % 3)) for i, p in enumerate(points)],
+                                  "a double, b double, weight double")
+    fits = kmeans.fit_kmeans(table, ["a", "b"], [1, 3], seed=1, restarts=4)
+    weight = np.array([1.0 + i % 3 for i in range(len(points))])
+    for k, found in kmeans.collect_centroids(fits, ["a", "b"]).items():
+        best = kmeans.kmeans_best(points, weight, k, seed=9)
+        assert np.allclose(found, best["centers"])
+        assert fits.where(f"k = {k}").first()["wss"] == pytest.approx(best["wss"])
+
+
+def test_kmeans_with_few_or_no_points(spark):
+    table = spark.createDataFrame([(0.0, 2), (4.0, 1), (9.0, 0)], "x double, weight long")
+    fits = kmeans.fit_kmeans(table, ["x"], [3], restarts=2).toPandas()
+    assert set(fits.x) == {0.0, 4.0} and fits["size"].sum() == 3 and (fits.wss == 0).all()
+    assert kmeans.fit_kmeans(table.limit(0), ["x"], [1, 2]).count() == 0
+
+
 def test_adjusted_rand_index(spark):
     df = spark.createDataFrame([(0, 1, 0), (0, 1, 1), (1, 0, 0), (1, 0, 1)], "a int, b int, c int")
     assert kmeans.adjusted_rand_index(df, "a", "b").first()["ari"] == pytest.approx(1.0)
