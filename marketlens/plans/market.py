@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import distributions as dist
-from marketlens.operators import growth, profile, ranking, sketches
+from marketlens.operators import coverage, growth, profile, ranking, sketches
 from marketlens.session import scratch_path
 from marketlens.sources import load_registrations as _load_registrations
 from marketlens.sources import read_table
 
 LAST_COMPLETE_YEAR = 2023
 FORECAST_YEARS = (2024, 2029)
+CHARGING_SITES, CHARGING_REACH_KM = 10, 25.0
 BATTERY = "Battery Electric Vehicle (BEV)"
 
 
@@ -135,6 +136,24 @@ def range_progress_by_model_year(spark: SparkSession, base_dir: str) -> DataFram
     return range_progress(completed_ranges(clean_registrations(spark, base_dir)))
 
 
+def vehicle_places(vehicles: DataFrame) -> DataFrame:
+    """Longitude and latitude of each vehicle whose location reads ``POINT (longitude latitude)``."""
+    number = r"([+-]?[0-9]+(?:\.[0-9]*)?)"
+    parts = [F.regexp_extract("vehicle_location", rf"^\s*POINT\s*\(\s*{number}\s+{number}\s*\)\s*$", i)
+             .try_cast("double") for i in (1, 2)]
+    return vehicles.select(parts[0].alias("longitude"), parts[1].alias("latitude")).where(
+        F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90))
+
+
+def charging_site_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten charging sites, each where it serves most vehicles that no earlier site serves.
+
+    A site lies where vehicles are registered and serves those up to 25 km away.
+    """
+    return coverage.best_sites(vehicle_places(clean_registrations(spark, base_dir)),
+                               CHARGING_SITES, CHARGING_REACH_KM)
+
+
 def range_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Electric range in 30 equal-width bins, with the overall mean range."""
     vehicles = clean_registrations(spark, base_dir).select("electric_range")
