@@ -26,7 +26,7 @@ from marketlens.operators import encoding, kmeans, mixture, pca, profile
 from marketlens.operators.parallel import spread
 from marketlens.sources import SURVEY_ATTRIBUTES as ATTRS
 from marketlens.sources import load_survey as _load_survey
-from marketlens.session import checkpoint_root, input_fingerprint, scratch_path
+from marketlens.session import absolute, checkpoint_root, input_fingerprint, scratch_path
 from marketlens.sources import read_table, table_path, write_table
 from marketlens.sources.loaders import like_number, survey_checked
 
@@ -106,7 +106,7 @@ def saved_solutions(spark: SparkSession, base_dir: str, seed: int = SEED) -> Dat
     written under the session's checkpoint folder, keyed by the input files.
     """
     source = table_path(base_dir, "survey_answers")
-    key = "|".join([os.path.abspath(source), input_fingerprint(spark, source), str(seed),
+    key = "|".join([absolute(source), input_fingerprint(spark, source), str(seed),
                     str(RESTARTS), ",".join(map(str, SWEEP_KS))])
     path = os.path.join(checkpoint_root(spark), "models",
                         "kmeans_" + hashlib.sha1(key.encode()).hexdigest()[:16])

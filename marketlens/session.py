@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -72,6 +73,11 @@ def scratch_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
         else "/".join(pieces)
 
 
+def absolute(path: str) -> str:
+    """``path`` from the root on; addresses with a scheme (``hdfs://...``, ``file:/...``) stay as they are."""
+    return path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path) else os.path.abspath(path)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Size and modification time of every file under ``path``, as one string.
 

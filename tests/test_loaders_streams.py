@@ -158,6 +158,31 @@ def test_days_close_once_over_a_restart(spark):
         (dt.date(2023, 3, 1), 3), (dt.date(2023, 5, 30), 1)}
 
 
+def test_month_means_are_merged_and_go_on_after_a_restart(spark, monkeypatch):
+    """Made-up prices: a late row and a repeated one both change a month that was merged before."""
+    monkeypatch.setattr("marketlens.streaming.common.MERGE_EVERY", 2)
+    src, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+
+    def prices(customer, month, value):
+        return (customer, month, value, None, *[1.0] * 4)
+
+    first = [[prices("a", "2015-01-01", 1.0)], [prices("b", "2015-01-01", 5.0)], [prices("a", "2015-02-01", 7.0)]]
+    _write_batches(spark, src, first, SCHEMAS["price_history"])
+    for q in jobs.start_price_month_means(spark, src, state, 1):
+        q.awaitTermination()
+    later = [[prices("a", "2015-01-01", 3.0), prices("a", "2015-13-01", 9.0)], [prices("b", "2015-01-01", 5.0)]]
+    for i, rows in enumerate(later):
+        spark.createDataFrame(rows, SCHEMAS["price_history"]).coalesce(1).write.parquet(
+            os.path.join(src, f"late-{i}.parquet"))
+    for q in jobs.start_price_month_means(spark, src, state, 1):
+        q.awaitTermination()
+    assert {"batch=1", "batch=3"} <= set(os.listdir(os.path.join(state, "month_sums_merged")))
+    got = {(r.id, str(r.price_date)): (r.rows, r.price_off_peak_var, r.price_peak_var)
+           for r in jobs.price_month_means_table(spark, state).collect()}
+    assert got == {("a", "2015-01-01"): (2, 2.0, None), ("b", "2015-01-01"): (2, 5.0, None),
+                   ("a", "2015-02-01"): (1, 7.0, None)}
+
+
 def test_stream_source_reads_single_table_file(spark, sf0001):
     df = jobs.registration_year_counts_stream(spark, sf0001)
     assert df.agg(F.sum("vehicles")).first()[0] > 0
