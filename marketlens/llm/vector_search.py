@@ -155,7 +155,8 @@ def top_inner_products(vectors: DataFrame, k: int = 5, scale: float = 256.0,
                 yield pd.DataFrame({"query_id": np.repeat(query_ids, real.sum(axis=1)),
                                     "vec_id": found[real], "score": scores[real].astype(np.int64)})
 
-    partial = queries.join(data, ["dim", "block"]).mapInPandas(
+    # Every block meets every query, so the queries outgrow what one machine could broadcast.
+    partial = queries.join(data.hint("merge"), ["dim", "block"]).mapInPandas(
         search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

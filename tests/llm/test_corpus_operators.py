@@ -385,6 +385,14 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     assert values(top_inner_products(vectors), "*") == sorted(expected, key=repr)
 
 
+def test_vector_search_broadcasts_no_queries(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(60)],
+                                    "vec_id long, embedding array<float>")
+    found = top_inner_products(vectors)
+    assert len(found.collect()) == 10
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     docs = make_docs(spark, [])
     model = vocabulary("piece_bpe_32k.model")
