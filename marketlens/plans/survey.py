@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import map_values, md5_uniform, poisson1_quantile
 from marketlens.operators import distributions as dist
-from marketlens.operators import encoding, kmeans, mixture, pca, profile
+from marketlens.operators import bootstrap, encoding, kmeans, mixture, pca, profile
 from marketlens.operators.parallel import spread
 from marketlens.sources import SURVEY_ATTRIBUTES as ATTRS
 from marketlens.sources import load_survey as _load_survey
@@ -234,12 +234,7 @@ def survey_bootstrap_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     any partitioning.
     """
     resp = spread(respondents(spark, base_dir).select("respondent_id"))
-    rep = resp.select("respondent_id",
-                      F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))).alias("replicate"))
-    weighted = rep.withColumn("weight", _bootstrap_weight(F.col("replicate"),
-                                                          F.col("respondent_id")))
-    return weighted.where(F.col("weight") > 0).select(
-        F.col("replicate").cast("int"), "respondent_id", "weight")
+    return bootstrap.samples(resp, "respondent_id", REPLICATES, SEED)
 
 
 def _stability_groups(full_centers: dict[int, np.ndarray]):
