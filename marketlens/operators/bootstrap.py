@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.functions import col
 
@@ -89,3 +90,27 @@ def samples(rows: DataFrame, key: str, replicates: int, seed: int) -> DataFrame:
                      pa.array(weights[drawn].astype(np.int32))], ["replicate", key, "weight"])
 
     return rows.select(col(key).cast("long")).mapInArrow(draw, f"replicate int, `{key}` long, weight int")
+
+
+def group_weights(rows: DataFrame, key: str, group: str, groups: int, replicates: int, seed: int) -> DataFrame:
+    """Total weight of each group in each replicate, without the groups that a replicate lacks.
+
+    ``group`` numbers the groups from 0 to ``groups`` - 1. Replicate 0 counts
+    every row once. A task keeps one sum per replicate and group.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((replicates + 1, groups))
+        for batch in batches:
+            if len(batch):
+                own = batch.column(1).to_numpy()
+                sums[0] += np.bincount(own, minlength=groups)
+                for replicate, weights in _weights(batch.column(0), replicates, seed):
+                    sums[replicate] += np.bincount(own, weights, groups)
+        replicate, number = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(replicate.astype(np.int32)), pa.array(number.astype(np.int32)),
+             pa.array(sums[replicate, number])], ["replicate", "group", "weight"])
+
+    return (rows.select(col(key).cast("long"), col(group).cast("int"))
+            .mapInArrow(add, "replicate int, group int, weight double")
+            .groupBy("replicate", "group").agg(F.sum("weight").alias("weight")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from marketlens.functions import map_values, md5_uniform, poisson1_quantile
+from marketlens.functions import map_values
 from marketlens.operators import distributions as dist
 from marketlens.operators import bootstrap, encoding, kmeans, mixture, pca, profile
 from marketlens.operators.parallel import spread
@@ -222,10 +222,6 @@ def kmeans_seed_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bootstrap
 
-def _bootstrap_weight(replicate, key):
-    return poisson1_quantile(md5_uniform(f"{SEED}:", replicate, ":", key))
-
-
 def survey_bootstrap_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """One hundred bootstrap replicates as Poisson(1) weights, zero weights left out.
 
@@ -239,7 +235,7 @@ def survey_bootstrap_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stability_groups(full_centers: dict[int, np.ndarray]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = int(pdf["k"].iloc[0])
+        k, pdf = int(pdf["k"].iloc[0]), pdf.sort_values("group")
         x = pdf[ATTRS].to_numpy(dtype=float)
         w = pdf["weight"].to_numpy(dtype=float)
         count = pdf["count"].to_numpy(dtype=float)
@@ -258,18 +254,21 @@ def bootstrap_segment_stability(spark: SparkSession, base_dir: str) -> DataFrame
     For every k in 2..8 and replicate: k-means is refitted on the replicate
     (respondents weighted by their bootstrap weight) and every original
     respondent is labelled by both the refit and the full-data solution.
-    Weights are summed per (replicate, answer pattern) map-side, so the
-    fits see at most 2^11 rows each; the 700 fits run as parallel groups.
+    Tasks add up the weights per replicate and answer pattern, so the fits see
+    at most 2^11 rows each; the 700 fits run as parallel groups.
     """
-    resp = respondents(spark, base_dir)
     full_centers = _centroids(spark, base_dir, range(2, 9))
-    patterns = kmeans.pattern_table(resp, ATTRS).withColumnRenamed("weight", "count")
-    reps = F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))).alias("replicate")
-    rep_weights = (resp.select(*ATTRS, "respondent_id", reps)
-                   .withColumn("w", _bootstrap_weight(F.col("replicate"), F.col("respondent_id")))
-                   .groupBy("replicate", *ATTRS).agg(F.sum("w").cast("double").alias("weight")))
-    grid = patterns.select(*ATTRS, "count", reps)
-    data = (grid.join(rep_weights, ["replicate", *ATTRS], "left")
+    # A pattern's number has one bit per answer.
+    number = sum((F.shiftleft(F.col(a), i) for i, a in enumerate(ATTRS)), F.lit(0))
+    resp = spread(respondents(spark, base_dir).select("respondent_id", number.alias("pattern")))
+    path = scratch_path(spark, "tables", "replicates", unique=True)
+    bootstrap.group_weights(resp, "respondent_id", "pattern", 1 << len(ATTRS), REPLICATES, SEED).write.parquet(path)
+    weights = spark.read.parquet(path)
+    answers = [F.shiftright("group", i).bitwiseAND(1).alias(a) for i, a in enumerate(ATTRS)]
+    grid = weights.where("replicate = 0").select(
+        "group", *answers, F.col("weight").alias("count"),
+        F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))).alias("replicate"))
+    data = (grid.join(weights, ["replicate", "group"], "left")
             .withColumn("weight", F.coalesce(F.col("weight"), F.lit(0.0)))
             .withColumn("k", F.explode(F.sequence(F.lit(2), F.lit(8)))))
     return data.groupBy("replicate", "k").applyInPandas(

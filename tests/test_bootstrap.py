@@ -32,3 +32,13 @@ def test_samples_hold_each_drawn_row_with_its_weight(spark):
     assert found.exceptAll(expected).isEmpty()
     # The plan computes no digest row by row: a filter on it would do so several times over.
     assert "md5" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_group_weights_add_up_the_samples(spark):
+    rows = spark.range(500).select("id", (F.col("id") % 3).cast("int").alias("part"))
+    found = {(r[0], r[1]): r[2] for r in bootstrap.group_weights(rows, "id", "part", 4, 6, 5).collect()}
+    expected = {(0, p): n for p, n in enumerate((167, 167, 166))}
+    for r in bootstrap.samples(rows, "id", 6, 5).collect():
+        at = r.replicate, r.id % 3
+        expected[at] = expected.get(at, 0) + r.weight
+    assert found == expected
